@@ -1,0 +1,39 @@
+"""Backfill helper: lay a table out as a landing folder of files in arrival order.
+
+A file stream source picks up files oldest first.  Writing a table's rows as a few
+consecutive time slices (one write per slice, in order of the arrival column) gives
+a folder that a streaming job consumes exactly as if the rows had landed over time.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def replay_as_files(df: DataFrame, arrival: str, dest_dir: str, slices: int = 4) -> list[str]:
+    """Write ``df`` to ``dest_dir`` as ``slices`` Parquet folders ordered by ``arrival``.
+
+    Cut points are approximate quantiles of the arrival time, so slices hold similar
+    row counts; every row lands in exactly one slice.  Returns the slice paths in the
+    order they were written.
+    """
+    micros = F.unix_micros(F.col(arrival))
+    keyed = df.withColumn("_arrival_us", micros)
+    probs = [k / slices for k in range(1, slices)]
+    cuts = sorted(set(keyed.approxQuantile("_arrival_us", probs, 0.001))) if probs else []
+    edges = [None, *cuts, None]
+    paths = []
+    for k in range(len(edges) - 1):
+        lo, hi = edges[k], edges[k + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_arrival_us") >= F.lit(int(lo)))
+        if hi is not None:
+            cond = cond & (F.col("_arrival_us") < F.lit(int(hi)))
+        path = os.path.join(dest_dir, f"slice-{k:05d}")
+        keyed.where(cond).drop("_arrival_us").coalesce(1).write.mode("error").parquet(path)
+        paths.append(path)
+    return paths
