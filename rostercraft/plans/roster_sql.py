@@ -348,3 +348,18 @@ m AS (
 
 VALIDATE_MASTER_SQL = f"""WITH {_MASTER_TRIMMED}
 SELECT raw_id AS employee_id, errors FROM (SELECT raw_id, {_errors()} AS errors FROM m) WHERE len(errors) > 0"""
+
+# ------------------------------------------------------------------ stream results
+
+INCREMENTAL_ROSTER_SQL = f"""WITH {_BASE}
+SELECT first_line_id, employee_id, first_name, last_name, email, job_title, nullif(phone_number, '') AS phone_number,
+  strftime(hire_parsed, '%Y-%m-%d') AS hire_date
+FROM groups WHERE len(errors) = 0"""
+
+STREAMING_RUN_SUMMARY_SQL = f"""WITH {_BASE}
+SELECT date_trunc('hour', timezone('UTC', landed_at)) AS hour,
+  CAST(count(*) AS BIGINT) AS total_records,
+  CAST(count(*) FILTER (WHERE rn = 1 AND len(errors) = 0) AS BIGINT) AS valid_records,
+  CAST(count(*) FILTER (WHERE rn = 1 AND len(errors) > 0) AS BIGINT) AS invalid_records,
+  CAST(count(*) FILTER (WHERE rn > 1) AS BIGINT) AS duplicates_removed
+FROM ranked GROUP BY 1"""
