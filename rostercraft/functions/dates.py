@@ -19,9 +19,9 @@ def _candidate(t: Column) -> Column:
     return t.rlike(DATE_SHAPE) & ~t.contains("0000")
 
 
-def date_attempts(text: Column) -> list[tuple[int, Column]]:
+def date_attempts(text: Column, trimmed: bool = False) -> list[tuple[int, Column]]:
     """(format number, parsed date or null) for each accepted format."""
-    t = ws_trim(text)
+    t = text if trimmed else ws_trim(text)
     ok = _candidate(t)
     out = []
     for number, _layout, pattern, shape in DATE_FORMATS:
@@ -30,15 +30,15 @@ def date_attempts(text: Column) -> list[tuple[int, Column]]:
     return out
 
 
-def parse_date_text(text: Column) -> Column:
+def parse_date_text(text: Column, trimmed: bool = False) -> Column:
     """Date of a text cell under the accepted formats, or null."""
-    return F.coalesce(*[p for _, p in date_attempts(text)])
+    return F.coalesce(*[p for _, p in date_attempts(text, trimmed)])
 
 
-def date_format_number(text: Column) -> Column:
+def date_format_number(text: Column, trimmed: bool = False) -> Column:
     """Number (1-6) of the first format that parses the text, or null."""
     expr = None
-    for number, parsed in reversed(date_attempts(text)):
+    for number, parsed in reversed(date_attempts(text, trimmed)):
         expr = F.when(parsed.isNotNull(), F.lit(number)).otherwise(
             expr if expr is not None else F.lit(None).cast("int")
         )

@@ -20,7 +20,7 @@ from rostercraft.contract import (
     Contract,
 )
 from rostercraft.functions.dates import parse_date_text
-from rostercraft.functions.text import is_missing
+from rostercraft.functions.text import is_empty
 
 
 def positive_id_ok(t: Column) -> Column:
@@ -60,15 +60,16 @@ def error_messages(
 ) -> Column:
     """Ordered ``array<string>`` of every failed rule; empty when the row is valid.
 
-    ``values`` maps each canonical field to its trimmed text.  Required-value
+    ``values`` maps each canonical field to its already trimmed text, so a value is
+    missing exactly when it is null or empty.  Required-value
     messages come first in contract order, then the value rules for present values
     only, so a field yields at most one message.  ``parsed_date`` overrides the date
     parse (for already-typed dates).
     """
     msgs: list[Column] = []
     for name in contract.required_values:
-        msgs.append(F.when(is_missing(values[name]), F.lit(required_message(name))))
-    parsed = parsed_date if parsed_date is not None else parse_date_text(values["hire_date"])
+        msgs.append(F.when(is_empty(values[name]), F.lit(required_message(name))))
+    parsed = parsed_date if parsed_date is not None else parse_date_text(values["hire_date"], trimmed=True)
     checks = {
         "employee_id": positive_id_ok(values["employee_id"]),
         "email": email_ok(values["email"]),
@@ -77,7 +78,7 @@ def error_messages(
     }
     for name, _rule, prefix in VALUE_RULES:
         v = values[name]
-        failed = ~is_missing(v) & ~F.coalesce(checks[name], F.lit(False))
+        failed = ~is_empty(v) & ~F.coalesce(checks[name], F.lit(False))
         msgs.append(F.when(failed, F.concat(F.lit(prefix), _quoted(v), F.lit("."))))
     return F.array_compact(F.array(*msgs))
 

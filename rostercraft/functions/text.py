@@ -16,9 +16,13 @@ def ws_trim(c: Column | str) -> Column:
     """Strip leading and trailing white space (the 29-code-point set).
 
     Null stays null; text of only white space becomes the empty string.  ``F.trim``
-    alone would strip only U+0020.
+    alone would strip only U+0020.  Most cells need no trimming, so the set-based
+    ``btrim`` runs only when the first or last character is white space.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    col = _col(c)
+    ws = list(WHITESPACE)
+    edge = F.substring(col, 1, 1).isin(*ws) | F.substring(col, -1, 1).isin(*ws)
+    return F.when(edge, F.btrim(col, F.lit(WHITESPACE))).otherwise(col)
 
 
 def is_blank(c: Column | str) -> Column:
@@ -36,6 +40,12 @@ def is_missing(c: Column | str) -> Column:
     return F.coalesce(col.isNull() | (ws_trim(col.cast("string")) == F.lit("")), F.lit(True))
 
 
+def is_empty(c: Column | str) -> Column:
+    """Missing test for text that is already trimmed: null or empty."""
+    col = _col(c)
+    return col.isNull() | (col == F.lit(""))
+
+
 def canonical_text(c: Column | str) -> Column:
     """Trimmed text, or null when the value is null or blank."""
     return F.nullif(ws_trim(_col(c).cast("string")), F.lit(""))

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE, EMPLOYEE_TEXT_FIELDS, FLAT_COLUMNS, Contract
 from rostercraft.functions.dates import parse_date_text
-from rostercraft.functions.text import canonical_text, is_missing, ws_trim
+from rostercraft.functions.text import is_empty
 
 
 def typed_columns(hire_date: Column | None = None) -> list[Column]:
-    """The seven typed record columns from trimmed canonical text columns."""
-    date = hire_date if hire_date is not None else parse_date_text(F.col("hire_date"))
+    """The seven typed record columns from already trimmed canonical text columns."""
+    date = hire_date if hire_date is not None else parse_date_text(F.col("hire_date"), trimmed=True)
     return [
-        *[ws_trim(F.col(f)).alias(f) for f in EMPLOYEE_TEXT_FIELDS],
-        canonical_text(F.col("phone_number")).alias("phone_number"),
+        *[F.col(f) for f in EMPLOYEE_TEXT_FIELDS],
+        F.nullif(F.col("phone_number"), F.lit("")).alias("phone_number"),
         date.alias("hire_date"),
     ]
 
@@ -31,15 +31,16 @@ def mapping_error(contract: Contract = EMPLOYEE) -> Column:
     """First reason a row cannot become a typed record, or null.
 
     Checks the required values in contract order, then whether the date parses.
-    Identifier, email and phone shapes are not checked here.
+    Identifier, email and phone shapes are not checked here.  Values are already
+    trimmed.
     """
     expr = None
     for name in contract.required_values:
-        cond = is_missing(F.col(name))
+        cond = is_empty(F.col(name))
         msg = F.lit(f"'{name}' is missing or empty in row.")
         expr = F.when(cond, msg) if expr is None else expr.when(cond, msg)
-    t = ws_trim(F.col("hire_date"))
-    bad_date = parse_date_text(t).isNull()
+    t = F.col("hire_date")
+    bad_date = parse_date_text(t, trimmed=True).isNull()
     msg = F.concat(F.lit("Cannot parse date from value: '"), t, F.lit("'"))
     return expr.when(bad_date, msg)
 

@@ -59,9 +59,18 @@ def dedup_first(
 
 
 def annotate(df: DataFrame, contract: Contract = EMPLOYEE, values: dict | None = None) -> DataFrame:
-    """Add ``errors``: the ordered messages of every failed rule (empty = valid)."""
+    """Add ``errors``: the ordered messages of every failed rule (empty = valid).
+
+    On groups of copies (a ``copies`` column is present) the messages are tied to
+    the group: a filter on ``errors`` then stays above the dedup aggregation, so the
+    rules run once per distinct line instead of being pushed down and re-run on
+    every copy.
+    """
     vals = values or {f: F.col(f) for f in contract.names}
-    return df.withColumn(ERRORS, error_messages(vals, contract=contract))
+    messages = error_messages(vals, contract=contract)
+    if COPIES in df.columns:
+        messages = F.when(F.col(COPIES) > 0, messages).otherwise(F.array().cast("array<string>"))
+    return df.withColumn(ERRORS, messages)
 
 
 def clean_rows(annotated: DataFrame) -> DataFrame:

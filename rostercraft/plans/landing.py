@@ -169,7 +169,16 @@ def header_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_position(mapped: Column) -> Column:
     """0-based position of the employee id column in a mapped header (-1 when absent)."""
-    return F.array_position(mapped, "employee_id") - 1
+    return (F.array_position(mapped, "employee_id") - 1).cast("int")
+
+
+def file_layouts(scanned: DataFrame, key: str = "file_id", contract: Contract = EMPLOYEE) -> DataFrame:
+    """One row per readable file: its mapped header, missing fields and id position.
+
+    The mapping is evaluated once per file, never per record.
+    """
+    f = with_mapping(readable_files(scanned), contract)
+    return f.select(key, "format", "mapped", "missing", id_position(F.col("mapped")).alias("id_pos"))
 
 
 def numeric_id_files(records: DataFrame, key: str = "file_id") -> DataFrame:
@@ -188,14 +197,21 @@ def numeric_id_files(records: DataFrame, key: str = "file_id") -> DataFrame:
     )
 
 
+def _records_with_layout(scanned: DataFrame, key: str, layouts: DataFrame) -> DataFrame:
+    """Fitting records of the given files with their file's mapped header and id position.
+
+    The layout side has one row per file, so the join is broadcast at run time
+    when it is small and a (skew-split) shuffle join otherwise.
+    """
+    recs = fitting_records(scanned, key).drop("header")
+    return recs.join(layouts.select(key, "mapped", "id_pos"), key)
+
+
 def infer_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _scan(spark, data_dir)
-    files = with_mapping(readable_files(s)).where(
-        (F.col("format") == "csv") & F.array_contains("mapped", "employee_id")
-    )
-    recs = with_mapping(fitting_records(s)).withColumn("id_pos", id_position(F.col("mapped")))
-    flags = numeric_id_files(recs)
-    return files.select("file_id").join(flags, "file_id", "left").select(
+    s = _scan(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    layouts = file_layouts(s).where((F.col("format") == "csv") & (F.col("id_pos") >= 0))
+    flags = numeric_id_files(_records_with_layout(s, "file_id", layouts))
+    return layouts.select("file_id").join(flags, "file_id", "left").select(
         "file_id", F.coalesce("numeric", F.lit(False)).alias("numeric")
     )
 
@@ -206,12 +222,13 @@ def infer_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def bound_rows(scanned: DataFrame, key: str = "file_id", contract: Contract = EMPLOYEE) -> DataFrame:
     """Data rows of readable, structurally complete files bound to the contract by name.
 
-    Columns: key, arrived, record, the canonical fields (trimmed text; numeric ids
-    canonicalized per file) and ``cells_by_name``, the sorted present cells of the
-    union used as the copy key.
+    Columns: key, arrived, record, ``cells_by_name`` (the sorted present cells of the
+    union, used as the copy key) and the canonical fields (trimmed text; numeric ids
+    canonicalized per file).  ``scanned`` is read twice (file rows and records), so
+    callers persist it.
     """
-    recs = with_mapping(fitting_records(scanned, key), contract)
-    recs = recs.where(F.size("missing") == 0).withColumn("id_pos", id_position(F.col("mapped")))
+    layouts = file_layouts(scanned, key, contract).where(F.size("missing") == 0)
+    recs = _records_with_layout(scanned, key, layouts)
     flags = numeric_id_files(recs, key)
     recs = recs.join(flags, key, "left")
     numeric = F.coalesce(F.col("numeric"), F.lit(False))
@@ -248,7 +265,7 @@ def first_copies(rows: DataFrame, key: str = "file_id", within: tuple[str, ...]
 
 def rejected_files(scanned: DataFrame, key: str = "file_id") -> DataFrame:
     """Undetectable, unreadable and structurally incomplete files with their message."""
-    f = with_mapping(file_rows(scanned).where(F.col("error").isNull()))
+    f = file_layouts(scanned, key)
     incomplete = f.where(F.size("missing") > 0).select(
         key, "format", missing_header_message(F.col("missing")).alias("error")
     )
@@ -281,6 +298,7 @@ class IngestResult:
 
 def ingest(scanned: DataFrame, key: str = "file_id") -> IngestResult:
     """Clean, validate and type the rows of every accepted file together."""
+    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
     groups = first_copies(bound_rows(scanned, key), key)
     annotated = annotate(groups).persist(StorageLevel.MEMORY_AND_DISK)
     return IngestResult(annotated, rejected_files(scanned, key), key)
@@ -307,7 +325,7 @@ def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies are looked for only among rows of the same file.  Accepted files without
     data rows report zeros.
     """
-    s = _scan(spark, data_dir)
+    s = _scan(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     groups = annotate(_groups_within_file(bound_rows(s)))
     stats = groups.groupBy("file_id").agg(
         F.sum(COPIES).cast("long").alias("data_rows"),
