@@ -83,6 +83,31 @@ def error_messages(
     return F.array_compact(F.array(*msgs))
 
 
+def rules_pass(
+    values: Mapping[str, Column],
+    parsed_date: Column | None = None,
+    contract: Contract = EMPLOYEE,
+) -> Column:
+    """True exactly when :func:`error_messages` is empty, without building messages.
+
+    A plain boolean conjunction, so a job that only needs the verdict evaluates no
+    string concatenation.
+    """
+    ok = F.lit(True)
+    for name in contract.required_values:
+        ok = ok & ~is_empty(values[name])
+    parsed = parsed_date if parsed_date is not None else parse_date_text(values["hire_date"], trimmed=True)
+    checks = {
+        "employee_id": positive_id_ok(values["employee_id"]),
+        "email": email_ok(values["email"]),
+        "phone_number": phone_ok(values["phone_number"]),
+        "hire_date": parsed.isNotNull(),
+    }
+    for name, _rule, _prefix in VALUE_RULES:
+        ok = ok & (is_empty(values[name]) | F.coalesce(checks[name], F.lit(False)))
+    return ok
+
+
 def message_rule(msg: Column) -> tuple[Column, Column]:
     """(field, rule) of one message produced by :func:`error_messages`."""
     field = F.regexp_extract(msg, r"^'([^']*)'", 1)

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE
-from rostercraft.functions.rules import error_messages
+from rostercraft.functions.rules import error_messages, rules_pass
 from rostercraft.functions.text import ws_trim
 from rostercraft.operators.records import typed_columns
-from rostercraft.operators.validation import ERRORS, annotate
 from rostercraft.plans.roster import roster_lines
 from rostercraft.session import fresh_dir, read_table
 
@@ -30,13 +29,16 @@ def latest_records(lines: DataFrame, exports: DataFrame) -> DataFrame:
     """Per employee id, the typed record of its latest clean line.
 
     Latest means greatest export time, then export id, then line number; lines of
-    unknown exports rank below all known ones.  The pick is a max over a struct in
-    one aggregation, so an id with very many lines is combined map-side.
+    unknown exports rank below all known ones.  The pick is one aggregation of a
+    max over a struct led by the line's validity, so an id with very many lines is
+    combined map-side, and an id is kept only when its best line is clean.  The
+    verdict is a projected boolean rather than a filter, so the trimmed values are
+    computed once per line instead of being inlined into a pushed-down condition.
     """
-    clean = annotate(lines).where(F.size(ERRORS) == 0)
     exp = exports.select("export_id", "exported_at")
-    joined = clean.join(exp, "export_id", "left")
+    joined = lines.join(exp, "export_id", "left")
     rank = [
+        rules_pass({f: F.col(f) for f in EMPLOYEE.names}).alias("ok"),
         F.col("exported_at").isNotNull().alias("known"),
         F.col("exported_at").alias("at"),
         F.col("export_id").alias("eid"),
@@ -44,12 +46,17 @@ def latest_records(lines: DataFrame, exports: DataFrame) -> DataFrame:
     ]
     typed = typed_columns()
     packed = F.struct(*rank, *[c for c in typed[1:]], F.col("export_id"), F.col("exported_at"))
-    best = joined.select(ws_trim(F.col("employee_id")).alias("employee_id"), packed.alias("r"))
-    return best.groupBy("employee_id").agg(F.max("r").alias("r")).select(
-        "employee_id",
-        *[F.col(f"r.{c}").alias(c) for c in COMPARED],
-        F.col("r.export_id").alias("export_id"),
-        F.col("r.exported_at").alias("exported_at"),
+    best = joined.select(F.col("employee_id"), packed.alias("r"))
+    return (
+        best.groupBy("employee_id")
+        .agg(F.max("r").alias("r"))
+        .where(F.col("r.ok"))
+        .select(
+            "employee_id",
+            *[F.col(f"r.{c}").alias(c) for c in COMPARED],
+            F.col("r.export_id").alias("export_id"),
+            F.col("r.exported_at").alias("exported_at"),
+        )
     )
 
 
@@ -145,14 +152,20 @@ def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_roster_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest clean records into a copy of the master and return it.
 
-    The merged master and the list of changed ids are written to a fresh folder of
-    the shared work area; the returned rows are read back from the committed version.
+    The merge plan, the merged master and the list of changed ids are written to a
+    fresh folder of the shared work area; the returned rows are read back from the
+    committed version.
     """
-    plan = _plan(spark, data_dir)
     out = fresh_dir(spark, "master")
+    # The merge decision is computed once and written to the shared work folder;
+    # both outputs are projections of that table, so the roster is read and
+    # validated once and a lost executor recomputes from the written table.
+    plan_dir = os.path.join(out, "merge_plan")
+    _plan(spark, data_dir).write.parquet(plan_dir)
+    plan = spark.read.parquet(plan_dir)
     table_dir = os.path.join(out, "roster_master")
     commit_master(spark, merged_master(plan), table_dir)
-    master_changes_of(_plan(spark, data_dir)).write.parquet(os.path.join(out, "changes"))
+    master_changes_of(plan).write.parquet(os.path.join(out, "changes"))
     return read_master_version(spark, table_dir)
 
 
