@@ -173,6 +173,25 @@ def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_changes_of(_plan(spark, data_dir))
 
 
+def master_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compared field: master rows that have a latest clean record, and how many
+    of them hold a different value (null-safe), whether or not a merge would take it.
+
+    One inner join on the employee id, then a single global aggregation whose
+    partial counts are combined map-side.
+    """
+    master = read_table(spark, data_dir, "roster_master")
+    m = master.select("employee_id", *[F.col(c).alias(f"m_{c}") for c in COMPARED])
+    n = _latest(spark, data_dir).select("employee_id", *[F.col(c).alias(f"n_{c}") for c in COMPARED])
+    j = m.join(n, "employee_id")
+    counts = j.agg(
+        F.count(F.lit(1)).cast("long").alias("compared"),
+        *[F.count_if(_differs(F.col(f"m_{c}"), F.col(f"n_{c}"))).cast("long").alias(c) for c in COMPARED],
+    )
+    rows = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("differing")) for c in COMPARED])
+    return counts.select("compared", F.explode(rows).alias("r")).select("r.field", "compared", "r.differing")
+
+
 def validate_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows that no longer pass the roster rules, with their messages."""
     master = read_table(spark, data_dir, "roster_master")

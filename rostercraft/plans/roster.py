@@ -12,11 +12,12 @@ group of equal lines is the earliest in that order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE, Contract
 from rostercraft.functions.dates import date_format_number, parse_date_text
-from rostercraft.functions.rules import email_ok, phone_ok, positive_id_ok
+from rostercraft.functions.rules import email_ok, phone_ok, positive_id_ok, rules_pass
 from rostercraft.functions.text import canonical_text, is_missing, ws_trim
 from rostercraft.operators.headers import align_columns
 from rostercraft.operators.records import flat_output, mapping_error, typed_columns
@@ -249,6 +250,98 @@ def quality_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _export_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export id with its producing system, trimmed and lower-cased."""
+    exports = read_table(spark, data_dir, "roster_exports")
+    return exports.select("export_id", F.lower(ws_trim(F.col("source_system"))).alias("source_system"))
+
+
+def quality_by_source_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producing system: exports, lines, copies within the system, valid and
+    invalid distinct lines.
+
+    Lines of exports absent from ``roster_exports`` fall under a null system.  Copies
+    are counted within each system (a line re-sent by the same system is a copy; the
+    same line from two systems counts once in each), so systems can be ranked by the
+    share of their distinct lines that fail a rule.  Both aggregations are keyed on
+    the system plus the whole line or the export, so a system holding most rows
+    still spreads over many tasks; only per-export and per-group partial counts
+    reach the final per-system step.
+    """
+    lines = roster_lines(_rows(spark, data_dir))
+    systems = _export_systems(spark, data_dir)
+    tagged = lines.join(systems, "export_id", "left")
+    groups = tagged.groupBy("source_system", *data_columns(lines)).agg(F.count(F.lit(1)).alias(COPIES))
+    ok = rules_pass({f: F.col(f) for f in EMPLOYEE.names})
+    per_group = groups.groupBy("source_system").agg(
+        F.sum(COPIES).cast("long").alias("lines"),
+        (F.sum(COPIES) - F.count(F.lit(1))).cast("long").alias("duplicates"),
+        F.count_if(ok).cast("long").alias("valid"),
+        F.count_if(~ok).cast("long").alias("invalid"),
+    )
+    per_export = (
+        lines.groupBy("export_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(systems, "export_id", "left")
+        .groupBy("source_system")
+        .agg(F.count(F.lit(1)).cast("long").alias("exports"))
+    )
+    joined = per_group.join(per_export, per_group["source_system"].eqNullSafe(per_export["source_system"]))
+    return joined.select(
+        per_group["source_system"], "exports", "lines", "duplicates", "valid", "invalid"
+    )
+
+
+def full_export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per full export, its employees against the previous full export of its system.
+
+    An export carries an employee when one of its lines holds that trimmed employee
+    id and the id passes the positive-integer rule (other fields do not matter: a
+    bad email does not make a person leave).  Full exports of one producing system
+    (trimmed, lower case) are ordered by export time, then id.  ``dropped`` counts
+    ids the previous full export carried and this one does not, ``added`` the
+    reverse; both are null for a system's first full export.
+
+    The comparison is one full outer join of (export, id) pairs keyed on both, so no
+    export is ever paired with every id of another.
+    """
+    exports = read_table(spark, data_dir, "roster_exports")
+    full = exports.where(F.lower(ws_trim(F.col("export_kind"))) == "full").select(
+        "export_id", F.lower(ws_trim(F.col("source_system"))).alias("source_system"), "exported_at"
+    )
+    order = Window.partitionBy("source_system").orderBy("exported_at", "export_id")
+    chain = full.select("*", F.lag("export_id").over(order).alias("previous_export_id"))
+    lines = roster_lines(_rows(spark, data_dir))
+    carried = (
+        lines.where(positive_id_ok(F.col("employee_id")))
+        .select("export_id", "employee_id")
+        .join(full.select("export_id"), "export_id", "left_semi")
+        .distinct()
+    )
+    expected = (
+        carried.withColumnRenamed("export_id", "previous_export_id")
+        .join(chain.where(F.col("previous_export_id").isNotNull()), "previous_export_id")
+        .select("export_id", "employee_id", F.lit(True).alias("before"))
+    )
+    now = carried.select("export_id", "employee_id", F.lit(True).alias("now"))
+    both = now.join(expected, ["export_id", "employee_id"], "full_outer")
+    counts = both.groupBy("export_id").agg(
+        F.count_if(F.col("now").isNotNull()).cast("long").alias("employees"),
+        F.count_if(F.col("now").isNull()).cast("long").alias("dropped"),
+        F.count_if(F.col("before").isNull()).cast("long").alias("added"),
+    )
+    first = F.col("previous_export_id").isNull()
+    return chain.join(counts, "export_id", "left").select(
+        "export_id",
+        "source_system",
+        "exported_at",
+        "previous_export_id",
+        F.coalesce("employees", F.lit(0)).cast("long").alias("employees"),
+        F.when(~first, F.coalesce("dropped", F.lit(0))).cast("long").alias("dropped"),
+        F.when(~first, F.coalesce("added", F.lit(0))).cast("long").alias("added"),
+    )
+
+
 def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee ids held by two or more clean groups."""
     v = validated_groups(_rows(spark, data_dir)).where(F.size(ERRORS) == 0)

@@ -236,6 +236,52 @@ SELECT s.export_id, lower({_trim("e.source_system")}) AS source_system,
   CAST(valid AS BIGINT) AS valid, CAST(invalid AS BIGINT) AS invalid
 FROM stats s LEFT JOIN roster_exports e ON s.export_id = e.export_id"""
 
+_SYSTEMS = f"""
+systems AS (SELECT export_id, lower({_trim("source_system")}) AS source_system FROM roster_exports)"""
+
+QUALITY_BY_SOURCE_SYSTEM_SQL = f"""WITH {_BASE}, {_SYSTEMS},
+in_system AS (
+  SELECT s.source_system, {_DATA_LIST}, count(*) AS copies, bool_and(len(a.errors) = 0) AS ok
+  FROM annotated a LEFT JOIN systems s ON a.export_id = s.export_id
+  GROUP BY s.source_system, {_DATA_LIST}
+),
+stats AS (
+  SELECT source_system, sum(copies) AS lines, sum(copies) - count(*) AS duplicates,
+    count(*) FILTER (WHERE ok) AS valid, count(*) FILTER (WHERE NOT ok) AS invalid
+  FROM in_system GROUP BY source_system
+),
+exports AS (
+  SELECT s.source_system, count(DISTINCT l.export_id) AS exports
+  FROM lines l LEFT JOIN systems s ON l.export_id = s.export_id GROUP BY s.source_system
+)
+SELECT st.source_system, e.exports, st.lines, st.duplicates, st.valid, st.invalid
+FROM stats st JOIN exports e ON st.source_system IS NOT DISTINCT FROM e.source_system"""
+
+FULL_EXPORT_TURNOVER_SQL = f"""WITH {_BASE},
+full_exports AS (
+  SELECT export_id, lower({_trim("source_system")}) AS source_system, exported_at
+  FROM roster_exports WHERE lower({_trim("export_kind")}) = 'full'
+),
+chain AS (
+  SELECT *, lag(export_id) OVER (PARTITION BY source_system ORDER BY exported_at, export_id) AS previous_export_id
+  FROM full_exports
+),
+carried AS (
+  SELECT DISTINCT export_id, employee_id FROM lines
+  WHERE export_id IN (SELECT export_id FROM full_exports) AND {_id_ok("employee_id")}
+)
+SELECT ch.export_id, ch.source_system, timezone('UTC', ch.exported_at) AS exported_at, ch.previous_export_id,
+  (SELECT count(*) FROM carried c WHERE c.export_id = ch.export_id) AS employees,
+  CASE WHEN ch.previous_export_id IS NOT NULL THEN (
+    SELECT count(*) FROM (
+      SELECT employee_id FROM carried p WHERE p.export_id = ch.previous_export_id
+      EXCEPT SELECT employee_id FROM carried c WHERE c.export_id = ch.export_id)) END AS dropped,
+  CASE WHEN ch.previous_export_id IS NOT NULL THEN (
+    SELECT count(*) FROM (
+      SELECT employee_id FROM carried c WHERE c.export_id = ch.export_id
+      EXCEPT SELECT employee_id FROM carried p WHERE p.export_id = ch.previous_export_id)) END AS added
+FROM chain ch"""
+
 _TYPED_CLEAN = f"""typed AS (
   SELECT copies, employee_id, first_name, last_name, email, job_title,
     nullif(phone_number, '') AS phone_number, hire_parsed AS hire_date
@@ -337,6 +383,14 @@ SELECT coalesce(m_id, n_id) AS employee_id, change,
   CASE WHEN change = 'insert' THEN []::VARCHAR[] ELSE diff END AS changed_fields
 FROM decided WHERE change IS NOT NULL"""
 
+MASTER_DRIFT_SQL = f"""WITH {_BASE}, {_LATEST}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field, count(*) AS compared,
+  count(*) FILTER (WHERE m.{f} IS DISTINCT FROM n.{f}) AS differing
+FROM roster_master m JOIN latest n ON m.employee_id = n.employee_id"""
+    for f in _COMPARED
+)
+
 _MASTER_TRIMMED = f"""
 m AS (
   SELECT employee_id AS raw_id, {_trim("employee_id")} AS employee_id, {_trim("first_name")} AS first_name,

@@ -33,6 +33,8 @@ CASES = {
     "write_clean_csv": (roster.write_clean_csv, S.CLEAN_ROSTER_SQL),
     "errors_by_rule": (roster.errors_by_rule, S.ERRORS_BY_RULE_SQL),
     "quality_by_export": (roster.quality_by_export, S.QUALITY_BY_EXPORT_SQL),
+    "quality_by_source_system": (roster.quality_by_source_system, S.QUALITY_BY_SOURCE_SYSTEM_SQL),
+    "full_export_turnover": (roster.full_export_turnover, S.FULL_EXPORT_TURNOVER_SQL),
     "duplicate_employee_ids": (roster.duplicate_employee_ids, S.DUPLICATE_EMPLOYEE_IDS_SQL),
     "conflicting_records": (roster.conflicting_records, S.CONFLICTING_RECORDS_SQL),
     "date_format_profile": (roster.date_format_profile, S.DATE_FORMAT_PROFILE_SQL),
@@ -42,6 +44,7 @@ CASES = {
     "upsert_roster_master": (master.upsert_roster_master, S.UPSERT_MASTER_SQL),
     "master_changes": (master.master_changes, S.MASTER_CHANGES_SQL),
     "validate_master": (master.validate_master, S.VALIDATE_MASTER_SQL),
+    "master_drift": (master.master_drift, S.MASTER_DRIFT_SQL),
 }
 
 
