@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE, Contract
-from rostercraft.functions.dates import date_format_number, parse_date_text
+from rostercraft.functions.dates import date_attempts, date_format_number, parse_date_text
 from rostercraft.functions.rules import email_ok, phone_ok, positive_id_ok, rules_pass
 from rostercraft.functions.text import canonical_text, is_missing, ws_trim
 from rostercraft.operators.headers import align_columns
@@ -399,16 +399,24 @@ def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct date texts whose day and month could be read the other way round."""
+    """Distinct date texts whose day and month could be read the other way round.
+
+    Only year-last text is ambiguous: a slash date read month first (format 2) that
+    also reads day first (format 3) as another date, or a dash date read day first
+    (format 5) that also reads month first (format 6).  Year-last text never fits a
+    year-first format, so the first reading of such text is the parsed date.
+    """
     t = _rows(spark, data_dir).select(ws_trim(F.col("date_of_birth")).alias("value"))
     values = t.where(F.col("value").isNotNull()).distinct()
-    fmt = date_format_number(F.col("value"))
-    parsed = parse_date_text(F.col("value"))
-    swapped = F.when(fmt == 2, F.try_to_date(F.col("value"), "d/M/yyyy")).when(
-        fmt == 5, F.try_to_date(F.col("value"), "M-d-yyyy")
+    att = dict(date_attempts(F.col("value"), trimmed=True))
+    slash = att[2].isNotNull() & att[3].isNotNull() & (att[2] != att[3])
+    dash = att[5].isNotNull() & att[6].isNotNull() & (att[5] != att[6])
+    out = values.select(
+        "value",
+        F.when(slash, att[2]).when(dash, att[5]).alias("parsed"),
+        F.when(slash, att[3]).when(dash, att[6]).alias("alternative"),
     )
-    out = values.select("value", parsed.alias("parsed"), swapped.alias("alternative"))
-    return out.where(F.col("alternative").isNotNull() & (F.col("alternative") != F.col("parsed")))
+    return out.where(F.col("parsed").isNotNull())
 
 
 # ------------------------------------------------------------------ column profiles
