@@ -302,33 +302,40 @@ def full_export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     ids the previous full export carried and this one does not, ``added`` the
     reverse; both are null for a system's first full export.
 
-    The comparison is one full outer join of (export, id) pairs keyed on both, so no
-    export is ever paired with every id of another.
+    Each (export, id) pair is read once and sent to two targets: its own export
+    (``now``) and the next full export of its system (``before``).  One aggregation
+    keyed on (target, id) then says whether the id is in the export, in the one
+    before, or both, so no export is ever paired with every id of another and a
+    repeated id is combined map-side.
     """
     exports = read_table(spark, data_dir, "roster_exports")
     full = exports.where(F.lower(ws_trim(F.col("export_kind"))) == "full").select(
         "export_id", F.lower(ws_trim(F.col("source_system"))).alias("source_system"), "exported_at"
     )
     order = Window.partitionBy("source_system").orderBy("exported_at", "export_id")
-    chain = full.select("*", F.lag("export_id").over(order).alias("previous_export_id"))
+    chain = full.select(
+        "*",
+        F.lag("export_id").over(order).alias("previous_export_id"),
+        F.lead("export_id").over(order).alias("next_export_id"),
+    )
     lines = roster_lines(_rows(spark, data_dir))
-    carried = (
+    pairs = (
         lines.where(positive_id_ok(F.col("employee_id")))
         .select("export_id", "employee_id")
-        .join(full.select("export_id"), "export_id", "left_semi")
-        .distinct()
+        .join(chain.select("export_id", "next_export_id"), "export_id")
+    )
+    targets = F.array(
+        F.struct(F.col("export_id").alias("target"), F.lit(True).alias("now")),
+        F.struct(F.col("next_export_id").alias("target"), F.lit(False).alias("now")),
     )
-    expected = (
-        carried.withColumnRenamed("export_id", "previous_export_id")
-        .join(chain.where(F.col("previous_export_id").isNotNull()), "previous_export_id")
-        .select("export_id", "employee_id", F.lit(True).alias("before"))
+    sent = pairs.select("employee_id", F.explode(targets).alias("t")).where(F.col("t.target").isNotNull())
+    per_id = sent.groupBy(F.col("t.target").alias("export_id"), "employee_id").agg(
+        F.bool_or(F.col("t.now")).alias("now"), F.bool_or(~F.col("t.now")).alias("before")
     )
-    now = carried.select("export_id", "employee_id", F.lit(True).alias("now"))
-    both = now.join(expected, ["export_id", "employee_id"], "full_outer")
-    counts = both.groupBy("export_id").agg(
-        F.count_if(F.col("now").isNotNull()).cast("long").alias("employees"),
-        F.count_if(F.col("now").isNull()).cast("long").alias("dropped"),
-        F.count_if(F.col("before").isNull()).cast("long").alias("added"),
+    counts = per_id.groupBy("export_id").agg(
+        F.count_if(F.col("now")).cast("long").alias("employees"),
+        F.count_if(F.col("before") & ~F.col("now")).cast("long").alias("dropped"),
+        F.count_if(F.col("now") & ~F.col("before")).cast("long").alias("added"),
     )
     first = F.col("previous_export_id").isNull()
     return chain.join(counts, "export_id", "left").select(
