@@ -47,9 +47,14 @@ def start(
     checkpoint: str,
     recording: DataFrame,
     bodies: DataFrame,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    """Start the stream over the queue ``source``; without ``files_per_batch`` a
+    trigger takes every queued file."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source)
     return (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir, recording, bodies))
         .option("checkpointLocation", checkpoint)
@@ -64,15 +69,17 @@ def results(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def incremental_fetch(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """Replay ``fetch_requests`` as a queue folder, stream it, return every request's result."""
+    """Queue ``fetch_requests`` slice by slice, catching the stream up after each
+    slice; returns every request's result."""
     work = fresh_dir(spark, "fetch-stream")
     requests = read_table(spark, data_dir, "fetch_requests")
     queue = os.path.join(work, "queue")
-    replay_as_files(requests, "requested_at", queue, slices)
     recording = read_table(spark, data_dir, "fetch_attempts")
     bodies = read_table(spark, data_dir, "landed_files").select("file_id", "content")
-    out = os.path.join(work, "out")
-    start(
-        spark, os.path.join(queue, "*"), requests.schema, out, os.path.join(work, "checkpoint"), recording, bodies
-    ).awaitTermination()
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+
+    def catch_up(_slice: str) -> None:
+        start(spark, os.path.join(queue, "*"), requests.schema, out, checkpoint, recording, bodies).awaitTermination()
+
+    replay_as_files(requests, "requested_at", queue, slices, on_landed=catch_up)
     return results(spark, out)

@@ -62,8 +62,20 @@ def process_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
     scanned.unpersist()
 
 
-def start(spark: SparkSession, source: str, schema: T.StructType, out_dir: str, checkpoint: str, files_per_batch: int = 1):
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def start(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+):
+    """Start the stream over ``source``; without ``files_per_batch`` a trigger takes
+    every file that has landed."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source)
     return (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint)
@@ -77,11 +89,15 @@ def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """Replay ``landed_files`` as a landing folder, stream it, return all cleaned rows."""
+    """Land ``landed_files`` slice by slice, catching the stream up after each slice;
+    returns all cleaned rows."""
     work = fresh_dir(spark, "file-stream")
     files = read_table(spark, data_dir, "landed_files")
     landing = os.path.join(work, "landing")
-    replay_as_files(files, "landed_at", landing, slices)
-    out = os.path.join(work, "out")
-    start(spark, os.path.join(landing, "*"), files.schema, out, os.path.join(work, "checkpoint")).awaitTermination()
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+
+    def catch_up(_slice: str) -> None:
+        start(spark, os.path.join(landing, "*"), files.schema, out, checkpoint).awaitTermination()
+
+    replay_as_files(files, "landed_at", landing, slices, on_landed=catch_up)
     return clean_rows(spark, out)

@@ -105,15 +105,17 @@ def start(
     schema: T.StructType,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream over the landing folder ``source``; returns the query."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    """Start the stream over the landing folder ``source``; returns the query.
+
+    Without ``files_per_batch`` a trigger takes every file that has landed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir)).option(
         "checkpointLocation", checkpoint
     )
@@ -135,14 +137,17 @@ def hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_from_table(spark: SparkSession, data_dir: str, slices: int = 4) -> str:
-    """Replay ``roster_rows`` as a landing folder and stream it to completion."""
+    """Land ``roster_rows`` slice by slice, catching the stream up after each slice."""
     work = fresh_dir(spark, "roster-stream")
     raw = read_table(spark, data_dir, "roster_rows")
     landing = os.path.join(work, "landing")
-    replay_as_files(raw, "landed_at", landing, slices)
-    q = start(spark, os.path.join(landing, "*"), raw.schema, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
-    q.awaitTermination()
-    return os.path.join(work, "out")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+
+    def catch_up(_slice: str) -> None:
+        start(spark, os.path.join(landing, "*"), raw.schema, out, checkpoint).awaitTermination()
+
+    replay_as_files(raw, "landed_at", landing, slices, on_landed=catch_up)
+    return out
 
 
 def incremental_roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,17 +38,24 @@ def test_stop_restart_and_replayed_batch(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     raw = read_table(spark, small_dir, "roster_rows")
     landing = os.path.join(work, "landing")
-    replay_as_files(raw, "landed_at", landing, 4)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     source = os.path.join(landing, "*")
+    landed = []
 
-    q = roster_stream.start(spark, source, raw.schema, out, ckpt, available_now=False)
-    deadline = time.time() + 120
-    while not q.recentProgress and time.time() < deadline:
-        time.sleep(0.2)
-    q.stop()
+    def after_slice(path):
+        landed.append(path)
+        if len(landed) == 1:
+            # A continuously triggered run, stopped after its first batch.
+            q = roster_stream.start(spark, source, raw.schema, out, ckpt, available_now=False)
+            deadline = time.time() + 120
+            while not q.recentProgress and time.time() < deadline:
+                time.sleep(0.2)
+            q.stop()
+        # Every later slice is taken by a restart from the same checkpoint.
+        roster_stream.start(spark, source, raw.schema, out, ckpt).awaitTermination()
 
-    roster_stream.start(spark, source, raw.schema, out, ckpt).awaitTermination()
+    replay_as_files(raw, "landed_at", landing, 4, on_landed=after_slice)
+    assert len(landed) == 4
     expected = spark_rows(expected_clean(spark, small_dir))
     assert spark_rows(roster_stream.clean_rows(spark, out)) == expected
 
