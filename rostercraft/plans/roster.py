@@ -349,6 +349,29 @@ def full_export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export id that ``roster_exports`` does not know: its lines, distinct lines
+    and landing window.
+
+    Such lines still go through cleaning (they rank below known exports when the
+    latest record is picked), so this report is where a missing export row shows up.
+    A left anti join against the export ids, then two chained aggregations (per line
+    id, then per export id) with no join back, so a null export id is reported too.
+    """
+    lines = roster_lines(_rows(spark, data_dir))
+    known = read_table(spark, data_dir, "roster_exports").select("export_id")
+    orphans = lines.join(known, "export_id", "left_anti")
+    per_line = orphans.groupBy("export_id", "line_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
+    )
+    return per_line.groupBy("export_id").agg(
+        F.sum("n").cast("long").alias("lines"),
+        F.count(F.lit(1)).cast("long").alias("distinct_lines"),
+        F.min("first").alias("first_landed_at"),
+        F.max("last").alias("last_landed_at"),
+    )
+
+
 def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee ids held by two or more clean groups."""
     v = validated_groups(_rows(spark, data_dir)).where(F.size(ERRORS) == 0)

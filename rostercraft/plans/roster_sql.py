@@ -282,6 +282,13 @@ SELECT ch.export_id, ch.source_system, timezone('UTC', ch.exported_at) AS export
       EXCEPT SELECT employee_id FROM carried p WHERE p.export_id = ch.previous_export_id)) END AS added
 FROM chain ch"""
 
+ORPHAN_LINES_SQL = """
+SELECT export_id, count(*) AS lines, count(DISTINCT line_id) AS distinct_lines,
+  timezone('UTC', min(landed_at)) AS first_landed_at, timezone('UTC', max(landed_at)) AS last_landed_at
+FROM roster_rows r
+WHERE NOT EXISTS (SELECT 1 FROM roster_exports e WHERE e.export_id = r.export_id)
+GROUP BY export_id"""
+
 _TYPED_CLEAN = f"""typed AS (
   SELECT copies, employee_id, first_name, last_name, email, job_title,
     nullif(phone_number, '') AS phone_number, hire_parsed AS hire_date

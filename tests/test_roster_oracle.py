@@ -35,6 +35,7 @@ CASES = {
     "quality_by_export": (roster.quality_by_export, S.QUALITY_BY_EXPORT_SQL),
     "quality_by_source_system": (roster.quality_by_source_system, S.QUALITY_BY_SOURCE_SYSTEM_SQL),
     "full_export_turnover": (roster.full_export_turnover, S.FULL_EXPORT_TURNOVER_SQL),
+    "orphan_lines": (roster.orphan_lines, S.ORPHAN_LINES_SQL),
     "duplicate_employee_ids": (roster.duplicate_employee_ids, S.DUPLICATE_EMPLOYEE_IDS_SQL),
     "conflicting_records": (roster.conflicting_records, S.CONFLICTING_RECORDS_SQL),
     "date_format_profile": (roster.date_format_profile, S.DATE_FORMAT_PROFILE_SQL),
