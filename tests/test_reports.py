@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 
 from compare import assert_same, spark_rows
-from rostercraft.plans import roster
+from rostercraft.plans import master, roster
 from rostercraft.plans import roster_sql as S
 
 UTC = dt.timezone.utc
@@ -33,17 +33,26 @@ def _line(line_id, export_id, line_no, landed, emp_id, email="a@b.co"):
     return (line_id, export_id, line_no, landed, emp_id, None, "Ann", "Lee", None, email, None, "2020-01-05", "Clerk")
 
 
-def _tables(spark, rows, exports) -> str:
+MASTER_COLUMNS = (
+    "employee_id string, first_name string, last_name string, email string, job_title string, "
+    "phone_number string, hire_date date, updated_at timestamp, export_id long"
+)
+
+
+def _tables(spark, rows, exports, master_rows=()) -> str:
     folder = tempfile.mkdtemp(prefix="reports-")
     spark.createDataFrame(rows, ROSTER_COLUMNS).write.parquet(os.path.join(folder, "roster_rows.parquet"))
     spark.createDataFrame(exports, EXPORT_COLUMNS).write.parquet(os.path.join(folder, "roster_exports.parquet"))
+    spark.createDataFrame(list(master_rows), MASTER_COLUMNS).write.parquet(
+        os.path.join(folder, "roster_master.parquet")
+    )
     return folder
 
 
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("roster_rows", "roster_exports"):
+    for t in ("roster_rows", "roster_exports", "roster_master"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
     return con
 
@@ -109,3 +118,51 @@ def test_full_export_turnover(spark):
     )
     assert spark_rows(got) == spark_rows(expected)
     assert_same(got, _duck(folder), S.FULL_EXPORT_TURNOVER_SQL)
+
+
+def test_quality_by_source_system(spark):
+    exports = [
+        (1, " HRIS ", "full", "a.csv", _at(1), _at(1)),
+        (2, "hris", "delta", "b.csv", _at(2), _at(2)),
+        (3, "Payroll", "full", "c.csv", _at(3), _at(3)),
+    ]
+    rows = [
+        _line(1, 1, 1, _at(1), "7"),
+        _line(2, 2, 1, _at(2), "7"),  # copy of line 1 from the same system
+        _line(3, 3, 1, _at(3), "7"),  # same line from another system: not a copy there
+        _line(4, 3, 2, _at(3), "8", email="bad"),
+        _line(5, 9, 1, _at(4), "9"),  # export 9 is unknown
+    ]
+    folder = _tables(spark, rows, exports)
+    got = roster.quality_by_source_system(spark, folder)
+    expected = spark.createDataFrame(
+        [("hris", 2, 2, 1, 1, 0), ("payroll", 1, 2, 0, 1, 1), (None, 1, 1, 0, 1, 0)],
+        "source_system string, exports long, lines long, duplicates long, valid long, invalid long",
+    )
+    assert spark_rows(got) == spark_rows(expected)
+    assert_same(got, _duck(folder), S.QUALITY_BY_SOURCE_SYSTEM_SQL)
+
+
+def test_master_drift(spark):
+    exports = [(1, "hris", "full", "a.csv", _at(1), _at(1))]
+    rows = [
+        _line(1, 1, 1, _at(1), "7"),
+        _line(2, 1, 2, _at(1), "8"),
+        _line(3, 1, 3, _at(1), "10"),  # not in the master: not compared
+    ]
+    day = dt.date(2020, 1, 5)
+    # Made-up master rows for the test.
+    master_rows = [
+        ("7", "Ann", "Lee", "a@b.co", "Clerk", None, day, _at(1), 1),
+        ("8", "Bob", "Lee", "a@b.co", "Clerk", "555-0100", day, _at(1), 1),
+        ("9", "Cy", "Lee", "c@b.co", "Clerk", None, day, _at(1), 1),  # no export record
+    ]
+    folder = _tables(spark, rows, exports, master_rows)
+    got = master.master_drift(spark, folder)
+    differing = {"first_name": 1, "phone_number": 1}
+    fields = ("first_name", "last_name", "email", "job_title", "phone_number", "hire_date")
+    expected = spark.createDataFrame(
+        [(f, 2, differing.get(f, 0)) for f in fields], "field string, compared long, differing long"
+    )
+    assert spark_rows(got) == spark_rows(expected)
+    assert_same(got, _duck(folder), S.MASTER_DRIFT_SQL)
