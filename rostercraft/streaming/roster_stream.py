@@ -4,12 +4,15 @@ Raw roster lines arrive as Parquet files in a landing folder, in arrival order.
 Each micro-batch (``foreachBatch``) maps, trims and validates its lines, finds each
 group of copies' first line within the batch, and drops groups whose digest an
 earlier batch already recorded, so dedup spans the whole stream.  Per batch it
-appends, under its batch id:
+writes, under its batch id, two tables:
 
-* ``clean``      first line id and the seven export columns of new clean groups,
-* ``quarantine`` new failing groups with the joined messages,
-* ``hourly``     landing-hour counts (rows, new valid / invalid groups, copies),
-* ``seen``       digests of the groups it introduced (the dedup state).
+* ``groups``  the groups it introduced: digest, first line id, landing hour, the
+  trimmed values and the validation messages;
+* ``hourly``  landing-hour counts (rows, new valid / invalid groups, copies).
+
+The clean rows (:func:`clean_rows`), the quarantine (:func:`quarantine_rows`) and
+the dedup state (the digests of earlier batches' groups) are all reads of
+``groups``, so a batch does its validation once and writes it once.
 
 The stream's checkpoint records which files were consumed; outputs are replaced
 per batch id, so a stop and restart neither loses nor repeats a row.
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostercraft.contract import EMPLOYEE
 from rostercraft.operators.records import flat_output, typed_columns
 from rostercraft.operators.validation import COPIES, ERRORS, annotate
 from rostercraft.plans.roster import ARRIVAL, data_columns, roster_lines
@@ -31,12 +35,11 @@ from rostercraft.streaming.batches import earlier_batches, read_all, row_digest,
 from rostercraft.streaming.replay import replay_as_files
 
 SEEN_SCHEMA = T.StructType([T.StructField("digest", T.StringType())])
-CLEAN_SCHEMA = T.StructType(
+# The columns of ``groups`` that the clean rows are built from.
+CLEAN_SOURCE_SCHEMA = T.StructType(
     [T.StructField("first_line_id", T.LongType())]
-    + [
-        T.StructField(c, T.StringType())
-        for c in ("employee_id", "first_name", "last_name", "email", "job_title", "phone_number", "hire_date")
-    ]
+    + [T.StructField(c, T.StringType()) for c in EMPLOYEE.names]
+    + [T.StructField(ERRORS, T.ArrayType(T.StringType()))]
 )
 HOURLY_SCHEMA = T.StructType(
     [
@@ -57,7 +60,7 @@ def process_batch(raw: DataFrame, batch_id: int, out_dir: str) -> None:
     keyed = lines.withColumn("digest", row_digest(*data))
     first = F.min(F.struct(*[F.col(c) for c in (*ARRIVAL, *data)])).alias("_first")
     groups = keyed.groupBy("digest").agg(first, F.count(F.lit(1)).alias(COPIES))
-    seen = earlier_batches(spark, os.path.join(out_dir, "seen"), batch_id, SEEN_SCHEMA)
+    seen = earlier_batches(spark, os.path.join(out_dir, "groups"), batch_id, SEEN_SCHEMA)
     new = groups.join(seen, "digest", "left_anti")
     annotated = annotate(
         new.select(
@@ -68,13 +71,7 @@ def process_batch(raw: DataFrame, batch_id: int, out_dir: str) -> None:
         )
     ).cache()
 
-    ok = annotated.where(F.size(ERRORS) == 0)
-    clean = flat_output(ok.select("first_line_id", *typed_columns()), keep=("first_line_id",))
-    write_batch(clean, os.path.join(out_dir, "clean"), batch_id)
-    bad = annotated.where(F.size(ERRORS) > 0).select(
-        "first_line_id", *data, F.array_join(ERRORS, "; ").alias("validation_errors")
-    )
-    write_batch(bad, os.path.join(out_dir, "quarantine"), batch_id)
+    write_batch(annotated, os.path.join(out_dir, "groups"), batch_id)
 
     landed = lines.groupBy(F.date_trunc("hour", F.col("landed_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("total_records")
@@ -95,7 +92,6 @@ def process_batch(raw: DataFrame, batch_id: int, out_dir: str) -> None:
         ).cast("long").alias("duplicates_removed"),
     )
     write_batch(hourly, os.path.join(out_dir, "hourly"), batch_id)
-    write_batch(annotated.select("digest"), os.path.join(out_dir, "seen"), batch_id)
     annotated.unpersist()
 
 
@@ -125,7 +121,19 @@ def start(
 
 
 def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_all(spark, os.path.join(out_dir, "clean"), CLEAN_SCHEMA).drop("batch_id")
+    """First line id and the seven export columns of every clean group of the stream."""
+    g = read_all(spark, os.path.join(out_dir, "groups"), CLEAN_SOURCE_SCHEMA)
+    ok = g.where(F.size(ERRORS) == 0)
+    return flat_output(ok.select("first_line_id", *typed_columns()), keep=("first_line_id",))
+
+
+def quarantine_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every failing group of the stream: first line id, trimmed values, joined messages."""
+    g = spark.read.parquet(os.path.join(out_dir, "groups"))
+    data = [c for c in g.columns if c not in ("digest", "first_line_id", "hour", ERRORS, "batch_id")]
+    return g.where(F.size(ERRORS) > 0).select(
+        "first_line_id", *data, F.array_join(ERRORS, "; ").alias("validation_errors")
+    )
 
 
 def hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:

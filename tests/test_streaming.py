@@ -16,6 +16,12 @@ from rostercraft.streaming import roster_stream
 from rostercraft.streaming.replay import replay_as_files
 
 
+def expected_quarantine(spark, data_dir):
+    v = roster.validated_groups(read_table(spark, data_dir, "roster_rows")).where(F.size("errors") > 0)
+    data = [c for c in v.columns if c not in ("first_line_id", "export_id", "line_no", "copies", "errors")]
+    return v.select("first_line_id", *data, F.array_join("errors", "; ").alias("validation_errors"))
+
+
 def expected_clean(spark, data_dir):
     v = roster.validated_groups(read_table(spark, data_dir, "roster_rows")).where(F.size("errors") == 0)
     return flat_output(v.select("first_line_id", *typed_columns()), keep=("first_line_id",))
@@ -67,6 +73,8 @@ def test_stop_restart_and_replayed_batch(spark, small_dir):
         os.remove(crc)
     roster_stream.start(spark, source, raw.schema, out, ckpt).awaitTermination()
     assert spark_rows(roster_stream.clean_rows(spark, out)) == expected
+    quarantine = roster_stream.quarantine_rows(spark, out)
+    assert spark_rows(quarantine) == spark_rows(expected_quarantine(spark, small_dir))
     summary = roster_stream.hourly_summary(spark, out)
     totals = summary.agg(*[F.sum(c) for c in summary.columns if c != "hour"]).first()
     batch = roster.run_summary(spark, small_dir).first()
