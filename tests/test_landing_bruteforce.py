@@ -17,6 +17,7 @@ import pytest
 
 from rostercraft.operators.headers import map_names
 from rostercraft.plans import landing
+from rostercraft.streaming import file_stream
 from rostercraft.sources.payloads import DECODERS, ParseError
 
 FIELDS = ["employee_id", "first_name", "last_name", "email", "job_title", "phone_number", "hire_date"]
@@ -149,6 +150,13 @@ def test_ingest_matches_brute_force(spark, case):
     assert len(landing.ingest_landed_files(spark, path).collect()) == len(clean)
 
 
+def test_file_stream_matches_brute_force(spark, case):
+    path, (clean, _) = case
+    rows = file_stream.incremental_file_ingest(spark, path).collect()
+    assert {tuple(r) for r in rows} == clean
+    assert len(rows) == len(clean)
+
+
 def test_quality_by_file_matches_brute_force(spark, case):
     path, (_, quality) = case
     got = {tuple(r) for r in landing.quality_by_file(spark, path).collect()}
