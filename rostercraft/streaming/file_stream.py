@@ -3,9 +3,11 @@
 Landed files (key, name hint, arrival time, content) arrive as Parquet files in a
 landing folder in arrival order.  Each micro-batch detects, decodes and maps its
 files exactly as the batch job does, finds each group of copies' first row within
-the batch, and drops groups an earlier batch already introduced (their digest is in
-the ``seen`` state table).  Per batch it writes, under its batch id: ``clean`` rows,
-``quarantine`` rows with joined messages, ``file_errors`` and the ``seen`` digests.
+the batch, and drops groups an earlier batch already introduced.  Per batch it
+writes, under its batch id, ``groups`` (the groups it introduced, with digest,
+first row, values and messages) and ``file_errors``.  The clean rows, the
+quarantine and the dedup state (digests of earlier batches' groups) are reads of
+``groups``, so a batch validates once and writes once.
 """
 
 from __future__ import annotations
@@ -26,12 +28,10 @@ from rostercraft.streaming.batches import earlier_batches, read_all, write_batch
 from rostercraft.streaming.replay import replay_as_files
 
 SEEN_SCHEMA = T.StructType([T.StructField("digest", T.StringType())])
-CLEAN_SCHEMA = T.StructType(
+GROUPS_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("record", T.LongType())]
-    + [
-        T.StructField(c, T.StringType())
-        for c in ("employee_id", "first_name", "last_name", "email", "job_title", "phone_number", "hire_date")
-    ]
+    + [T.StructField(c, T.StringType()) for c in EMPLOYEE.names]
+    + [T.StructField(ERRORS, T.ArrayType(T.StringType()))]
 )
 
 
@@ -41,24 +41,15 @@ def process_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
     rows = bound_rows(scanned).withColumn("digest", F.sha2(F.to_json(F.col("cells_by_name")), 256))
     first = F.min(F.struct("arrived", "file_id", "record", *EMPLOYEE.names)).alias("_first")
     groups = rows.groupBy("digest").agg(first, F.count(F.lit(1)).alias(COPIES))
-    seen = earlier_batches(spark, os.path.join(out_dir, "seen"), batch_id, SEEN_SCHEMA)
+    seen = earlier_batches(spark, os.path.join(out_dir, "groups"), batch_id, SEEN_SCHEMA)
     new = groups.join(seen, "digest", "left_anti").select(
         "digest",
         F.col("_first.file_id").alias("file_id"),
         F.col("_first.record").alias("record"),
         *[F.col(f"_first.{c}").alias(c) for c in EMPLOYEE.names],
     )
-    annotated = annotate(new).cache()
-    ok = annotated.where(F.size(ERRORS) == 0)
-    clean = flat_output(ok.select("file_id", "record", *typed_columns()), keep=("file_id", "record"))
-    write_batch(clean, os.path.join(out_dir, "clean"), batch_id)
-    bad = annotated.where(F.size(ERRORS) > 0).select(
-        "file_id", "record", F.array_join(ERRORS, "; ").alias("validation_errors")
-    )
-    write_batch(bad, os.path.join(out_dir, "quarantine"), batch_id)
+    write_batch(annotate(new), os.path.join(out_dir, "groups"), batch_id)
     write_batch(rejected_files(scanned), os.path.join(out_dir, "file_errors"), batch_id)
-    write_batch(annotated.select("digest"), os.path.join(out_dir, "seen"), batch_id)
-    annotated.unpersist()
     scanned.unpersist()
 
 
@@ -84,8 +75,20 @@ def start(
     )
 
 
+def _groups(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_all(spark, os.path.join(out_dir, "groups"), GROUPS_SCHEMA)
+
+
 def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_all(spark, os.path.join(out_dir, "clean"), CLEAN_SCHEMA).drop("batch_id")
+    """File id, record number and the seven export columns of every clean group."""
+    ok = _groups(spark, out_dir).where(F.size(ERRORS) == 0)
+    return flat_output(ok.select("file_id", "record", *typed_columns()), keep=("file_id", "record"))
+
+
+def quarantine_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """File id, record number and joined messages of every failing group."""
+    bad = _groups(spark, out_dir).where(F.size(ERRORS) > 0)
+    return bad.select("file_id", "record", F.array_join(ERRORS, "; ").alias("validation_errors"))
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
