@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostercraft.llm.words import word_pattern
+from rostercraft.llm.words import split_words
 from rostercraft.session import fresh_dir, read_table
 
 SEQUENCE_LENGTH = 2048
@@ -47,7 +47,7 @@ class WordCoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = word_pattern().findall(text)
+        words = split_words(text)
         if new := [w for w in set(words) if w not in self.known]:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()

@@ -239,12 +239,13 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str,
     return counts, features, fit_weights(rows["hits"].tolist(), rows["toxic"].tolist(), len(features))
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document, from its whole text alone.
+def toxicity_scores(documents: DataFrame, labels: DataFrame, kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``kept`` columns and ``score`` (0 to 1) of every document, from its whole text alone.
 
     Null and empty texts get the score of a text without any known word.  Without labels
     of both kinds every score is that of the only kind, or 0.  Rows are scored each, so
-    repeated rows repeat; an empty table gives an empty result.
+    repeated rows repeat; an empty table gives an empty result.  A column named ``score``
+    can't be kept.
     """
     model = documents.sparkSession.sparkContext.broadcast(fit(documents, labels))
 
@@ -263,10 +264,12 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
                     hits.update(known[word])
                 total = float(weights[-1]) + sum(float(weights[h]) for h in sorted(hits))
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, total)))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            columns = [*(batch[c] for c in kept), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    rows = documents.select(*dict.fromkeys([*kept, "text"]))
+    fields = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept]
+    return rows.mapInArrow(score, ", ".join([*fields, "score double"]))
 
 
 def held_out():

@@ -7,16 +7,30 @@ import sys
 import unicodedata
 from functools import cache
 
+import regex
+
+#: The split pattern of the byte-level tokenizers.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+#: The same for Python's faster ``re``, which has no ``\p``.  It differs in the characters
+#: of ``special_characters`` alone.
+PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+
+
+@cache
+def exact_pattern() -> regex.Pattern[str]:
+    """The split pattern with white space as Unicode defines it."""
+    space = r"\p{White_Space}"
+    return regex.compile(PATTERN.replace(r"[^\s", f"[^{space}").replace(r"\s", space).replace(r"\S", rf"[^{space}]"))
+
 
 @cache
-def word_pattern() -> re.Pattern[str]:
-    """The split pattern of the byte-level tokenizers, for Python's ``re``.
-
-    They split by: ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
-    ``re`` has no ``\\p``: letters are word characters that are neither digits, other
-    numbers (such as one half) nor the underscore.
-    """
-    numbers = "".join(c for c in map(chr, range(0x80, sys.maxunicode)) if unicodedata.category(c) in ("Nl", "No"))
-    return re.compile(
-        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_{numbers}]+| ?[\d{numbers}]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
-    )
+def special_characters() -> re.Pattern[str]:
+    """Finds numbers that are not digits, and separators that only Python takes for space."""
+    numbers = [c for c in map(chr, range(0x80, sys.maxunicode)) if unicodedata.category(c) in ("Nl", "No")]
+    return re.compile(f"[\x1c-\x1f{''.join(numbers)}]")
+
+
+def split_words(text: str) -> list[str]:
+    """All words of a text in order; together they are the text."""
+    return (exact_pattern() if special_characters().search(text) else PLAIN).findall(text)
