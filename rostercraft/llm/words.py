@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import sys
 import unicodedata
 from functools import cache
 
@@ -26,9 +25,12 @@ def exact_pattern() -> regex.Pattern[str]:
 
 @cache
 def special_characters() -> re.Pattern[str]:
-    """Finds numbers that are not digits, and separators that only Python takes for space."""
-    numbers = [c for c in map(chr, range(0x80, sys.maxunicode)) if unicodedata.category(c) in ("Nl", "No")]
-    return re.compile(f"[\x1c-\x1f{''.join(numbers)}]")
+    """Finds numbers that are not digits, and separators that only Python takes for space.
+
+    Characters above U+FFFF all count, since a set of single ones is slow to search for.
+    """
+    numbers = [c for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c) in ("Nl", "No")]
+    return re.compile(f"[\x1c-\x1f{''.join(numbers)}\U00010000-\U0010ffff]")
 
 
 def split_words(text: str) -> list[str]:
