@@ -32,6 +32,9 @@ ROW_TOKENS = 1 << 16
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
+#: Texts are encoded together until they have so many characters.
+GROUP_CHARACTERS = 1 << 22
+
 _coders: dict[str, WordCoder] = {}
 
 
@@ -43,18 +46,26 @@ class WordCoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = split_words(text)
-        if new := [w for w in set(words) if w not in self.known]:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        self.known: dict[str, list[int]] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; every distinct word is looked up once."""
+        words, ends = [], [0]
+        for text in texts:
+            words += split_words(text)
+            ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [w for w in distinct if w not in self.known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, c.ids) for w, c in zip(new, found, strict=True))
+        table = pa.array([self.known[w] for w in distinct], pa.list_(pa.uint32()))
+        ids = table.take(coded.indices)
+        borders = ids.offsets.to_numpy()[ends].tolist()
+        numbers = ids.values.to_numpy()
+        return [numbers[a:b] for a, b in zip(borders, borders[1:])]
 
 
 def word_coder(tokenizer_file: str) -> WordCoder:
@@ -64,23 +75,35 @@ def word_coder(tokenizer_file: str) -> WordCoder:
     return _coders[tokenizer_file]
 
 
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of a bounded run of documents at a time; null texts are empty."""
+    docs, texts, size = [], [], 0
+    for batch in batches:
+        for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+            docs.append(doc)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= GROUP_CHARACTERS:
+                yield docs, texts
+                docs, texts, size = [], [], 0
+    if docs:
+        yield docs, texts
+
+
 def tokenized(documents: DataFrame, id_column: str, text_column: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Token ids of every document with its place in its partition's part of the stream."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at, coder = TaskContext.get().partitionId(), 0, word_coder(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for docs, texts in text_groups(batches):
             rows = []
-            for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = coder.encode(text or "") + end
-                size = len(ids) // 4
-                for start in range(0, size, ROW_TOKENS):
-                    piece = ids[4 * start : 4 * (start + ROW_TOKENS)]
-                    rows.append((part, at + start, doc, start, size, len(piece) // 4, piece))
-                at += size
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+            for doc, ids in zip(docs, coder.encode(texts), strict=True):
+                ids = np.append(ids, end_id).astype("<u4")
+                for start in range(0, len(ids), ROW_TOKENS):
+                    piece = ids[start : start + ROW_TOKENS]
+                    rows.append((part, at + start, doc, start, len(ids), len(piece), piece.tobytes()))
+                at += len(ids)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
