@@ -116,7 +116,7 @@ def deduplicated_passages(documents: DataFrame, id_column: str, text_column: str
 
     documents = documents.drop("removed_spans")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    occurrences = rows.mapInArrow(chunks, f"digest long, id {rows.schema['id'].dataType.simpleString()}, number int").repartition("digest")
+    occurrences = rows.mapInArrow(chunks, f"digest long, id {rows.schema['id'].dataType.simpleString()}, number int")
     seen = occurrences.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     repeated = occurrences.join(seen.hint("shuffle_hash"), "digest").filter("id > first").groupBy("id").agg(F.collect_list("number").alias("repeated"))
     marked = documents.join(repeated.withColumnRenamed("id", "_id"), F.col(f"`{id_column}`") == F.col("_id"), "left")
