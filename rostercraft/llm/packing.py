@@ -10,6 +10,7 @@ very last sequence has room left.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,10 +47,10 @@ class WordCoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; every distinct word is looked up once."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit numbers; every distinct word is looked up once."""
         words, ends = [], [0]
         for text in texts:
             words += split_words(text)
@@ -60,12 +61,10 @@ class WordCoder:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, c.ids) for w, c in zip(new, found, strict=True))
-        table = pa.array([self.known[w] for w in distinct], pa.list_(pa.uint32()))
-        ids = table.take(coded.indices)
-        borders = ids.offsets.to_numpy()[ends].tolist()
-        numbers = ids.values.to_numpy()
-        return [numbers[a:b] for a, b in zip(borders, borders[1:])]
+        self.known.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, found, strict=True))
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        borders = np.frombuffer(ids.buffers()[1], np.int64)[ends].tolist() if len(ids) else [0] * len(ends)
+        return [ids.buffers()[2][a:b].to_pybytes() if b > a else b"" for a, b in zip(borders, borders[1:])]
 
 
 def word_coder(tokenizer_file: str) -> WordCoder:
@@ -98,11 +97,12 @@ def tokenized(documents: DataFrame, id_column: str, text_column: str, tokenizer_
         for docs, texts in text_groups(batches):
             rows = []
             for doc, ids in zip(docs, coder.encode(texts), strict=True):
-                ids = np.append(ids, end_id).astype("<u4")
-                for start in range(0, len(ids), ROW_TOKENS):
-                    piece = ids[start : start + ROW_TOKENS]
-                    rows.append((part, at + start, doc, start, len(ids), len(piece), piece.tobytes()))
-                at += len(ids)
+                ids += array("I", [end_id]).tobytes()
+                size = len(ids) // 4
+                for start in range(0, size, ROW_TOKENS):
+                    piece = ids[4 * start : 4 * (start + ROW_TOKENS)]
+                    rows.append((part, at + start, doc, start, size, len(piece) // 4, piece))
+                at += size
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
