@@ -4,55 +4,61 @@ A file's id column reads as numeric when it has a present cell and every present
 cell, ignoring surrounding white space, is a plain decimal number (optional sign,
 ASCII digits with an optional fraction, optional exponent).  In such a file a whole
 value becomes its canonical integer text: ``007`` -> ``7``, ``+7`` -> ``7``,
-``1001.0`` -> ``1001``, ``1e3`` -> ``1000``.  The arithmetic is exact (decimal), never
-through a double, so long identifiers keep every digit.
+``1001.0`` -> ``1001``, ``1e3`` -> ``1000``.  The digits themselves are moved, never
+turned into a double, so long identifiers keep every digit.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal, InvalidOperation
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from rostercraft.functions.text import ws_trim
 
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Exponents beyond this are not expanded into integer text.
-MAX_EXPONENT = 4000
+# Sign, digits before and after the point, exponent.
+NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+
+# An integer text longer than this does not fit into a cell.
+MAX_DIGITS = 100_000_000
 
 
 def is_decimal_number(c: Column) -> Column:
     return ws_trim(c).rlike(DECIMAL_NUMBER)
 
 
-def _integer_text(value: str | None) -> str | None:
-    if value is None:
-        return None
-    try:
-        d = Decimal(value.strip())
-    except InvalidOperation:
-        return None
-    if not d.is_finite() or abs(d.adjusted()) > MAX_EXPONENT:
-        return None
-    if d != d.to_integral_value():
-        return None
-    return str(int(d))
-
-
-def _integer_text_batch(values: pd.Series) -> pd.Series:
-    return values.map(_integer_text)
-
-
 def integer_text(c: Column) -> Column:
-    """Canonical integer text of a whole decimal number, else null (Arrow batches)."""
-    return F.pandas_udf(_integer_text_batch, StringType())(c)
+    """Canonical integer text of a whole decimal number, else null.
+
+    Works on the digits alone: those of the number without its point, of which the
+    exponent says how many stand before it.  A number with more digits than a cell can
+    hold stops the job with a message.
+    """
+    text = ws_trim(c)
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, NUMBER_PARTS, group)
+
+    digits = F.concat(part(2), part(3))
+    exponent = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).try_cast("decimal(38,0)")
+    negative = part(4).startswith("-")
+    before = F.length(part(2)) + F.coalesce(exponent, F.when(negative, -MAX_DIGITS).otherwise(MAX_DIGITS + 1))
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    too_long = F.raise_error(F.concat(F.lit("number has too many digits for a cell: "), F.left(text, F.lit(100))))
+    places = F.greatest(before, F.lit(0)).cast("int")
+    whole = F.ltrim(F.left(F.rpad(digits, places, "0"), places), F.lit("0"))
+    signed = F.concat(F.when(part(1) == "-", "-").otherwise(""), whole)
+    return (
+        F.when(~is_decimal_number(c), F.lit(None))
+        .when(significant == 0, F.lit("0"))
+        .when(significant > before, F.lit(None))
+        .when(before > MAX_DIGITS, too_long)
+        .otherwise(signed)
+    )
 
 
 def canonical_id(c: Column, numeric: Column) -> Column:
     """The id as read from a numeric column: integer text when whole, else as is."""
-    whole = F.when(numeric & is_decimal_number(c), integer_text(c))
+    whole = F.when(numeric, integer_text(c))
     return F.coalesce(whole, c)

@@ -37,7 +37,9 @@ def is_missing(c: Column | str) -> Column:
     the file readers.
     """
     col = _col(c)
-    return F.coalesce(col.isNull() | (ws_trim(col.cast("string")) == F.lit("")), F.lit(True))
+    text = col.cast("string")
+    not_a_number = F.typeof(col).isin("float", "double") & (text == "NaN")
+    return F.coalesce(col.isNull() | not_a_number | (ws_trim(text) == F.lit("")), F.lit(True))
 
 
 def is_empty(c: Column | str) -> Column:

@@ -459,6 +459,12 @@ def _raw_cells(raw: DataFrame) -> DataFrame:
     return raw.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
 
 
+def _every_column(raw: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counts per data column, with zeros for the columns of a table without rows."""
+    columns = raw.sparkSession.createDataFrame([(c,) for c in data_columns(raw)], "column_name string")
+    return columns.join(counts, "column_name", "left").fillna(0)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw data column: cells, nulls, blanks, padded values and distinct trimmed values.
 
@@ -479,13 +485,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("is_blank").alias("blanks"),
         F.count_if("is_padded").alias("padded"),
     )
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("cells").cast("long").alias("cells"),
         F.sum("nulls").cast("long").alias("nulls"),
         F.sum("blanks").cast("long").alias("blanks"),
         F.sum("padded").cast("long").alias("padded"),
         F.count_if(F.col("t").isNotNull() & (F.col("t") != F.lit(""))).cast("long").alias("distinct_values"),
     )
+    return _every_column(_rows(spark, data_dir), profile)
 
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
@@ -496,9 +503,10 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw data column, an estimate of its distinct trimmed present values, one pass."""
     cells = _raw_cells(_rows(spark, data_dir))
     t = F.nullif(ws_trim(F.col("value")), F.lit(""))
-    return cells.groupBy("column_name").agg(
+    estimates = cells.groupBy("column_name").agg(
         F.approx_count_distinct(t, rsd=DISTINCT_RSD).cast("double").alias("distinct_estimate")
     )
+    return _every_column(_rows(spark, data_dir), estimates)
 
 
 # ------------------------------------------------------------------ the batch job

@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,6 +44,8 @@ SCAN_FIELDS = [
     T.StructField("error", T.StringType()),
 ]
 
+LONE_CR = re.compile(r"\r(?!\n)")
+
 # Records per Arrow batch handed back to the JVM.
 BATCH_ROWS = 4096
 
@@ -54,19 +58,21 @@ def scan_schema(key: str) -> T.StructType:
 
 
 def header_names(raw: list[str | None]) -> list[str]:
-    """Blank name at position i -> ``Unnamed: i``; a repeated name gets ``.1``, ``.2``."""
-    names = [f"Unnamed: {i}" if (n is None or n == "") else n for i, n in enumerate(raw)]
-    counts: dict[str, int] = {}
-    out = []
-    for name in names:
-        seen = counts.get(name, 0)
-        while seen > 0:
-            counts[name] = seen + 1
-            name = f"{name}.{seen}"
-            seen = counts.get(name, 0)
-        counts[name] = seen + 1
-        out.append(name)
-    return out
+    """Blank name at position i -> ``Unnamed: i``; a repeated name gets ``.1``, ``.2``.
+
+    A number that would give a name the header already has is passed over, so
+    ``a,a.1,a`` becomes ``a,a.1,a.2``.
+    """
+    names = [name or f"Unnamed: {i}" for i, name in enumerate(raw)]
+    used, seen, last = set(names), set(), Counter()
+    for i, name in enumerate(names):
+        if name in seen:
+            while names[i] in used:
+                last[name] += 1
+                names[i] = f"{name}.{last[name]}"
+            used.add(names[i])
+        seen.add(name)
+    return names
 
 
 class ParseError(ValueError):
@@ -84,6 +90,10 @@ def decode_csv(content: bytes) -> tuple[list[str], list[list[str]]]:
         raise ParseError(str(exc)) from exc
     if text.startswith("\ufeff"):
         text = text[1:]
+    if lone := LONE_CR.search(text):
+        # records end at LF or CRLF only; the reader would also end them at a lone CR
+        mark = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+        text = LONE_CR.sub(mark, text)
     csv.field_size_limit(sys.maxsize)
     header: list[str] | None = None
     records: list[list[str]] = []
@@ -91,6 +101,8 @@ def decode_csv(content: bytes) -> tuple[list[str], list[list[str]]]:
         for row in csv.reader(io.StringIO(text, newline="")):
             if not row:
                 continue
+            if lone:
+                row = [cell.replace(mark, "\r") for cell in row]
             if header is None:
                 header = row
             else:
@@ -107,7 +119,7 @@ def _blank_row(cells: list[str | None]) -> bool:
 
 
 def decode_xlsx(content: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Header (sheet row 1) and later non-blank rows of the first sheet."""
+    """Header (sheet row 1) and every later row of the first sheet that holds a cell."""
     try:
         rows = read_first_sheet(content)
     except WorkbookError as exc:
@@ -117,7 +129,7 @@ def decode_xlsx(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     for rnum, cells in rows:
         if rnum == 1:
             head = cells
-        elif rnum > 1 and not _blank_row(cells):
+        elif rnum > 1 and cells:
             body.append(cells)
     width = max([len(head), *[len(r) for r in body]]) if (head or body) else 0
     head = head + [None] * (width - len(head))

@@ -23,6 +23,8 @@ def write_csv(df: DataFrame, out_dir: str) -> None:
         .option("nullValue", None)
         .option("emptyValue", '""')
         .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_dir)
     )
 

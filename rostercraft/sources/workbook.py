@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import datetime as _dt
 import io
+import math
 import posixpath
 import re
 import zipfile
+import zlib
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-# Decompressed size cap per workbook part, against ZIP bombs.
-MAX_PART_BYTES = 1 << 30
-
 # Built-in number formats that display dates (ECMA-376 ids 14-22 and 45-47 minus
 # pure times are kept as dates here, as spreadsheet readers do).
 BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
@@ -40,25 +40,18 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _read_part(zf: zipfile.ZipFile, name: str) -> bytes:
-    info = zf.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise WorkbookError(f"part {name} is too large")
-    return zf.read(name)
-
-
 def _is_date_code(code: str) -> bool:
     text = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code).lower()
     return bool(re.search(r"[dmy]", text))
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(_read_part(zf, "xl/workbook.xml"))
+    wb = ET.fromstring(zf.read("xl/workbook.xml"))
     sheets = wb.find(f"{MAIN}sheets")
     if sheets is None or len(sheets) == 0:
         raise WorkbookError("workbook has no sheets")
     rid = sheets[0].get(f"{REL}id")
-    rels = ET.fromstring(_read_part(zf, "xl/_rels/workbook.xml.rels"))
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter(f"{PKG_REL}Relationship"):
         if rel.get("Id") == rid:
             target = rel.get("Target", "")
@@ -69,7 +62,7 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
 
 
 def _date1904(zf: zipfile.ZipFile) -> bool:
-    wb = ET.fromstring(_read_part(zf, "xl/workbook.xml"))
+    wb = ET.fromstring(zf.read("xl/workbook.xml"))
     pr = wb.find(f"{MAIN}workbookPr")
     return pr is not None and pr.get("date1904", "0").lower() in ("1", "true")
 
@@ -77,7 +70,7 @@ def _date1904(zf: zipfile.ZipFile) -> bool:
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     if "xl/styles.xml" not in zf.namelist():
         return set()
-    root = ET.fromstring(_read_part(zf, "xl/styles.xml"))
+    root = ET.fromstring(zf.read("xl/styles.xml"))
     custom = {}
     fmts = root.find(f"{MAIN}numFmts")
     if fmts is not None:
@@ -96,34 +89,39 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    root = ET.fromstring(_read_part(zf, "xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{MAIN}t")) for si in root.iter(f"{MAIN}si")]
+    strings = []
+    with zf.open("xl/sharedStrings.xml") as part:
+        for _event, el in ET.iterparse(part):
+            if el.tag == f"{MAIN}si":
+                strings.append("".join(t.text or "" for t in el.iter(f"{MAIN}t")))
+                el.clear()
+    return strings
 
 
 def serial_to_date(serial: float, date1904: bool) -> _dt.date | None:
-    """Spreadsheet serial day number to a date, or None when outside the date range.
+    """The date of a spreadsheet's serial day number, or None where there is none.
 
-    In the 1900 system serials below 60 are shifted by one day for the calendar's
-    phantom 1900-02-29; above 60 the date is 1899-12-30 plus the serial.
+    Day 1 is 1 January 1900, or day 0 is 1 January 1904.  The 1900 calendar has a
+    29 February 1900 that never was, so numbers from 60 on are one too high.  Fractions
+    are times of day; one that rounds up to midnight belongs to the next day.
     """
-    value = serial
-    epoch = _dt.date(1904, 1, 1) if date1904 else _dt.date(1899, 12, 30)
-    if not date1904 and 0 < value < 60:
-        value += 1
-    days, fraction = divmod(value, 1)
-    if round(fraction * 86_400_000) >= 86_400_000:
-        days += 1
+    day = math.floor(serial + 0.5 / 86_400_000)
+    if date1904:
+        start = _dt.date(1904, 1, 1)
+    else:
+        start = _dt.date(1899, 12, 31) if 0 < serial < 60 else _dt.date(1899, 12, 30)
     try:
-        return epoch + _dt.timedelta(days=int(days))
-    except (OverflowError, ValueError):
+        return start + _dt.timedelta(days=day)
+    except OverflowError:
         return None
 
 
-def number_text(value: float) -> str:
-    """Whole numbers as integer text, others as the shortest decimal text."""
-    if value == value and value not in (float("inf"), float("-inf")) and value == int(value):
-        return str(int(value))
-    return repr(value)
+def number_text(value: float | str) -> str:
+    """Whole numbers as integer text with all their digits, others as the shortest decimal text."""
+    exact = Decimal(value)
+    if exact.is_finite() and exact == exact.to_integral_value():
+        return format(abs(exact) if not exact else exact, ".0f")
+    return repr(float(value))
 
 
 def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
@@ -137,14 +135,14 @@ def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
         date1904 = _date1904(zf)
         date_styles = _date_styles(zf)
         strings = _shared_strings(zf)
-        sheet = _read_part(zf, path)
+        sheet = zf.open(path)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError) as exc:
         raise WorkbookError(str(exc) or type(exc).__name__) from exc
 
     rows: list[tuple[int, list[str | None]]] = []
     next_row = 1
     try:
-        for _event, el in ET.iterparse(io.BytesIO(sheet), events=("end",)):
+        for _event, el in ET.iterparse(sheet, events=("end",)):
             if el.tag != f"{MAIN}row":
                 continue
             rnum = int(el.get("r", next_row))
@@ -160,7 +158,7 @@ def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
             width = max(cells) + 1 if cells else 0
             rows.append((rnum, [cells.get(i) for i in range(width)]))
             el.clear()
-    except (ET.ParseError, ValueError, IndexError) as exc:
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, ValueError, ArithmeticError, IndexError, EOFError) as exc:
         raise WorkbookError(str(exc) or type(exc).__name__) from exc
     return rows
 
@@ -186,9 +184,8 @@ def _cell_text(c, strings, date_styles, date1904) -> str | None:
         return None
     if kind == "d":
         return text[:10]
-    number = float(text)
     style = int(c.get("s", "0"))
     if style in date_styles:
-        day = serial_to_date(number, date1904)
+        day = serial_to_date(float(text), date1904)
         return day.isoformat() if day is not None else None
-    return number_text(number)
+    return number_text(text.strip())

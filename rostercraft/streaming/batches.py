@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
 
@@ -33,10 +32,10 @@ def _with_batch(schema: StructType) -> StructType:
 
 def read_all(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """Every batch's rows of an output table, with ``batch_id`` (empty before any batch)."""
-    try:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.read.schema(_with_batch(schema)).parquet(table_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], _with_batch(schema))
+    return spark.createDataFrame([], _with_batch(schema))
 
 
 def earlier_batches(spark: SparkSession, table_dir: str, batch_id: int, schema: StructType) -> DataFrame:

@@ -129,22 +129,9 @@ def test_messages_are_ordered_and_complete(spark):
     "names,expected",
     [
         (EMPLOYEE.names, EMPLOYEE.names),
-        (
-            ["id", "first", "last", "email_address", "role", "cell", "hired"],
-            EMPLOYEE.names,
-        ),
-        (
-            ["Employee_Id", "First_Name", "Last_Name", "Email", "Job_Title", "Phone_Number", "Hire_Date"],
-            EMPLOYEE.names,
-        ),
-        (
-            ["  employee.id--  ", "first name", "last-name", "email", "job title", "phone.number", "hire date", "extra column"],
-            [*EMPLOYEE.names, "extra_column"],
-        ),
-        (
-            ["Index", "User Id", "First Name", "Last Name", "Sex", "Email", "Phone", "Date of birth", "Job Title"],
-            ["employee_id", "user_id", "first_name", "last_name", "sex", "email", "phone_number", "hire_date", "job_title"],
-        ),
+        (["ID", "First Name", "last.name", "E-Mail Note", "email", "Job-Title", "phone", "Hire  Date"],
+         ["employee_id", "first_name", "last_name", "e_mail_note", "email", "job_title", "phone_number", "hire_date"]),
+        (["--Employee ID", "hire_date.", " Shoe Size "], ["employee_id", "hire_date", "shoe_size"]),
         (["User Id", "Index"], ["employee_id", "index"]),
         (["id", "employee_id"], ["id", "employee_id"]),
         (["Email", "email"], ["email", "email_1"]),
@@ -156,9 +143,9 @@ def test_header_mapping(names, expected):
 
 
 def test_normalize_name_is_idempotent(spark):
-    names = ["  employee.id--  ", "Unnamed: 5", "A　B", "__x__", "EmployeeID", "a . b"]
+    names = ["- hire.date -", "Unnamed: 5", "A　B", "__x__", "EmployeeID", "a . b"]
     once = evaluate(spark, names, normalize_name)
-    assert once[:2] == ["employee_id", "unnamed:_5"]
+    assert once[:2] == ["hire_date", "unnamed:_5"]
     assert evaluate(spark, once, normalize_name) == once
 
 

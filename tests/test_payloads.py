@@ -18,7 +18,7 @@ from rostercraft.sources.payloads import (
     payload_table,
     scan,
 )
-from rostercraft.sources.workbook import serial_to_date
+from rostercraft.sources.workbook import number_text, serial_to_date
 from workbooks import build_xlsx
 
 AT = dt.datetime(2026, 1, 1)
@@ -50,7 +50,18 @@ def test_detect(spark, content, name, fmt, error):
 
 
 def test_header_names():
-    assert header_names(["a", "", "a", None, "a.1", "a"]) == ["a", "Unnamed: 1", "a.1", "Unnamed: 3", "a.1.1", "a.2"]
+    assert header_names(["a", "", "a", None, "a.1", "a"]) == ["a", "Unnamed: 1", "a.2", "Unnamed: 3", "a.1", "a.3"]
+    assert header_names(["a", "a.1", "a"]) == ["a", "a.1", "a.2"]
+
+
+def test_a_lone_carriage_return_is_text():
+    assert decode_csv(b"id,name\r\n1,x\ry\n2,z") == (["id", "name"], [["1", "x\ry"], ["2", "z"]])
+
+
+def test_workbook_numbers_keep_their_digits():
+    assert [number_text(t) for t in ("12345678901234567890123", "7.0", "1E3", "-0", "0.1", "2.50")] == [
+        "12345678901234567890123", "7", "1000", "0", "0.1", "2.5"
+    ]
 
 
 def test_csv_conventions():
@@ -119,6 +130,7 @@ def test_xlsx_first_sheet_cells():
         ["10001610", "Be", "N/A", "1976-04-18"],
         ["7", None, None, None],
         ["1.5", "True", None, None],
+        [None, None],
         ["", None, None, None, "late"],
     ]
 
