@@ -43,6 +43,7 @@ class WordCoder:
     """Encodes texts word by word and remembers the ids of words it has met."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
