@@ -48,15 +48,15 @@ NULL_TOKENS = (
     "null",
 )
 
-# Accepted date spellings in priority order: (number, layout, Spark pattern, shape).
+# Accepted date spellings in priority order: (number, layout).
 # Y is four digits, m and d one or two; separators must match exactly.
 DATE_FORMATS = (
-    (1, "Y-m-d", "yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-    (2, "m/d/Y", "M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-    (3, "d/m/Y", "d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-    (4, "Y/m/d", "yyyy/M/d", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"),
-    (5, "d-m-Y", "d-M-yyyy", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"),
-    (6, "m-d-Y", "M-d-yyyy", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"),
+    (1, "Y-m-d"),
+    (2, "m/d/Y"),
+    (3, "d/m/Y"),
+    (4, "Y/m/d"),
+    (5, "d-m-Y"),
+    (6, "m-d-Y"),
 )
 
 # Only text of this shape, and not containing 0000, is tried against the formats.
@@ -73,11 +73,16 @@ PHONE_PATTERN = r"^\+?[\p{Nd}" + WHITESPACE_CLASS + r"\-\.\(\)]{7,20}$"
 
 @dataclass(frozen=True)
 class Field:
-    """One canonical column of the contract."""
+    """One canonical column of the contract.
+
+    ``rule`` names what present values must be: ``positive_integer``, ``email_format``,
+    ``phone_format`` or ``date_format``; without one, any value will do.
+    """
 
     name: str
     aliases: tuple[str, ...] = ()
     required: bool = True
+    rule: str | None = None
 
 
 @dataclass(frozen=True)
@@ -85,12 +90,15 @@ class Contract:
     """Canonical fields in output order, with their header aliases.
 
     Every field must exist as a column; ``required`` says whether its *value* must be
-    present.  ``order`` lists the fields in the order required-value messages are
-    reported.
+    present.  ``message_order`` lists the fields in the order required-value messages
+    are reported.  ``null_tokens`` are texts that a table to be validated uses for null,
+    and ``date_formats`` the date spellings it may use, in priority order.
     """
 
     fields: tuple[Field, ...]
     message_order: tuple[str, ...] = field(default=())
+    null_tokens: tuple[str, ...] = ()
+    date_formats: tuple[tuple[int, str], ...] = DATE_FORMATS
 
     @property
     def names(self) -> list[str]:
@@ -116,13 +124,13 @@ class Contract:
 # date and the employee id, as real-world exports name them.
 EMPLOYEE = Contract(
     fields=(
-        Field("employee_id", ("index", "user_id", "id", "emp_id", "employeeid")),
+        Field("employee_id", ("index", "user_id", "id", "emp_id", "employeeid"), rule="positive_integer"),
         Field("first_name", ("first",)),
         Field("last_name", ("last",)),
-        Field("email", ("email_address",)),
+        Field("email", ("email_address",), rule="email_format"),
         Field("job_title", ("title", "role")),
-        Field("phone_number", ("phone", "telephone", "cell"), required=False),
-        Field("hire_date", ("date_of_birth", "birth_date", "hired", "hired_date")),
+        Field("phone_number", ("phone", "telephone", "cell"), required=False, rule="phone_format"),
+        Field("hire_date", ("date_of_birth", "birth_date", "hired", "hired_date"), rule="date_format"),
     ),
     message_order=("employee_id", "first_name", "last_name", "email", "job_title", "hire_date"),
 )

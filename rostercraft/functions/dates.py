@@ -10,6 +10,8 @@ runs and no failed attempt raises, so odd text costs no more than a clean date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,14 +35,14 @@ def _layout_order(layout: str) -> tuple[str, dict[str, int]]:
     return sep, {field: i for i, field in enumerate(layout.split(sep))}
 
 
-def _format_attempts(t: Column) -> list[tuple[int, Column]]:
+def _format_attempts(t: Column, formats: Sequence[tuple[int, str]] = DATE_FORMATS) -> list[tuple[int, Column]]:
     """Per format, the date read from date-shaped text, or null.
 
     A format applies when the text holds only its separator and the year stands
     where the format puts it (the year is the only four-digit number).
     """
     out = []
-    for number, layout, _pattern, _shape in DATE_FORMATS:
+    for number, layout in formats:
         sep, pos = _layout_order(layout)
         other = "/" if sep == "-" else "-"
         first = F.substring_index(t, sep, 1)
@@ -60,10 +62,12 @@ def date_attempts(text: Column, trimmed: bool = False) -> list[tuple[int, Column
     return [(n, F.when(ok, parsed)) for n, parsed in _format_attempts(t)]
 
 
-def parse_date_text(text: Column, trimmed: bool = False) -> Column:
+def parse_date_text(
+    text: Column, trimmed: bool = False, formats: Sequence[tuple[int, str]] = DATE_FORMATS
+) -> Column:
     """Date of a text cell under the accepted formats, or null."""
     t = text if trimmed else ws_trim(text)
-    return F.when(_candidate(t), F.coalesce(*[p for _, p in _format_attempts(t)]))
+    return F.when(_candidate(t), F.coalesce(*[p for _, p in _format_attempts(t, formats)]))
 
 
 def date_format_number(text: Column, trimmed: bool = False) -> Column:
@@ -75,7 +79,7 @@ def date_format_number(text: Column, trimmed: bool = False) -> Column:
     return F.when(_candidate(t), expr)
 
 
-def parse_date_cell(c: Column, dtype: str) -> Column:
+def parse_date_cell(c: Column, dtype: str, formats: Sequence[tuple[int, str]] = DATE_FORMATS) -> Column:
     """Date of a cell of any type: dates pass, timestamps truncate, text parses,
     numbers never parse."""
     if dtype == "date":
@@ -83,5 +87,5 @@ def parse_date_cell(c: Column, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
         return F.to_date(c)
     if dtype == "string":
-        return parse_date_text(c)
+        return parse_date_text(c, formats=formats)
     return F.lit(None).cast("date")

@@ -7,6 +7,7 @@ step stays inside whole-stage code generation with no Python evaluation.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from rostercraft.contract import (
     PHONE_PATTERN,
     POSITIVE_ID_PATTERN,
     Contract,
+    Field,
 )
 from rostercraft.functions.dates import parse_date_text
 from rostercraft.functions.text import is_empty
@@ -44,18 +46,44 @@ def required_message(field: str) -> str:
     return f"'{field}' is required but missing or empty."
 
 
-# (field, rule name, message prefix) of the value rules, in reporting order.
-VALUE_RULES = (
-    ("employee_id", "positive_integer", "'employee_id' must be a positive integer, got: "),
-    ("email", "email_format", "'email' is invalid: "),
-    ("phone_number", "phone_format", "'phone_number' is invalid: "),
-    ("hire_date", "date_format", "'hire_date' is not a valid date: "),
-)
+# What the message of a failed value rule says after the field's name and before the value.
+FAILURES = {
+    "positive_integer": " must be a positive integer, got: ",
+    "email_format": " is invalid: ",
+    "phone_format": " is invalid: ",
+    "date_format": " is not a valid date: ",
+}
+
+
+def value_checks(
+    values: Mapping[str, Column], dates: Mapping[str, Column], contract: Contract
+) -> list[tuple[Field, Column]]:
+    """The contract's fields that have a rule, each with whether its value passes.
+
+    ``dates`` holds the dates of fields that are parsed already.
+    """
+
+    def passes(field: Field) -> Column:
+        value = values[field.name]
+        if field.rule == "positive_integer":
+            return positive_id_ok(value)
+        if field.rule == "email_format":
+            return email_ok(value)
+        if field.rule == "phone_format":
+            return phone_ok(value)
+        if field.rule == "date_format":
+            parsed = dates.get(field.name)
+            if parsed is None:
+                parsed = parse_date_text(value, trimmed=True, formats=contract.date_formats)
+            return parsed.isNotNull()
+        raise ValueError(f"field '{field.name}' has an unknown rule: {field.rule}")
+
+    return [(f, F.coalesce(passes(f), F.lit(False))) for f in contract.fields if f.rule]
 
 
 def error_messages(
     values: Mapping[str, Column],
-    parsed_date: Column | None = None,
+    dates: Mapping[str, Column] = MappingProxyType({}),
     contract: Contract = EMPLOYEE,
 ) -> Column:
     """Ordered ``array<string>`` of every failed rule; empty when the row is valid.
@@ -63,31 +91,18 @@ def error_messages(
     ``values`` maps each canonical field to its already trimmed text, so a value is
     missing exactly when it is null or empty.  Required-value
     messages come first in contract order, then the value rules for present values
-    only, so a field yields at most one message.  ``parsed_date`` overrides the date
-    parse (for already-typed dates).
+    only, so a field yields at most one message.  ``dates`` holds the dates of fields
+    that are parsed already.
     """
-    msgs: list[Column] = []
-    for name in contract.required_values:
-        msgs.append(F.when(is_empty(values[name]), F.lit(required_message(name))))
-    parsed = parsed_date if parsed_date is not None else parse_date_text(values["hire_date"], trimmed=True)
-    checks = {
-        "employee_id": positive_id_ok(values["employee_id"]),
-        "email": email_ok(values["email"]),
-        "phone_number": phone_ok(values["phone_number"]),
-        "hire_date": parsed.isNotNull(),
-    }
-    for name, _rule, prefix in VALUE_RULES:
-        v = values[name]
-        failed = ~is_empty(v) & ~F.coalesce(checks[name], F.lit(False))
-        msgs.append(F.when(failed, F.concat(F.lit(prefix), _quoted(v), F.lit("."))))
+    msgs = [F.when(is_empty(values[name]), F.lit(required_message(name))) for name in contract.required_values]
+    for field, ok in value_checks(values, dates, contract):
+        value = values[field.name]
+        message = F.concat(F.lit(f"'{field.name}'{FAILURES[field.rule]}"), _quoted(value), F.lit("."))
+        msgs.append(F.when(~is_empty(value) & ~ok, message))
     return F.array_compact(F.array(*msgs))
 
 
-def rules_pass(
-    values: Mapping[str, Column],
-    parsed_date: Column | None = None,
-    contract: Contract = EMPLOYEE,
-) -> Column:
+def rules_pass(values: Mapping[str, Column], contract: Contract = EMPLOYEE) -> Column:
     """True exactly when :func:`error_messages` is empty, without building messages.
 
     A plain boolean conjunction, so a job that only needs the verdict evaluates no
@@ -96,22 +111,16 @@ def rules_pass(
     ok = F.lit(True)
     for name in contract.required_values:
         ok = ok & ~is_empty(values[name])
-    parsed = parsed_date if parsed_date is not None else parse_date_text(values["hire_date"], trimmed=True)
-    checks = {
-        "employee_id": positive_id_ok(values["employee_id"]),
-        "email": email_ok(values["email"]),
-        "phone_number": phone_ok(values["phone_number"]),
-        "hire_date": parsed.isNotNull(),
-    }
-    for name, _rule, _prefix in VALUE_RULES:
-        ok = ok & (is_empty(values[name]) | F.coalesce(checks[name], F.lit(False)))
+    for field, passed in value_checks(values, {}, contract):
+        ok = ok & (is_empty(values[field.name]) | passed)
     return ok
 
 
-def message_rule(msg: Column) -> tuple[Column, Column]:
+def message_rule(msg: Column, contract: Contract = EMPLOYEE) -> tuple[Column, Column]:
     """(field, rule) of one message produced by :func:`error_messages`."""
-    field = F.regexp_extract(msg, r"^'([^']*)'", 1)
+    name = F.regexp_extract(msg, r"^'([^']*)'", 1)
     rule = F.when(msg.endswith("is required but missing or empty."), F.lit("required"))
-    for name, rule_name, prefix in VALUE_RULES:
-        rule = rule.when(msg.startswith(prefix), F.lit(rule_name))
-    return field, rule
+    for field in contract.fields:
+        if field.rule:
+            rule = rule.when(msg.startswith(f"'{field.name}'{FAILURES[field.rule]}"), F.lit(field.rule))
+    return name, rule

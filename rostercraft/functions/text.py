@@ -62,9 +62,8 @@ def canonical_cell(c: Column | str, dtype: str) -> Column:
     col = _col(c)
     if dtype in ("double", "float"):
         whole = col.isNotNull() & ~F.isnan(col) & (col == F.floor(col))
-        as_text = F.when(whole, col.try_cast("decimal(38,0)").cast("string")).otherwise(
-            col.cast("string")
-        )
+        plain = F.when(whole, col.try_cast("decimal(38,0)").cast("string"))
+        as_text = F.coalesce(plain, col.cast("string"))
         return F.when(col.isNull() | F.isnan(col), F.lit(None).cast("string")).otherwise(
             canonical_text(as_text)
         )

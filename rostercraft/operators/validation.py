@@ -12,15 +12,17 @@ task rather than a hot partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE, Contract
+from rostercraft.functions.dates import parse_date_cell
 from rostercraft.functions.rules import error_messages
-from rostercraft.functions.text import ws_trim
+from rostercraft.functions.text import canonical_cell, ws_trim
+from rostercraft.operators.headers import align_columns
 
 ERRORS = "errors"
 COPIES = "copies"
@@ -58,7 +60,12 @@ def dedup_first(
     )
 
 
-def annotate(df: DataFrame, contract: Contract = EMPLOYEE, values: dict | None = None) -> DataFrame:
+def annotate(
+    df: DataFrame,
+    contract: Contract = EMPLOYEE,
+    values: Mapping[str, Column] | None = None,
+    dates: Mapping[str, Column] = MappingProxyType({}),
+) -> DataFrame:
     """Add ``errors``: the ordered messages of every failed rule (empty = valid).
 
     On groups of copies (a ``copies`` column is present) the messages are tied to
@@ -67,12 +74,41 @@ def annotate(df: DataFrame, contract: Contract = EMPLOYEE, values: dict | None =
     every copy.
     """
     vals = values or {f: F.col(f) for f in contract.names}
-    messages = error_messages(vals, contract=contract)
+    messages = error_messages(vals, dates, contract)
     if COPIES in df.columns:
         messages = F.when(F.col(COPIES) > 0, messages).otherwise(F.array().cast("array<string>"))
     return df.withColumn(ERRORS, messages)
 
 
+def validate_table(df: DataFrame, contract: Contract = EMPLOYEE) -> DataFrame:
+    """The distinct rows of any table with ``copies`` and ``errors`` under a contract.
+
+    Columns are renamed onto the contract; others are kept, and one named ``copies`` or
+    ``errors`` becomes ``input_copies`` or ``input_errors``.  Columns keep their types.
+    Text is trimmed, and text that is one of the contract's null tokens becomes null, as
+    does NaN.  Rules see a whole floating-point number as an integer; dates and timestamps
+    are valid dates, numbers never are.  Rows are copies if they are equal in every column,
+    so all columns must be of types that Spark can group by.  Fails before reading rows if
+    a field of the contract has no column.  An empty table gives an empty result.
+    """
+    aligned = align_columns(df, contract)
+    aligned = aligned.withColumnsRenamed({c: f"input_{c}" for c in (COPIES, ERRORS)})
+    types = dict(aligned.dtypes)
+
+    def tidy(name: str) -> Column:
+        col = F.col(f"`{name}`")
+        if types[name] == "string":
+            text = ws_trim(col)
+            return F.when(~text.isin(*contract.null_tokens), text) if contract.null_tokens else text
+        return F.when(~F.isnan(col), col) if types[name] in ("double", "float") else col
+
+    rows = aligned.select(*[tidy(c).alias(c) for c in aligned.columns])
+    groups = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count("*").alias(COPIES))
+    values = {f: canonical_cell(F.col(f), types[f]) for f in contract.names}
+    dates = {f.name: parse_date_cell(F.col(f.name), types[f.name], contract.date_formats) for f in contract.fields if f.rule == "date_format"}
+    return annotate(groups, contract, values, dates)
+
+
 def clean_rows(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.size(ERRORS) == 0).drop(ERRORS)
 
@@ -84,20 +120,6 @@ def quarantine_rows(annotated: DataFrame, joined_as: str | None = None) -> DataF
     return bad
 
 
-def join_messages(errors: Column) -> Column:
-    return F.array_join(errors, "; ")
-
-
-@dataclass
-class Summary:
-    """Four run counts, computed in one aggregation over annotated groups."""
-
-    total_records: int
-    valid_records: int
-    invalid_records: int
-    duplicates_removed: int
-
-
 def summary_frame(annotated: DataFrame, mapping_error: Column | None = None) -> DataFrame:
     """One-row run summary from annotated groups carrying ``copies`` and ``errors``.
 

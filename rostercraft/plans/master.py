@@ -197,5 +197,5 @@ def validate_master(spark: SparkSession, data_dir: str) -> DataFrame:
     master = read_table(spark, data_dir, "roster_master")
     values = {f: ws_trim(F.col(f)) for f in EMPLOYEE.names if f != "hire_date"}
     values["hire_date"] = F.date_format("hire_date", "yyyy-MM-dd")
-    errs = error_messages(values, parsed_date=F.col("hire_date"))
+    errs = error_messages(values, dates={"hire_date": F.col("hire_date")})
     return master.select("employee_id", errs.alias("errors")).where(F.size("errors") > 0)
