@@ -27,6 +27,9 @@ from rostercraft.session import read_table
 #: A block ends when its texts have so many characters.
 BLOCK_CHARACTERS = 1 << 24
 
+#: Words are held as Python strings until there are so many, then as numbers.
+PIECE_WORDS = 1 << 17
+
 
 def packed(columns: dict[str, pa.Array]) -> bytes:
     """Arrow columns as compressed bytes."""
@@ -51,20 +54,25 @@ def pack_block(block: int, ids: list, texts: list[str], buckets: int) -> tuple[i
 
     Words are numbered in the order of the buckets.
     """
-    words, sizes = [], []
+    pieces, words, sizes = [], [], []
     for text in texts:
         own = split_words(text)
         words += own
         sizes.append(len(own))
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
+        if len(words) >= PIECE_WORDS:
+            pieces.append(pa.array(words, pa.string()).dictionary_encode())
+            words = []
+    pieces.append(pa.array(words, pa.string()).dictionary_encode())
+    coded = pa.chunked_array(pieces).unify_dictionaries().chunks
+    dictionary, indices = coded[0].dictionary, np.concatenate([c.indices.to_numpy() for c in coded])
+    distinct = dictionary.to_pylist()
     bucket = np.array([xxhash.xxh32_intdigest(w) % buckets for w in distinct], np.int64)
     order = np.argsort(bucket, kind="stable")
     number = np.empty(len(order), np.int32)
     number[order] = np.arange(len(order), dtype=np.int32)
-    numbers = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(number[coded.indices.to_numpy()]))
+    numbers = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(number[indices]))
     borders = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    by_bucket = coded.dictionary.take(pa.array(order))
+    by_bucket = dictionary.take(pa.array(order))
     asked = [packed({"word": by_bucket[a:b]}) for a, b in zip(borders, borders[1:])]
     return block, packed({"id": pa.array(ids), "words": numbers}), asked
 
