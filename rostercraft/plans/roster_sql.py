@@ -62,7 +62,7 @@ def _phone_ok(t: str) -> str:
     return rf"regexp_full_match({t}, '\+?[\p{{Nd}}{_WS}\-\.\(\)]{{7,20}}')"
 
 
-_FIELDS = ("employee_id", "first_name", "last_name", "email", "job_title", "phone_number", "hire_date")
+FIELDS = ("employee_id", "first_name", "last_name", "email", "job_title", "phone_number", "hire_date")
 _REQUIRED = ("employee_id", "first_name", "last_name", "email", "job_title", "hire_date")
 _DATA = ("employee_id", "user_id", "first_name", "last_name", "sex", "email", "phone_number", "hire_date", "job_title")
 _RAW = {
@@ -102,7 +102,7 @@ def _errors(date_expr: str = "hire_parsed", date_text: str = "hire_date") -> str
 _DATA_LIST = ", ".join(_DATA)
 
 # Shared CTEs: trimmed lines, parsed date, messages, first copy of each group.
-_BASE = f"""
+CHECKED_LINES = f"""
 lines AS (
   SELECT line_id, export_id, line_no, landed_at,
     {", ".join(f"{_trim(_RAW[c])} AS {c}" for c in _DATA)}
@@ -125,15 +125,15 @@ groups AS (
   FROM ranked WHERE rn = 1
 )"""
 
-TRIMMED_LINES_SQL = f"WITH {_BASE} SELECT line_id, {_DATA_LIST} FROM lines"
+TRIMMED_LINES_SQL = f"WITH {CHECKED_LINES} SELECT line_id, {_DATA_LIST} FROM lines"
 
-MISSING_FLAGS_SQL = f"""WITH {_BASE}
-SELECT DISTINCT line_id, {", ".join(f"{_missing(f)} AS missing_{f}" for f in _FIELDS)} FROM lines"""
+MISSING_FLAGS_SQL = f"""WITH {CHECKED_LINES}
+SELECT DISTINCT line_id, {", ".join(f"{_missing(f)} AS missing_{f}" for f in FIELDS)} FROM lines"""
 
-CANONICAL_VALUES_SQL = f"""WITH {_BASE}
-SELECT DISTINCT line_id, {", ".join(f"nullif({f}, '') AS {f}" for f in _FIELDS)} FROM lines"""
+CANONICAL_VALUES_SQL = f"""WITH {CHECKED_LINES}
+SELECT DISTINCT line_id, {", ".join(f"nullif({f}, '') AS {f}" for f in FIELDS)} FROM lines"""
 
-REQUIRED_MISSING_SQL = f"""WITH {_BASE}
+REQUIRED_MISSING_SQL = f"""WITH {CHECKED_LINES}
 SELECT DISTINCT line_id,
   list_filter([{", ".join(f"CASE WHEN {_missing(f)} THEN '{f}' END" for f in _REQUIRED)}], lambda x: x IS NOT NULL)
     AS missing_fields
@@ -156,23 +156,23 @@ EMAIL_RULE_SQL = _distinct_rule("email", _email_ok("value"))
 PHONE_RULE_SQL = _distinct_rule("phone", _phone_ok("value"))
 DATE_RULE_SQL = _distinct_rule("date_of_birth", f"{_date('value')} IS NOT NULL")
 
-LINE_ERRORS_SQL = f"WITH {_BASE} SELECT DISTINCT line_id, errors FROM annotated"
+LINE_ERRORS_SQL = f"WITH {CHECKED_LINES} SELECT DISTINCT line_id, errors FROM annotated"
 
-DEDUP_ROWS_SQL = f"WITH {_BASE} SELECT first_line_id, copies, {_DATA_LIST} FROM groups"
+DEDUP_ROWS_SQL = f"WITH {CHECKED_LINES} SELECT first_line_id, copies, {_DATA_LIST} FROM groups"
 
-DUPLICATE_COUNT_SQL = f"""WITH {_BASE}
+DUPLICATE_COUNT_SQL = f"""WITH {CHECKED_LINES}
 SELECT CAST((SELECT count(*) FROM roster_rows) - (SELECT count(*) FROM groups) AS BIGINT) AS duplicates_removed"""
 
 _GROUP_COLS = f"first_line_id, export_id, line_no, copies, {_DATA_LIST}"
 
-VALIDATED_GROUPS_SQL = f"WITH {_BASE} SELECT {_GROUP_COLS}, errors FROM groups"
+VALIDATED_GROUPS_SQL = f"WITH {CHECKED_LINES} SELECT {_GROUP_COLS}, errors FROM groups"
 
-CLEAN_GROUPS_SQL = f"WITH {_BASE} SELECT {_GROUP_COLS} FROM groups WHERE len(errors) = 0"
+CLEAN_GROUPS_SQL = f"WITH {CHECKED_LINES} SELECT {_GROUP_COLS} FROM groups WHERE len(errors) = 0"
 
-QUARANTINE_GROUPS_SQL = f"""WITH {_BASE}
+QUARANTINE_GROUPS_SQL = f"""WITH {CHECKED_LINES}
 SELECT {_GROUP_COLS}, array_to_string(errors, '; ') AS validation_errors FROM groups WHERE len(errors) > 0"""
 
-TYPED_RECORDS_SQL = f"""WITH {_BASE}
+TYPED_RECORDS_SQL = f"""WITH {CHECKED_LINES}
 SELECT first_line_id, employee_id, first_name, last_name, email, job_title,
   nullif(phone_number, '') AS phone_number, hire_parsed AS hire_date
 FROM groups WHERE len(errors) = 0"""
@@ -184,7 +184,7 @@ _MAPPING_ERROR = (
     + " END"
 )
 
-MAPPING_FAILURES_SQL = f"""WITH {_BASE}
+MAPPING_FAILURES_SQL = f"""WITH {CHECKED_LINES}
 SELECT first_line_id, error FROM (SELECT first_line_id, {_MAPPING_ERROR} AS error FROM groups)
 WHERE error IS NOT NULL"""
 
@@ -193,7 +193,7 @@ SELECT employee_id, first_name, last_name, email, job_title, phone_number,
   strftime(hire_date, '%Y-%m-%d') AS hire_date
 FROM roster_master"""
 
-RUN_SUMMARY_SQL = f"""WITH {_BASE}
+RUN_SUMMARY_SQL = f"""WITH {CHECKED_LINES}
 SELECT
   CAST((SELECT count(*) FROM roster_rows) AS BIGINT) AS total_records,
   CAST(count(*) FILTER (WHERE len(errors) = 0) AS BIGINT) AS valid_records,
@@ -201,12 +201,12 @@ SELECT
   CAST((SELECT count(*) FROM roster_rows) - count(*) AS BIGINT) AS duplicates_removed
 FROM groups"""
 
-CLEAN_ROSTER_SQL = f"""WITH {_BASE}
+CLEAN_ROSTER_SQL = f"""WITH {CHECKED_LINES}
 SELECT employee_id, first_name, last_name, email, job_title, nullif(phone_number, '') AS phone_number,
   strftime(hire_parsed, '%Y-%m-%d') AS hire_date
 FROM groups WHERE len(errors) = 0"""
 
-ERRORS_BY_RULE_SQL = f"""WITH {_BASE},
+ERRORS_BY_RULE_SQL = f"""WITH {CHECKED_LINES},
 msgs AS (SELECT copies, unnest(errors) AS msg FROM groups)
 SELECT regexp_extract(msg, '^''([^'']*)''', 1) AS field,
   CASE WHEN ends_with(msg, 'is required but missing or empty.') THEN 'required'
@@ -219,7 +219,7 @@ FROM msgs GROUP BY ALL"""
 
 _DATA_NO_EXPORT = _DATA_LIST
 
-QUALITY_BY_EXPORT_SQL = f"""WITH {_BASE},
+QUALITY_BY_EXPORT_SQL = f"""WITH {CHECKED_LINES},
 per_export AS (
   SELECT export_id, errors,
     row_number() OVER (PARTITION BY export_id, {_DATA_LIST} ORDER BY landed_at, line_no, line_id) AS rn
@@ -239,7 +239,7 @@ FROM stats s LEFT JOIN roster_exports e ON s.export_id = e.export_id"""
 _SYSTEMS = f"""
 systems AS (SELECT export_id, lower({_trim("source_system")}) AS source_system FROM roster_exports)"""
 
-QUALITY_BY_SOURCE_SYSTEM_SQL = f"""WITH {_BASE}, {_SYSTEMS},
+QUALITY_BY_SOURCE_SYSTEM_SQL = f"""WITH {CHECKED_LINES}, {_SYSTEMS},
 in_system AS (
   SELECT s.source_system, {_DATA_LIST}, count(*) AS copies, bool_and(len(a.errors) = 0) AS ok
   FROM annotated a LEFT JOIN systems s ON a.export_id = s.export_id
@@ -257,7 +257,7 @@ exports AS (
 SELECT st.source_system, e.exports, st.lines, st.duplicates, st.valid, st.invalid
 FROM stats st JOIN exports e ON st.source_system IS NOT DISTINCT FROM e.source_system"""
 
-FULL_EXPORT_TURNOVER_SQL = f"""WITH {_BASE},
+FULL_EXPORT_TURNOVER_SQL = f"""WITH {CHECKED_LINES},
 full_exports AS (
   SELECT export_id, lower({_trim("source_system")}) AS source_system, exported_at
   FROM roster_exports WHERE lower({_trim("export_kind")}) = 'full'
@@ -295,7 +295,7 @@ _TYPED_CLEAN = f"""typed AS (
   FROM groups WHERE len(errors) = 0
 )"""
 
-DUPLICATE_EMPLOYEE_IDS_SQL = f"""WITH {_BASE}, {_TYPED_CLEAN}
+DUPLICATE_EMPLOYEE_IDS_SQL = f"""WITH {CHECKED_LINES}, {_TYPED_CLEAN}
 SELECT employee_id, CAST(count(*) AS BIGINT) AS groups,
   CAST(count(DISTINCT (first_name, last_name, email, job_title, phone_number, hire_date)) AS BIGINT) AS records,
   CAST(sum(copies) AS BIGINT) AS lines
@@ -303,7 +303,7 @@ FROM typed GROUP BY employee_id HAVING count(*) >= 2"""
 
 _COMPARED = ("first_name", "last_name", "email", "job_title", "phone_number", "hire_date")
 
-CONFLICTING_RECORDS_SQL = f"""WITH {_BASE}, {_TYPED_CLEAN},
+CONFLICTING_RECORDS_SQL = f"""WITH {CHECKED_LINES}, {_TYPED_CLEAN},
 pairs AS (
   {" UNION ALL ".join(f"SELECT employee_id, '{f}' AS field, CAST({f} AS VARCHAR) AS value FROM typed" for f in _COMPARED)}
 )
@@ -348,13 +348,13 @@ latest AS (
       nullif(a.phone_number, '') AS phone_number, a.hire_parsed AS hire_date, a.export_id,
       timezone('UTC', e.exported_at) AS exported_at,
       row_number() OVER (PARTITION BY a.employee_id
-        ORDER BY (e.exported_at IS NOT NULL) DESC, e.exported_at DESC, a.export_id DESC, a.line_no DESC) AS rn
+        ORDER BY (e.exported_at IS NOT NULL) DESC, e.exported_at DESC, a.export_id DESC, a.line_no DESC, a.line_id DESC) AS rn
     FROM annotated a LEFT JOIN roster_exports e ON a.export_id = e.export_id
     WHERE len(a.errors) = 0
   ) WHERE rn = 1
 )"""
 
-LATEST_RECORDS_SQL = f"WITH {_BASE}, {_LATEST} SELECT * FROM latest"
+LATEST_RECORDS_SQL = f"WITH {CHECKED_LINES}, {_LATEST} SELECT * FROM latest"
 
 _MERGE = f"""
 merge AS (
@@ -378,19 +378,19 @@ decided AS (
   FROM merge
 )"""
 
-UPSERT_MASTER_SQL = f"""WITH {_BASE}, {_LATEST}, {_MERGE}
+UPSERT_MASTER_SQL = f"""WITH {CHECKED_LINES}, {_LATEST}, {_MERGE}
 SELECT coalesce(m_id, n_id) AS employee_id,
   {", ".join(f"CASE WHEN change IS NOT NULL THEN n_{f} ELSE m_{f} END AS {f}" for f in _COMPARED)},
   CASE WHEN change IS NOT NULL THEN n_exported_at ELSE m_updated_at END AS updated_at,
   CASE WHEN change IS NOT NULL THEN n_export_id ELSE m_export_id END AS export_id
 FROM decided"""
 
-MASTER_CHANGES_SQL = f"""WITH {_BASE}, {_LATEST}, {_MERGE}
+MASTER_CHANGES_SQL = f"""WITH {CHECKED_LINES}, {_LATEST}, {_MERGE}
 SELECT coalesce(m_id, n_id) AS employee_id, change,
   CASE WHEN change = 'insert' THEN []::VARCHAR[] ELSE diff END AS changed_fields
 FROM decided WHERE change IS NOT NULL"""
 
-MASTER_DRIFT_SQL = f"""WITH {_BASE}, {_LATEST}
+MASTER_DRIFT_SQL = f"""WITH {CHECKED_LINES}, {_LATEST}
 """ + "\nUNION ALL\n".join(
     f"""SELECT '{f}' AS field, count(*) AS compared,
   count(*) FILTER (WHERE m.{f} IS DISTINCT FROM n.{f}) AS differing
@@ -412,12 +412,12 @@ SELECT raw_id AS employee_id, errors FROM (SELECT raw_id, {_errors()} AS errors
 
 # ------------------------------------------------------------------ stream results
 
-INCREMENTAL_ROSTER_SQL = f"""WITH {_BASE}
+INCREMENTAL_ROSTER_SQL = f"""WITH {CHECKED_LINES}
 SELECT first_line_id, employee_id, first_name, last_name, email, job_title, nullif(phone_number, '') AS phone_number,
   strftime(hire_parsed, '%Y-%m-%d') AS hire_date
 FROM groups WHERE len(errors) = 0"""
 
-STREAMING_RUN_SUMMARY_SQL = f"""WITH {_BASE}
+STREAMING_RUN_SUMMARY_SQL = f"""WITH {CHECKED_LINES}
 SELECT date_trunc('hour', timezone('UTC', landed_at)) AS hour,
   CAST(count(*) AS BIGINT) AS total_records,
   CAST(count(*) FILTER (WHERE rn = 1 AND len(errors) = 0) AS BIGINT) AS valid_records,
