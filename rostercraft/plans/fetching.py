@@ -1,7 +1,7 @@
 """Jobs over the table of requested URLs: screening, fetching, and fetch-to-clean.
 
 The transport answers are the recorded ``fetch_attempts`` table (one row per
-attempt), replayed per request on the executors; bodies are ``landed_files`` rows
+attempt); bodies are ``landed_files`` rows
 referenced by ``file_id``.  A fetch run is written once to the shared work area
 (results with their bodies, and a separate error table), so later actions read the
 written table and never fetch again.
@@ -14,10 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostercraft.plans.landing import ingest, write_outputs
+from rostercraft.plans.landing import ingest
 from rostercraft.session import fresh_dir, read_table
 from rostercraft.sources import fetch as fetching
-from rostercraft.sources.payloads import payload_table, scan
+from rostercraft.sources.payloads import payload_table
 
 RESULT_COLUMNS = ("request_id", "url", "attempts", "status", "file_id", "file_name", "error")
 
@@ -42,13 +42,9 @@ def fetch_run(spark: SparkSession, data_dir: str, requests: DataFrame | None = N
     """
     reqs = requests if requests is not None else read_table(spark, data_dir, "fetch_requests")
     recording = read_table(spark, data_dir, "fetch_attempts")
-    fetched = fetching.fetch(reqs, recording)
-    files = read_table(spark, data_dir, "landed_files").select("file_id", F.col("content").alias("body"))
-    with_body = fetched.drop("content").join(files, "file_id", "left").select(
-        *RESULT_COLUMNS, F.col("body").alias("content")
-    )
+    fetched = fetching.with_bodies(fetching.fetch(reqs, recording), read_table(spark, data_dir, "landed_files"))
     out = fresh_dir(spark, "fetch")
-    with_body.write.parquet(os.path.join(out, "results"))
+    fetched.write.parquet(os.path.join(out, "results"))
     results = spark.read.parquet(os.path.join(out, "results"))
     results.where(F.col("error").isNotNull()).select(*RESULT_COLUMNS).write.parquet(
         os.path.join(out, "errors")
@@ -76,6 +72,4 @@ def fetch_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "file_name", "requested_at", F.coalesce("content", F.lit(b"")).alias("content")
     )
     payloads = payload_table(bodies, key="request_id", arrived=F.col("requested_at"))
-    result = ingest(scan(payloads, key="request_id"), key="request_id")
-    write_outputs(result, os.path.join(out, "clean_run"))
-    return result.clean
+    return ingest(payloads, os.path.join(out, "clean_run"), key="request_id").clean

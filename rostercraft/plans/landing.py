@@ -1,8 +1,8 @@
 """Jobs over whole files in the landing area (``landed_files``).
 
-Each file is detected, decoded on the executors (``sources.payloads.scan``), its
-header normalized and mapped per file with array expressions, and its rows bound to
-the contract *by name* (``array_position`` on the mapped header), never by position.
+Each file is detected, decoded and its header mapped on the executors
+(``sources.payloads.scan``), and its rows are bound to the contract *by name*, never by
+position.
 Files with differing layouts therefore share one plan, with no per-layout scans and
 no header list collected to the driver.
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE, NULL_TOKENS, Contract
-from rostercraft.functions.numbers import canonical_id, is_decimal_number
+from rostercraft.functions.numbers import canonical_id
 from rostercraft.functions.text import ws_trim
 from rostercraft.operators.headers import (
     map_header,
@@ -32,10 +32,13 @@ from rostercraft.operators.headers import (
 from rostercraft.operators.records import flat_output, mapping_error, typed_columns
 from rostercraft.operators.validation import COPIES, ERRORS, annotate, summary_frame
 from rostercraft.session import fresh_dir, read_table
+from rostercraft.sources.detect import UNDETECTED
 from rostercraft.sources.payloads import (
+    ID_FIELD,
     file_rows,
     fitting_records,
     overlong_records,
+    padded_cells,
     payload_table,
     record_rows,
     scan,
@@ -45,8 +48,8 @@ from rostercraft.sources.sinks import write_csv
 READABLE = ("csv", "xlsx", "xls")
 
 
-def _scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan(payload_table(read_table(spark, data_dir, "landed_files")))
+def _scan(spark: SparkSession, data_dir: str, contract: Contract | None = None) -> DataFrame:
+    return scan(payload_table(read_table(spark, data_dir, "landed_files")), contract=contract)
 
 
 # ------------------------------------------------------------------ detection and reading
@@ -82,9 +85,18 @@ def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: detected format, rows read, and the detection or parse error."""
-    f = file_rows(_scan(spark, data_dir))
-    return f.select("file_id", "format", F.coalesce("data_rows", F.lit(0)).alias("data_rows"), "error")
+    """Per file: detected format, rows read, and the detection or parse error.
+
+    The report is written to a fresh run folder, with the failed files in a table of their own.
+    """
+    out = fresh_dir(spark, "read")
+    report = file_rows(_scan(spark, data_dir)).select("file_id", "format", "data_rows", "error")
+    report.write.parquet(os.path.join(out, "files"))
+    written = spark.read.parquet(os.path.join(out, "files"))
+    written.where(F.col("error").isNotNull()).select("file_id", "format", "error").write.parquet(
+        os.path.join(out, "file_errors")
+    )
+    return written
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,117 +176,83 @@ def header_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("header", "mapped", "missing", "files", "data_rows")
 
 
-# ------------------------------------------------------------------ numeric id inference
-
-
-def id_position(mapped: Column) -> Column:
-    """0-based position of the employee id column in a mapped header (-1 when absent)."""
-    return (F.array_position(mapped, "employee_id") - 1).cast("int")
-
-
-def file_layouts(scanned: DataFrame, key: str = "file_id", contract: Contract = EMPLOYEE) -> DataFrame:
-    """One row per readable file: its mapped header, missing fields and id position.
-
-    The mapping is evaluated once per file, never per record.
-    """
-    f = with_mapping(readable_files(scanned), contract)
-    return f.select(key, "format", "mapped", "missing", id_position(F.col("mapped")).alias("id_pos"))
-
+# ------------------------------------------------------------------ rows of the union
 
-def numeric_id_files(records: DataFrame, key: str = "file_id") -> DataFrame:
-    """Per CSV file with an employee id column: whether that column reads as numeric.
 
-    One aggregation keyed by file; partial aggregation keeps a very large file from
-    becoming one hot task.
-    """
-    csv = records.where((F.col("format") == "csv") & (F.col("id_pos") >= 0))
-    cell = F.get(F.col("cells"), F.col("id_pos"))
-    return csv.groupBy(key).agg(
-        (
-            (F.count(cell) > 0)
-            & F.coalesce(F.bool_and(cell.isNull() | is_decimal_number(cell)), F.lit(True))
-        ).alias("numeric")
-    )
+def infer_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file with an employee id column: whether that column reads as numeric."""
+    f = file_rows(_scan(spark, data_dir, EMPLOYEE)).where(F.col("format") == "csv")
+    return f.where(F.array_contains("names", ID_FIELD)).select("file_id", F.col("numeric_ids").alias("numeric"))
 
 
-def _records_with_layout(scanned: DataFrame, key: str, layouts: DataFrame) -> DataFrame:
-    """Fitting records of the given files with their file's mapped header and id position.
+def named_cells(scanned: DataFrame, key: str = "file_id") -> DataFrame:
+    """Rows of structurally complete files with ``cells_by_name``, their present cells
+    sorted by mapped name, which is the copy key.
 
-    The layout side has one row per file, so the join is broadcast at run time
-    when it is small and a (skew-split) shuffle join otherwise.
+    ``scanned`` was scanned under a contract.  A file's own row (``record`` 0) has no cells.
     """
-    recs = fitting_records(scanned, key).drop("header")
-    return recs.join(layouts.select(key, "mapped", "id_pos"), key)
+    complete = (F.size("missing") == 0) & (F.col("fields") <= F.size("names"))
+    rows = scanned.where(complete).withColumn("cells", padded_cells(F.col("names"), F.col("cells")))
+    id_pos = (F.array_position("names", ID_FIELD) - 1).cast("int")
+    rows = rows.withColumn("id_value", canonical_id(F.get(F.col("cells"), id_pos), F.col("numeric_ids")))
 
+    def cell(name: Column, i: Column) -> Column:
+        value = F.when(name == ID_FIELD, F.col("id_value")).otherwise(F.get(F.col("cells"), i))
+        return F.struct(name.alias("name"), ws_trim(value).alias("value"))
 
-def infer_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _scan(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    layouts = file_layouts(s).where((F.col("format") == "csv") & (F.col("id_pos") >= 0))
-    flags = numeric_id_files(_records_with_layout(s, "file_id", layouts))
-    return layouts.select("file_id").join(flags, "file_id", "left").select(
-        "file_id", F.coalesce("numeric", F.lit(False)).alias("numeric")
-    )
+    present = F.array_sort(F.filter(F.transform("names", cell), lambda x: x["value"].isNotNull()))
+    return rows.select(key, "arrived", "record", present.alias("cells_by_name"))
 
 
-# ------------------------------------------------------------------ rows of the union
+def _fields(contract: Contract) -> list[Column]:
+    """The contract's fields looked up in ``cells_by_name``."""
+    lookup = F.map_from_entries(F.col("cells_by_name"))
+    return [F.element_at(lookup, F.lit(f)).alias(f) for f in contract.names]
 
 
 def bound_rows(scanned: DataFrame, key: str = "file_id", contract: Contract = EMPLOYEE) -> DataFrame:
-    """Data rows of readable, structurally complete files bound to the contract by name.
+    """Data rows of complete files bound to the contract by name.
 
-    Columns: key, arrived, record, ``cells_by_name`` (the sorted present cells of the
-    union, used as the copy key) and the canonical fields (trimmed text; numeric ids
-    canonicalized per file).  ``scanned`` is read twice (file rows and records), so
-    callers persist it.
+    Columns: key, arrived, record, ``cells_by_name`` and the canonical fields (trimmed
+    text; numeric ids canonicalized per file).  A narrow step over the scan: no join and
+    no exchange.
     """
-    layouts = file_layouts(scanned, key, contract).where(F.size("missing") == 0)
-    recs = _records_with_layout(scanned, key, layouts)
-    flags = numeric_id_files(recs, key)
-    recs = recs.join(flags, key, "left")
-    numeric = F.coalesce(F.col("numeric"), F.lit(False))
-    recs = recs.withColumn("id_value", canonical_id(F.get(F.col("cells"), F.col("id_pos")), numeric))
-
-    def cell_at(i: Column) -> Column:
-        raw = F.get(F.col("cells"), i)
-        return ws_trim(F.when(i == F.col("id_pos"), F.col("id_value")).otherwise(raw))
-
-    named = F.transform(
-        F.col("mapped"), lambda name, i: F.struct(name.alias("name"), cell_at(i).alias("value"))
-    )
-    present = F.array_sort(F.filter(named, lambda x: x["value"].isNotNull()))
-    out = recs.select(key, "arrived", "record", present.alias("cells_by_name"))
-    lookup = F.map_from_entries(F.col("cells_by_name"))
-    return out.select(
-        "*", *[F.element_at(lookup, F.lit(f)).alias(f) for f in contract.names]
-    )
+    rows = named_cells(scanned, key).where(F.col("record") > 0)
+    return rows.select("*", *_fields(contract))
 
 
-def first_copies(rows: DataFrame, key: str = "file_id", within: tuple[str, ...] = ()) -> DataFrame:
+def first_copies(rows: DataFrame, key: str = "file_id") -> DataFrame:
     """Groups of copies over the union of columns, first copy by (arrived, key, record)."""
     first = F.min(F.struct("arrived", key, "record")).alias("_first")
-    g = rows.groupBy(*within, "cells_by_name").agg(first, F.count(F.lit(1)).alias(COPIES))
-    lookup = F.map_from_entries(F.col("cells_by_name"))
+    g = rows.groupBy("cells_by_name").agg(first, F.count(F.lit(1)).alias(COPIES))
     return g.select(
         F.col(f"_first.{key}").alias(key),
         F.col("_first.record").alias("record"),
         F.col("_first.arrived").alias("arrived"),
         COPIES,
-        *[F.element_at(lookup, F.lit(f)).alias(f) for f in EMPLOYEE.names],
+        *_fields(EMPLOYEE),
     )
 
 
 def rejected_files(scanned: DataFrame, key: str = "file_id") -> DataFrame:
     """Undetectable, unreadable and structurally incomplete files with their message."""
-    f = file_layouts(scanned, key)
-    incomplete = f.where(F.size("missing") > 0).select(
-        key, "format", missing_header_message(F.col("missing")).alias("error")
-    )
-    failed = file_rows(scanned).where(F.col("error").isNotNull()).select(key, "format", "error")
-    return failed.unionByName(incomplete)
+    incomplete = F.when(F.size("missing") > 0, missing_header_message(F.col("missing")))
+    errors = file_rows(scanned).select(key, "format", F.coalesce("error", incomplete).alias("error"))
+    return errors.where(F.col("error").isNotNull())
+
+
+class BadFileError(ValueError):
+    """A file was rejected in a run that accepts none."""
+
+
+def fail_on_rejected(errors: DataFrame, key: str = "file_id") -> None:
+    """Raise for the rejected file with the smallest key, if there is any."""
+    for row in errors.orderBy(key).limit(1).collect():
+        raise BadFileError(f"{key} {row[key]}: {row['error']}")
 
 
 class IngestResult:
-    """The outputs of one ingest run, all lazy over one persisted annotated frame."""
+    """The outputs of one ingest run, read from the tables that it wrote."""
 
     def __init__(self, annotated: DataFrame, errors: DataFrame, key: str):
         self.annotated = annotated
@@ -296,53 +274,80 @@ class IngestResult:
         return summary_frame(self.annotated, F.when(F.size(ERRORS) == 0, mapping_error()))
 
 
-def ingest(scanned: DataFrame, key: str = "file_id") -> IngestResult:
-    """Clean, validate and type the rows of every accepted file together."""
-    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
-    groups = first_copies(bound_rows(scanned, key), key)
-    annotated = annotate(groups).persist(StorageLevel.MEMORY_AND_DISK)
-    return IngestResult(annotated, rejected_files(scanned, key), key)
+def ingest(payloads: DataFrame, out_dir: str, key: str = "file_id", fail_fast: bool = False) -> IngestResult:
+    """Clean, validate and type the rows of every accepted file together.
 
-
-def write_outputs(result: IngestResult, out_dir: str) -> None:
-    """Cleaned rows as CSV; quarantine, file errors and the run summary as Parquet."""
-    write_csv(result.clean.drop(result.key, "record"), os.path.join(out_dir, "clean"))
-    result.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    result.errors.write.mode("overwrite").parquet(os.path.join(out_dir, "file_errors"))
-    result.summary.write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
+    Writes to ``out_dir``, which must not hold earlier results: ``groups`` (distinct rows
+    with their messages), ``file_errors``, ``quarantine`` and ``summary`` as Parquet, and
+    ``clean`` as CSV.  With ``fail_fast`` the first rejected file raises
+    :class:`BadFileError` before any row is written.
+    """
+    spark = payloads.sparkSession
+    groups_dir, errors_dir = os.path.join(out_dir, "groups"), os.path.join(out_dir, "file_errors")
+    scanned = scan(payloads, key, EMPLOYEE).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_files(scanned, key).write.parquet(errors_dir)
+        errors = spark.read.parquet(errors_dir)
+        if fail_fast:
+            fail_on_rejected(errors, key)
+        annotate(first_copies(bound_rows(scanned, key), key)).write.parquet(groups_dir)
+    finally:
+        scanned.unpersist()
+    result = IngestResult(spark.read.parquet(groups_dir), errors, key)
+    write_csv(result.clean.drop(key, "record"), os.path.join(out_dir, "clean"))
+    result.quarantine.write.parquet(os.path.join(out_dir, "quarantine"))
+    result.summary.write.parquet(os.path.join(out_dir, "summary"))
+    return result
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole landing-area job; writes all outputs and returns the cleaned rows."""
-    result = ingest(_scan(spark, data_dir))
-    write_outputs(result, fresh_dir(spark, "landed"))
-    return result.clean
+    payloads = payload_table(read_table(spark, data_dir, "landed_files"))
+    return ingest(payloads, fresh_dir(spark, "landed")).clean
 
 
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted file: rows, copies within the file, valid and invalid groups.
 
     Copies are looked for only among rows of the same file.  Accepted files without
-    data rows report zeros.
+    data rows report zeros, as each file's own row makes a group of no copies.
     """
-    s = _scan(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    groups = annotate(_groups_within_file(bound_rows(s)))
-    stats = groups.groupBy("file_id").agg(
+    cells = named_cells(_scan(spark, data_dir, EMPLOYEE))
+    groups = cells.groupBy("file_id", "cells_by_name").agg(F.count_if(F.col("record") > 0).alias(COPIES))
+    checked = annotate(groups.select("file_id", COPIES, *_fields(EMPLOYEE)))
+    held, valid = F.col(COPIES) > 0, F.size(ERRORS) == 0
+    return checked.groupBy("file_id").agg(
         F.sum(COPIES).cast("long").alias("data_rows"),
-        F.sum(F.col(COPIES) - 1).cast("long").alias("duplicates"),
-        F.count_if(F.size(ERRORS) == 0).cast("long").alias("valid"),
-        F.count_if(F.size(ERRORS) > 0).cast("long").alias("invalid"),
-    )
-    accepted = with_mapping(readable_files(s)).where(F.size("missing") == 0).select("file_id")
-    counts = ["data_rows", "duplicates", "valid", "invalid"]
-    return accepted.join(stats, "file_id", "left").select(
-        "file_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
+        (F.sum(COPIES) - F.count_if(held)).cast("long").alias("duplicates"),
+        F.count_if(held & valid).cast("long").alias("valid"),
+        F.count_if(held & ~valid).cast("long").alias("invalid"),
     )
 
 
-def _groups_within_file(rows: DataFrame) -> DataFrame:
-    g = rows.groupBy("file_id", "cells_by_name").agg(F.count(F.lit(1)).alias(COPIES))
-    lookup = F.map_from_entries(F.col("cells_by_name"))
-    return g.select(
-        "file_id", COPIES, *[F.element_at(lookup, F.lit(f)).alias(f) for f in EMPLOYEE.names]
-    )
+# ------------------------------------------------------------------ files in another encoding
+
+
+def text_in_other_encoding(payloads: DataFrame) -> DataFrame:
+    """Payloads of text files that are not UTF-8, to be read as CSV."""
+    text = (F.col("format") == "csv") | (F.col("error") == UNDETECTED)
+    other = payloads.where(text & ~F.is_valid_utf8(F.col("content").cast("string")))
+    return other.withColumn("format", F.lit("csv")).withColumn("error", F.lit(None).cast("string"))
+
+
+def recover_latin1_files(
+    spark: SparkSession, data_dir: str, encoding: str = "latin-1", fail_fast: bool = False
+) -> DataFrame:
+    """Data records of the text files that strict UTF-8 reading rejects, read in ``encoding``.
+
+    Files that lack required columns are listed in a ``file_errors`` table beside the
+    records; with ``fail_fast`` the first of them raises :class:`BadFileError` instead.
+    """
+    out = fresh_dir(spark, "recovered")
+    payloads = text_in_other_encoding(payload_table(read_table(spark, data_dir, "landed_files")))
+    scan(payloads, encoding=encoding).write.parquet(os.path.join(out, "scan"))
+    scanned = spark.read.parquet(os.path.join(out, "scan"))
+    errors = rejected_files(with_mapping(file_rows(scanned)))
+    if fail_fast:
+        fail_on_rejected(errors)
+    errors.write.parquet(os.path.join(out, "file_errors"))
+    return fitting_records(scanned).select("file_id", "record", "header", "cells")

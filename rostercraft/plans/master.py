@@ -1,14 +1,13 @@
 """The master roster: latest clean record per employee, merge (upsert), audit.
 
-The master is a plain Parquet table.  A merge writes a complete new version of it
-beside the old ones and then switches a small pointer file, so readers see either
-the old or the new table, never a half-written one.
+The master is a folder of numbered Parquet versions.  A merge writes a complete new version
+beside the old ones, which counts from the moment Spark marks it as complete, so readers see
+either the old or the new table, never a half-written one.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ MASTER_COLUMNS = (*TYPED, "updated_at", "export_id")
 def latest_records(lines: DataFrame, exports: DataFrame) -> DataFrame:
     """Per employee id, the typed record of its latest clean line.
 
-    Latest means greatest export time, then export id, then line number; lines of
+    Latest means greatest export time, then export id, line number and line id; lines of
     unknown exports rank below all known ones.  The pick is one aggregation of a
     max over a struct led by the line's validity, so an id with very many lines is
     combined map-side, and an id is kept only when its best line is clean.  The
@@ -43,6 +42,7 @@ def latest_records(lines: DataFrame, exports: DataFrame) -> DataFrame:
         F.col("exported_at").alias("at"),
         F.col("export_id").alias("eid"),
         F.col("line_no").alias("ln"),
+        F.col("line_id").alias("lid"),
     ]
     typed = typed_columns()
     packed = F.struct(*rank, *[c for c in typed[1:]], F.col("export_id"), F.col("exported_at"))
@@ -109,27 +109,48 @@ def master_changes_of(plan: DataFrame) -> DataFrame:
     )
 
 
-def commit_master(spark: SparkSession, merged: DataFrame, table_dir: str) -> str:
-    """Write ``merged`` as a new version under ``table_dir`` and point readers at it.
+def master_version(spark: SparkSession, table_dir: str) -> int:
+    """The number of the newest complete version under ``table_dir``; 0 if there is none.
 
-    The version folder is complete before the pointer file is replaced (an atomic
-    rename), so a failure leaves the previous version current.
+    Spark writes the ``_SUCCESS`` file of a version last, on any file system.
     """
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    target = os.path.join(table_dir, version)
-    merged.write.mode("error").parquet(target)
-    pointer = os.path.join(table_dir, "_CURRENT")
-    tmp = f"{pointer}.{version}.tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(version)
-    os.replace(tmp, pointer)
-    return target
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, "version-*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().split("-")[1]) for f in found or []), default=0)
 
 
-def read_master_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    with open(os.path.join(table_dir, "_CURRENT"), encoding="utf-8") as fh:
-        version = fh.read().strip()
-    return spark.read.parquet(os.path.join(table_dir, version))
+def _version_dir(table_dir: str, version: int) -> str:
+    return os.path.join(table_dir, f"version-{version}")
+
+
+def commit_master(merged: DataFrame, table_dir: str) -> None:
+    """Write ``merged`` as the next version of the master under ``table_dir``.
+
+    A failed write leaves the previous version current, and its remains are replaced by the
+    next commit.  One merge may run at a time.
+    """
+    version = master_version(merged.sparkSession, table_dir) + 1
+    merged.write.mode("overwrite").parquet(_version_dir(table_dir, version))
+
+
+def read_master(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of the master under ``table_dir``."""
+    return spark.read.parquet(_version_dir(table_dir, master_version(spark, table_dir)))
+
+
+def upsert(table_dir: str, latest: DataFrame, changes_dir: str) -> DataFrame:
+    """Merge ``latest`` into the master under ``table_dir`` and return the new version.
+
+    The merge decision is computed once and written to ``changes_dir`` with the list of
+    changed ids; the new version reads it there, so a lost executor costs no second merge.
+    """
+    spark = latest.sparkSession
+    plan_dir = os.path.join(changes_dir, "merge_plan")
+    merge_plan(read_master(spark, table_dir), latest).write.parquet(plan_dir)
+    plan = spark.read.parquet(plan_dir)
+    master_changes_of(plan).write.parquet(os.path.join(changes_dir, "changes"))
+    commit_master(merged_master(plan), table_dir)
+    return read_master(spark, table_dir)
 
 
 # ------------------------------------------------------------------ jobs
@@ -149,24 +170,17 @@ def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_plan(master, _latest(spark, data_dir))
 
 
-def upsert_roster_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest clean records into a copy of the master and return it.
+def upsert_roster_master(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the latest clean records into the master under ``table_dir`` and return it.
 
-    The merge plan, the merged master and the list of changed ids are written to a
-    fresh folder of the shared work area; the returned rows are read back from the
-    committed version.
+    A master without a version starts as a copy of the ``roster_master`` table.  By default
+    the master is in a fresh folder of the shared work area.
     """
     out = fresh_dir(spark, "master")
-    # The merge decision is computed once and written to the shared work folder;
-    # both outputs are projections of that table, so the roster is read and
-    # validated once and a lost executor recomputes from the written table.
-    plan_dir = os.path.join(out, "merge_plan")
-    _plan(spark, data_dir).write.parquet(plan_dir)
-    plan = spark.read.parquet(plan_dir)
-    table_dir = os.path.join(out, "roster_master")
-    commit_master(spark, merged_master(plan), table_dir)
-    master_changes_of(plan).write.parquet(os.path.join(out, "changes"))
-    return read_master_version(spark, table_dir)
+    table_dir = table_dir or os.path.join(out, "roster_master")
+    if master_version(spark, table_dir) == 0:
+        commit_master(read_table(spark, data_dir, "roster_master").select(*MASTER_COLUMNS), table_dir)
+    return upsert(table_dir, _latest(spark, data_dir), out)
 
 
 def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:

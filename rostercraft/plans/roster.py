@@ -292,6 +292,35 @@ def quality_by_source_system(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_neighbours(exports: DataFrame) -> DataFrame:
+    """Exports with the ids of the previous and the next one of their ``source_system``.
+
+    Exports are lined up within each day, and then the days of a system, so that no task
+    sorts all exports of one system.
+    """
+    order = ["exported_at", "export_id"]
+    day = ["source_system", "day"]
+    within = Window.partitionBy(*day).orderBy(*order)
+    dated = exports.withColumn("day", F.to_date("exported_at")).select(
+        "*", F.lag("export_id").over(within).alias("before"), F.lead("export_id").over(within).alias("after")
+    )
+    place = F.struct(*order)
+    days = dated.groupBy(*day).agg(F.min(place)["export_id"].alias("first"), F.max(place)["export_id"].alias("last"))
+    across = Window.partitionBy("source_system").orderBy("day")
+    days = days.select(
+        F.col("source_system").alias("system"),
+        F.col("day").alias("date"),
+        F.lag("last").over(across).alias("day_before"),
+        F.lead("first").over(across).alias("day_after"),
+    )
+    same = F.col("source_system").eqNullSafe(F.col("system")) & F.col("day").eqNullSafe(F.col("date"))
+    return dated.join(days, same).select(
+        *exports.columns,
+        F.coalesce("before", "day_before").alias("previous_export_id"),
+        F.coalesce("after", "day_after").alias("next_export_id"),
+    )
+
+
 def full_export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per full export, its employees against the previous full export of its system.
 
@@ -312,12 +341,7 @@ def full_export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     full = exports.where(F.lower(ws_trim(F.col("export_kind"))) == "full").select(
         "export_id", F.lower(ws_trim(F.col("source_system"))).alias("source_system"), "exported_at"
     )
-    order = Window.partitionBy("source_system").orderBy("exported_at", "export_id")
-    chain = full.select(
-        "*",
-        F.lag("export_id").over(order).alias("previous_export_id"),
-        F.lead("export_id").over(order).alias("next_export_id"),
-    )
+    chain = with_neighbours(full)
     lines = roster_lines(_rows(spark, data_dir))
     pairs = (
         lines.where(positive_id_ok(F.col("employee_id")))

@@ -4,11 +4,9 @@
   prefix; everything else is rejected with a message and never requested.
 * :func:`disposition_filename` extracts the file name hint of a Content-Disposition
   header (a Spark regex; the URL is never used).
-* :func:`fetch` runs the attempt loop for every accepted request inside
-  ``mapInPandas`` tasks: at most ``1 + retries`` attempts, a fixed wait between them,
-  a timeout per attempt, stop at the first 2xx/3xx answer.  The transport is
-  pluggable: :class:`HttpTransport` talks to the network, :class:`ReplayTransport`
-  replays a recorded table of answers (one row per attempt) without waiting.
+* :func:`fetch` makes at most ``1 + retries`` attempts per accepted request and stops at
+  the first 2xx/3xx answer.  Answers come from the network (:func:`fetched_live`) or from a
+  recorded table, one row per attempt (:func:`fetched_from_recording`).
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,15 +49,6 @@ def disposition_filename(header: Column) -> Column:
     return F.nullif(F.regexp_extract(header, DISPOSITION_PATTERN, 1), F.lit(""))
 
 
-def _disposition_py(header: str | None) -> str | None:
-    import re
-
-    if header is None:
-        return None
-    m = re.search(DISPOSITION_PATTERN, header)
-    return m.group(1) if m else None
-
-
 # ------------------------------------------------------------------ transports
 
 
@@ -70,7 +59,6 @@ class Answer:
     status: int | None
     error: str | None
     content_disposition: str | None = None
-    file_id: int | None = None
     body: bytes | None = None
 
 
@@ -87,7 +75,7 @@ class HttpTransport:
     def attempt(self, url: str, number: int) -> Answer:
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                return Answer(resp.status, None, resp.headers.get("Content-Disposition"), None, resp.read())
+                return Answer(resp.status, None, resp.headers.get("Content-Disposition"), resp.read())
         except urllib.error.HTTPError as exc:
             return Answer(exc.code, f"{exc.code} {exc.reason}")
         except (urllib.error.URLError, OSError, ValueError) as exc:
@@ -97,20 +85,6 @@ class HttpTransport:
         time.sleep(seconds)
 
 
-class ReplayTransport:
-    """Answers one request's attempts from a recording; waits only on a virtual clock."""
-
-    def __init__(self, recorded: dict[int, Answer]):
-        self.recorded = recorded
-        self.waited = 0.0
-
-    def attempt(self, url: str, number: int) -> Answer:
-        return self.recorded.get(number, Answer(None, "no recorded answer"))
-
-    def wait(self, seconds: float) -> None:
-        self.waited += seconds
-
-
 def run_attempts(url: str, transport, retries: int, delay: float) -> tuple[int, Answer]:
     """(attempts made, last answer) of the retry loop for one URL."""
     last = Answer(None, "not attempted")
@@ -125,10 +99,6 @@ def run_attempts(url: str, transport, retries: int, delay: float) -> tuple[int,
     return made, last
 
 
-def failure_message(url: str, attempts: int, detail: str | None) -> str:
-    return f"Failed to download file from '{url}' after {attempts} attempt(s). Last error: {detail}"
-
-
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -143,59 +113,83 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
-def _fetch_partition(retries: int, delay: float, timeout: float, replay: bool):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        live = None if replay else HttpTransport(timeout)
-        for pdf in frames:
-            out = []
-            for row in pdf.itertuples(index=False):
-                if replay:
-                    rec = {}
-                    for a in row.answers if row.answers is not None else []:
-                        rec[int(a["attempt"])] = Answer(
-                            None if pd.isna(a["status"]) else int(a["status"]),
-                            a["error"],
-                            a["content_disposition"],
-                            None if pd.isna(a["file_id"]) else int(a["file_id"]),
-                        )
-                    transport = ReplayTransport(rec)
-                else:
-                    transport = live
-                made, last = run_attempts(row.url, transport, retries, delay)
-                ok = succeeded(last)
-                out.append(
-                    (
-                        row.request_id,
-                        row.url,
-                        made,
-                        last.status,
-                        last.file_id if ok else None,
-                        _disposition_py(last.content_disposition) if ok else None,
-                        None if ok else failure_message(row.url, made, last.error),
-                        last.body if ok else None,
-                    )
-                )
-            yield pd.DataFrame(out, columns=FETCH_SCHEMA.names).astype(
-                {"attempts": "Int32", "status": "Int32", "file_id": "Int64"}
-            )
-
-    return run
-
-
-def recorded_answers(attempts: DataFrame, retries: int = RETRIES) -> DataFrame:
-    """Per request, its recorded answers up to the last attempt the fetch may make.
-
-    Repeated recording rows count once; the list per request is bounded by
-    ``1 + retries`` entries.
+def outcome(answers: DataFrame) -> DataFrame:
+    """Results of requests from their last answers: request_id, url, attempts, status,
+    detail (the error text), content_disposition, file_id and content."""
+    ok = F.coalesce(F.col("status").between(200, 399), F.lit(False))
+    failure = F.concat(
+        F.lit("Failed to download file from '"),
+        F.col("url"),
+        F.lit("' after "),
+        F.col("attempts").cast("string"),
+        F.lit(" attempt(s). Last error: "),
+        F.coalesce("detail", F.lit("None")),
+    )
+    return answers.select(
+        "request_id",
+        "url",
+        "attempts",
+        "status",
+        F.when(ok, F.col("file_id")).alias("file_id"),
+        F.when(ok, disposition_filename(F.col("content_disposition"))).alias("file_name"),
+        F.when(~ok, failure).alias("error"),
+        F.when(ok, F.col("content")).alias("content"),
+    )
+
+
+def fetched_from_recording(todo: DataFrame, recording: DataFrame, retries: int = RETRIES) -> DataFrame:
+    """Results of requests whose answers are recorded, one row per attempt.
+
+    The first success within the allowed attempts is the answer, or else the last allowed
+    attempt; repeated rows of the recording make no difference.
     """
-    a = attempts.where(F.col("attempt") <= retries + 1).dropDuplicates(["request_id", "attempt"])
-    return a.groupBy("request_id").agg(
-        F.collect_list(
-            F.struct("attempt", "status", "error", "content_disposition", "file_id")
-        ).alias("answers")
+    allowed = retries + 1
+    answer = F.struct("attempt", "status", "error", "content_disposition", "file_id")
+    last = recording.where(F.col("attempt") <= allowed).groupBy("request_id").agg(
+        F.min(F.when(F.col("status").between(200, 399), answer)).alias("success"),
+        F.min(F.when(F.col("attempt") == allowed, answer)).alias("final"),
+    )
+    one = last.select("request_id", F.coalesce("success", "final").alias("answer"))
+    return outcome(
+        todo.join(one, "request_id", "left").select(
+            "request_id",
+            "url",
+            F.coalesce("answer.attempt", F.lit(allowed)).cast("int").alias("attempts"),
+            F.col("answer.status").cast("int").alias("status"),
+            F.when(F.col("answer").isNull(), "no recorded answer").otherwise(F.col("answer.error")).alias("detail"),
+            "answer.content_disposition",
+            "answer.file_id",
+            F.lit(None).cast("binary").alias("content"),
+        )
     )
 
 
+def fetched_live(
+    todo: DataFrame, transport, retries: int = RETRIES, delay: float = DELAY_SECONDS, partitions: int | None = None
+) -> DataFrame:
+    """Results of requests made through ``transport``, such as :class:`HttpTransport`.
+
+    Requests are spread over ``partitions`` tasks, by default as many as a shuffle has, and
+    every answer leaves its task as it arrives, so a task holds one body at a time.
+    """
+    tasks = partitions or int(todo.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    names = ["request_id", "url", "attempts", "status", "detail", "content_disposition", "file_id", "content"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request, url in zip(batch["request_id"].to_pylist(), batch["url"].to_pylist(), strict=True):
+                made, last = run_attempts(url, transport, retries, delay)
+                row = (request, url, made, last.status, last.error, last.content_disposition, None, last.body)
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
+
+    schema = (
+        "request_id long, url string, attempts int, status int, detail string, content_disposition string, "
+        "file_id long, content binary"
+    )
+    return outcome(todo.repartition(tasks, "request_id").mapInArrow(run, schema))
+
+
 def fetch(
     requests: DataFrame,
     recording: DataFrame | None = None,
@@ -208,7 +202,7 @@ def fetch(
 
     Rejected URLs get 0 attempts and their screening message without any request.
     With ``recording`` (request_id, attempt, status, error, content_disposition,
-    file_id) the answers are replayed; otherwise URLs are fetched over HTTP and the
+    file_id) the answers are looked up there; otherwise URLs are fetched over HTTP and the
     body is returned in ``content``.
     """
     screened = screen_urls(requests)
@@ -224,12 +218,17 @@ def fetch(
     )
     todo = screened.where(F.col("accepted")).select("request_id", "url")
     if recording is not None:
-        todo = todo.join(recorded_answers(recording, retries), "request_id", "left")
+        fetched = fetched_from_recording(todo, recording, retries)
     else:
-        todo = todo.withColumn("answers", F.lit(None))
-    if partitions:
-        todo = todo.repartition(partitions, "request_id")
-    fetched = todo.mapInPandas(
-        _fetch_partition(retries, delay, timeout, replay=recording is not None), FETCH_SCHEMA
-    )
+        fetched = fetched_live(todo, HttpTransport(timeout), retries, delay, partitions)
     return rejected.unionByName(fetched)
+
+
+def with_bodies(results: DataFrame, files: DataFrame) -> DataFrame:
+    """Results with the ``content`` of the file that each refers to.
+
+    Failed requests refer to none and stay out of the join, so they don't meet in one task.
+    """
+    found = results.where(F.col("file_id").isNotNull()).drop("content")
+    joined = found.join(files.select("file_id", "content"), "file_id", "left")
+    return joined.select(*FETCH_SCHEMA.names).unionByName(results.where(F.col("file_id").isNull()))

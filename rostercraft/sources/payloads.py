@@ -10,8 +10,10 @@ Arrow batches back to the JVM.  For each file it emits
 * one *record row* per data record (``record >= 1``): the raw cell texts as found in
   the file, before null-token replacement and padding, and their field count.
 
-Everything after decoding (padding, null tokens, header mapping, rejection) is done
-by Spark expressions on these rows; see the helpers at the bottom.
+Under a contract the task, which holds the whole file, also says with every row what the
+file's columns map to, which fields they lack and whether its ids read as numbers, so
+records need no join with facts about their file.  Padding, null tokens and rejection are
+done by Spark expressions on these rows; see the helpers at the bottom.
 """
 
 from __future__ import annotations
@@ -28,7 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostercraft.contract import NULL_TOKENS, WHITESPACE, Contract
+from rostercraft.functions.numbers import DECIMAL_NUMBER
 from rostercraft.functions.text import null_token_to_null
+from rostercraft.operators.headers import map_names, missing_fields
 from rostercraft.sources.detect import detect
 from rostercraft.sources.workbook import WorkbookError, read_first_sheet
 
@@ -42,8 +47,14 @@ SCAN_FIELDS = [
     T.StructField("data_rows", T.LongType()),
     T.StructField("bytes", T.LongType()),
     T.StructField("error", T.StringType()),
+    T.StructField("names", T.ArrayType(T.StringType())),
+    T.StructField("missing", T.ArrayType(T.StringType())),
+    T.StructField("numeric_ids", T.BooleanType()),
 ]
 
+#: The field whose column is read as numbers if all of its values are.
+ID_FIELD = "employee_id"
+
 LONE_CR = re.compile(r"\r(?!\n)")
 
 # Records per Arrow batch handed back to the JVM.
@@ -79,13 +90,13 @@ class ParseError(ValueError):
     """The file's bytes cannot be decoded in its detected format."""
 
 
-def decode_csv(content: bytes) -> tuple[list[str], list[list[str]]]:
-    """Header and records of a strict UTF-8 CSV file (comma, ``"`` quoting).
+def decode_csv(content: bytes, encoding: str = "utf-8") -> tuple[list[str], list[list[str]]]:
+    """Header and records of a CSV file (comma, ``"`` quoting) in strict ``encoding``.
 
     Empty lines are skipped; a leading byte order mark is dropped.
     """
     try:
-        text = content.decode("utf-8")
+        text = content.decode(encoding)
     except UnicodeDecodeError as exc:
         raise ParseError(str(exc)) from exc
     if text.startswith("\ufeff"):
@@ -177,6 +188,27 @@ def parse_error_message(fmt: str, exc: Exception) -> str:
 # ------------------------------------------------------------------ the scan
 
 
+def reads_as_numbers(cells: list[str | None]) -> bool:
+    """True when some cell is present and every present one is a plain decimal number."""
+    present = [c.strip(WHITESPACE) for c in cells if c is not None and c not in NULL_TOKENS]
+    return bool(present) and all(re.fullmatch(DECIMAL_NUMBER, c) for c in present)
+
+
+def file_facts(
+    fmt: str, header: list[str], records: list[list[str | None]], contract: Contract
+) -> tuple[list[str], list[str], bool]:
+    """What a file's columns map to, the fields they lack, and whether its ids are numbers.
+
+    Only CSV files are inferred; workbooks say themselves which cells are numbers.
+    """
+    names = map_names(header, contract)
+    numeric = False
+    if fmt == "csv" and ID_FIELD in names:
+        at = names.index(ID_FIELD)
+        numeric = reads_as_numbers([r[at] for r in records if at < len(r) <= len(header)])
+    return names, missing_fields(names, contract), numeric
+
+
 class _Out:
     def __init__(self, schema: pa.Schema):
         self.schema = schema
@@ -211,11 +243,14 @@ def _arrow_schema(key: str) -> pa.Schema:
             ("data_rows", pa.int64()),
             ("bytes", pa.int64()),
             ("error", pa.string()),
+            ("names", lst),
+            ("missing", lst),
+            ("numeric_ids", pa.bool_()),
         ]
     )
 
 
-def _scan_batches(key: str):
+def _scan_batches(key: str, contract: Contract | None, encoding: str):
     schema = _arrow_schema(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,19 +266,21 @@ def _scan_batches(key: str):
                 fmt, err, at = formats[i], errors[i], arrivals[i]
                 size = len(content)
                 if fmt is None:
-                    out.add(k, at, 0, None, None, None, None, 0, size, err)
+                    out.add(k, at, 0, None, None, None, None, 0, size, err, None, None, None)
                     continue
                 try:
-                    header, records = DECODERS[fmt](content)
+                    header, records = decode_csv(content, encoding) if fmt == "csv" else DECODERS[fmt](content)
                 except ParseError as exc:
                     msg = parse_error_message(fmt, exc)
-                    out.add(k, at, 0, fmt, None, None, None, 0, size, msg)
+                    out.add(k, at, 0, fmt, None, None, None, 0, size, msg, None, None, None)
                     continue
                 width = len(header)
                 fitting = sum(1 for r in records if len(r) <= width)
-                out.add(k, at, 0, fmt, header, None, width, fitting, size, None)
+                facts = file_facts(fmt, header, records, contract) if contract else (None, None, None)
+                out.add(k, at, 0, fmt, header, None, width, fitting, size, None, *facts)
+                shown = None if contract else header  # the mapped names stand in for the header
                 for n, cells in enumerate(records, start=1):
-                    out.add(k, at, n, fmt, header, cells, len(cells), None, None, None)
+                    out.add(k, at, n, fmt, shown, cells, len(cells), None, None, None, *facts)
                     if len(out) >= BATCH_ROWS:
                         yield out.flush()
                 if len(out) >= BATCH_ROWS:
@@ -273,10 +310,16 @@ def payload_table(
     )
 
 
-def scan(payloads: DataFrame, key: str = "file_id") -> DataFrame:
-    """Decode every payload on the executors (file rows plus record rows)."""
+def scan(
+    payloads: DataFrame, key: str = "file_id", contract: Contract | None = None, encoding: str = "utf-8"
+) -> DataFrame:
+    """Decode every payload on the executors (file rows plus record rows).
+
+    With a ``contract``, rows carry ``names``, ``missing`` and ``numeric_ids`` of their file,
+    and record rows have no ``header``.  ``encoding`` is that of CSV files.
+    """
     return payloads.select(key, "arrived", "format", "error", "content").mapInArrow(
-        _scan_batches(key), scan_schema(key)
+        _scan_batches(key, contract, encoding), scan_schema(key)
     )
 
 

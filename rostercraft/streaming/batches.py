@@ -16,6 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rostercraft.session import read_table
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, StructType]:
+    """Where a stream finds the files of the table ``name``, and their schema.
+
+    The path is a pattern, since a stream takes one for a single file as well as a folder.
+    """
+    return os.path.join(data_dir, f"{{{name}}}.parquet"), read_table(spark, data_dir, name).schema
+
 
 def batch_path(table_dir: str, batch_id: int) -> str:
     return os.path.join(table_dir, f"batch_id={batch_id}")

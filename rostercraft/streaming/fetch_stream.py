@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from rostercraft.session import fresh_dir, read_table
 from rostercraft.sources import fetch as fetching
-from rostercraft.streaming.batches import earlier_batches, read_all, write_batch
-from rostercraft.streaming.replay import replay_as_files
+from rostercraft.streaming.batches import earlier_batches, read_all, table_stream, write_batch
 
 DONE_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 RESULT_SCHEMA = T.StructType([f for f in fetching.FETCH_SCHEMA.fields])
@@ -32,8 +31,7 @@ def process_batch(
     done = earlier_batches(spark, os.path.join(out_dir, "done"), batch_id, DONE_SCHEMA)
     todo = requests.join(done, "request_id", "left_anti")
     fetched = fetching.fetch(todo, recording)
-    results = fetched.drop("content").join(bodies, "file_id", "left").select(*RESULT_SCHEMA.names)
-    write_batch(results, os.path.join(out_dir, "results"), batch_id)
+    write_batch(fetching.with_bodies(fetched, bodies), os.path.join(out_dir, "results"), batch_id)
     written = spark.read.parquet(os.path.join(out_dir, "results", f"batch_id={batch_id}"))
     write_batch(written.where(F.col("error").isNotNull()).drop("content"), os.path.join(out_dir, "errors"), batch_id)
     write_batch(written.select("request_id"), os.path.join(out_dir, "done"), batch_id)
@@ -68,18 +66,16 @@ def results(spark: SparkSession, out_dir: str) -> DataFrame:
     return r.select("request_id", "url", "attempts", "status", "file_id", "file_name", "error")
 
 
-def incremental_fetch(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """Queue ``fetch_requests`` slice by slice, catching the stream up after each
-    slice; returns every request's result."""
-    work = fresh_dir(spark, "fetch-stream")
-    requests = read_table(spark, data_dir, "fetch_requests")
-    queue = os.path.join(work, "queue")
+def incremental_fetch(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Fetch what is queued in ``fetch_requests``; returns every request's result.
+
+    ``work`` is a lasting folder for outputs and progress: a later call with the same folder
+    fetches only requests that were queued since.  By default the run has a fresh one.
+    """
+    work = work or fresh_dir(spark, "fetch-stream")
     recording = read_table(spark, data_dir, "fetch_attempts")
     bodies = read_table(spark, data_dir, "landed_files").select("file_id", "content")
+    source, schema = table_stream(spark, data_dir, "fetch_requests")
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-
-    def catch_up(_slice: str) -> None:
-        start(spark, os.path.join(queue, "*"), requests.schema, out, checkpoint, recording, bodies).awaitTermination()
-
-    replay_as_files(requests, "requested_at", queue, slices, on_landed=catch_up)
+    start(spark, source, schema, out, checkpoint, recording, bodies).awaitTermination()
     return results(spark, out)

@@ -22,10 +22,9 @@ from rostercraft.contract import EMPLOYEE
 from rostercraft.operators.records import flat_output, typed_columns
 from rostercraft.operators.validation import COPIES, ERRORS, annotate
 from rostercraft.plans.landing import bound_rows, rejected_files
-from rostercraft.session import fresh_dir, read_table
+from rostercraft.session import fresh_dir
 from rostercraft.sources.payloads import payload_table, scan
-from rostercraft.streaming.batches import earlier_batches, read_all, write_batch
-from rostercraft.streaming.replay import replay_as_files
+from rostercraft.streaming.batches import earlier_batches, read_all, table_stream, write_batch
 
 SEEN_SCHEMA = T.StructType([T.StructField("digest", T.StringType())])
 GROUPS_SCHEMA = T.StructType(
@@ -37,7 +36,7 @@ GROUPS_SCHEMA = T.StructType(
 
 def process_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = files.sparkSession
-    scanned = scan(payload_table(files)).cache()
+    scanned = scan(payload_table(files), contract=EMPLOYEE).cache()
     rows = bound_rows(scanned).withColumn("digest", F.sha2(F.to_json(F.col("cells_by_name")), 256))
     first = F.min(F.struct("arrived", "file_id", "record", *EMPLOYEE.names)).alias("_first")
     groups = rows.groupBy("digest").agg(first, F.count(F.lit(1)).alias(COPIES))
@@ -91,16 +90,14 @@ def quarantine_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return bad.select("file_id", "record", F.array_join(ERRORS, "; ").alias("validation_errors"))
 
 
-def incremental_file_ingest(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """Land ``landed_files`` slice by slice, catching the stream up after each slice;
-    returns all cleaned rows."""
-    work = fresh_dir(spark, "file-stream")
-    files = read_table(spark, data_dir, "landed_files")
-    landing = os.path.join(work, "landing")
-    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+def incremental_file_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Ingest what has landed in ``landed_files``; returns all cleaned rows.
 
-    def catch_up(_slice: str) -> None:
-        start(spark, os.path.join(landing, "*"), files.schema, out, checkpoint).awaitTermination()
-
-    replay_as_files(files, "landed_at", landing, slices, on_landed=catch_up)
+    ``work`` is a lasting folder for outputs and progress: a later call with the same folder
+    processes only what has landed since.  By default the run has a fresh one.
+    """
+    work = work or fresh_dir(spark, "file-stream")
+    source, schema = table_stream(spark, data_dir, "landed_files")
+    out = os.path.join(work, "out")
+    start(spark, source, schema, out, os.path.join(work, "checkpoint")).awaitTermination()
     return clean_rows(spark, out)

@@ -30,9 +30,8 @@ from rostercraft.contract import EMPLOYEE
 from rostercraft.operators.records import flat_output, typed_columns
 from rostercraft.operators.validation import COPIES, ERRORS, annotate
 from rostercraft.plans.roster import ARRIVAL, data_columns, roster_lines
-from rostercraft.session import fresh_dir, read_table
-from rostercraft.streaming.batches import earlier_batches, read_all, row_digest, write_batch
-from rostercraft.streaming.replay import replay_as_files
+from rostercraft.session import fresh_dir
+from rostercraft.streaming.batches import earlier_batches, read_all, row_digest, table_stream, write_batch
 
 SEEN_SCHEMA = T.StructType([T.StructField("digest", T.StringType())])
 # The columns of ``groups`` that the clean rows are built from.
@@ -144,23 +143,22 @@ def hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def run_from_table(spark: SparkSession, data_dir: str, slices: int = 4) -> str:
-    """Land ``roster_rows`` slice by slice, catching the stream up after each slice."""
-    work = fresh_dir(spark, "roster-stream")
-    raw = read_table(spark, data_dir, "roster_rows")
-    landing = os.path.join(work, "landing")
-    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+def catch_up(spark: SparkSession, data_dir: str, work: str | None = None) -> str:
+    """Process what has landed in ``roster_rows``; returns the output folder.
 
-    def catch_up(_slice: str) -> None:
-        start(spark, os.path.join(landing, "*"), raw.schema, out, checkpoint).awaitTermination()
-
-    replay_as_files(raw, "landed_at", landing, slices, on_landed=catch_up)
+    ``work`` is a lasting folder for outputs and progress: a later call with the same folder
+    processes only what has landed since.  By default the run has a fresh one.
+    """
+    work = work or fresh_dir(spark, "roster-stream")
+    source, schema = table_stream(spark, data_dir, "roster_rows")
+    out = os.path.join(work, "out")
+    start(spark, source, schema, out, os.path.join(work, "checkpoint")).awaitTermination()
     return out
 
 
-def incremental_roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_rows(spark, run_from_table(spark, data_dir))
+def incremental_roster_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return clean_rows(spark, catch_up(spark, data_dir, work))
 
 
-def streaming_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_summary(spark, run_from_table(spark, data_dir))
+def streaming_run_summary(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return hourly_summary(spark, catch_up(spark, data_dir, work))

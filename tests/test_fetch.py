@@ -4,12 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from rostercraft.sources.fetch import ReplayTransport, Answer, fetch, run_attempts, screen_urls
+from rostercraft.sources.fetch import Answer, fetch, fetched_live, run_attempts, screen_urls
 
 REQ = "request_id long, url string"
 ATT = "request_id long, attempt int, status int, error string, content_disposition string, file_id long"
 
 
+def stub_transport(failures: int):
+    """A transport that fails so often for each URL, then answers with the URL as the body.
+
+    Its class is local, so that it travels to the workers by value.
+    """
+
+    class Stub:
+        waited = 0.0
+
+        def attempt(self, url: str, number: int) -> Answer:
+            if number <= failures:
+                return Answer(None, "refused")
+            return Answer(200, None, 'attachment; filename="a.csv"', url.encode())
+
+        def wait(self, seconds: float) -> None:
+            self.waited += seconds
+
+    return Stub()
+
+
 def test_screening_needs_no_request(spark):
     urls = [(1, "https://h.test/a"), (2, "http://h.test/b"), (3, ""), (4, "ftp://h.test/c"), (5, None),
             (6, "HTTP://h.test/d"), (7, " https://h.test/e"), (8, "roster.csv")]
@@ -22,11 +42,22 @@ def test_screening_needs_no_request(spark):
 
 
 def test_retry_loop_waits_between_attempts():
-    t = ReplayTransport({1: Answer(None, "refused"), 2: Answer(None, "refused"), 3: Answer(200, None, None, 9)})
+    t = stub_transport(failures=2)
     made, last = run_attempts("https://h.test/x", t, retries=2, delay=2.0)
     assert made == 3 and last.status == 200 and t.waited == 4.0
 
 
+def test_live_fetch_spreads_requests_and_returns_bodies(spark):
+    todo = spark.createDataFrame([(n, f"https://h.test/{n}") for n in range(20)], REQ).coalesce(1)
+    rows = fetched_live(todo, stub_transport(failures=1), delay=0, partitions=4)
+    assert rows.rdd.getNumPartitions() == 4
+    got = rows.collect()
+    assert {(r["request_id"], bytes(r["content"])) for r in got} == {(n, f"https://h.test/{n}".encode()) for n in range(20)}
+    assert {(r["attempts"], r["file_name"], r["error"]) for r in got} == {(2, "a.csv", None)}
+    lost = fetched_live(todo.limit(1), stub_transport(failures=9), delay=0).first()
+    assert lost["attempts"] == 4 and lost["content"] is None and lost["error"].endswith("after 4 attempt(s). Last error: refused")
+
+
 def test_fetch_outcomes(spark):
     reqs = spark.createDataFrame(
         [(1, "https://h.test/ok"), (2, "https://h.test/flaky"), (3, "https://h.test/down"),

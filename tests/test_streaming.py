@@ -13,7 +13,7 @@ from rostercraft.operators.records import flat_output, typed_columns
 from rostercraft.plans import roster
 from rostercraft.session import read_table
 from rostercraft.streaming import roster_stream
-from rostercraft.streaming.replay import replay_as_files
+from replay import replay_as_files
 
 
 def expected_quarantine(spark, data_dir):
