@@ -6,13 +6,15 @@ import os
 import tempfile
 import time
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from rostercraft.operators.records import flat_output, typed_columns
-from rostercraft.plans import roster
+from rostercraft.plans import fetching, landing, roster
 from rostercraft.session import read_table
-from rostercraft.streaming import roster_stream
+from rostercraft.streaming import fetch_stream, file_stream, roster_stream
 from replay import replay_as_files
 
 
@@ -79,3 +81,32 @@ def test_stop_restart_and_replayed_batch(spark, small_dir):
     totals = summary.agg(*[F.sum(c) for c in summary.columns if c != "hour"]).first()
     batch = roster.run_summary(spark, small_dir).first()
     assert tuple(totals) == tuple(batch)
+
+
+def _grow(spark, data_dir, folder, table, arrival, part):
+    """Append the earlier (part 0) or later (part 1) half of a table's rows to a copy of it."""
+    rows = read_table(spark, data_dir, table)
+    cut = rows.select(F.unix_micros(arrival).alias("t")).approxQuantile("t", [0.5], 0.01)[0]
+    early = F.unix_micros(arrival) < int(cut)
+    rows.where(early if part == 0 else ~early).write.mode("append").parquet(os.path.join(folder, f"{table}.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("job", "batch", "table", "arrival"),
+    [
+        (roster_stream.incremental_roster_ingest, expected_clean, "roster_rows", "landed_at"),
+        (file_stream.incremental_file_ingest, landing.ingest_landed_files, "landed_files", "landed_at"),
+        (fetch_stream.incremental_fetch, fetching.fetch_manifest, "fetch_requests", "requested_at"),
+    ],
+)
+def test_second_call_takes_only_what_is_new(spark, small_dir, tmp_path, job, batch, table, arrival):
+    folder, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    for other in {"landed_files", "fetch_attempts"} - {table}:
+        read_table(spark, small_dir, other).write.parquet(os.path.join(folder, f"{other}.parquet"))
+    _grow(spark, small_dir, folder, table, arrival, 0)
+    first = spark_rows(job(spark, folder, work))
+    assert first == spark_rows(batch(spark, folder))
+    assert spark_rows(job(spark, folder, work)) == first
+    _grow(spark, small_dir, folder, table, arrival, 1)
+    assert spark_rows(job(spark, folder, work)) == spark_rows(batch(spark, small_dir))
+    assert len(os.listdir(os.path.join(work, "checkpoint", "commits"))) >= 2
