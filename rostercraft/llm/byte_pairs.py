@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +79,23 @@ def pack_block(block: int, ids: list, texts: list[str], buckets: int) -> tuple[i
     return block, packed({"id": pa.array(ids), "words": numbers}), asked
 
 
-def encode_texts(documents: DataFrame, id_column: str, text_column: str, rank_file: str) -> DataFrame:
+def encode_texts(
+    documents: DataFrame,
+    id_column: str,
+    text_column: str,
+    rank_file: str,
+    finish: Callable[[pa.Table], pa.Table] | None = None,
+    columns: str = "ids array<int>",
+) -> DataFrame:
     """The id and the BPE token ids (``ids``, array of int) of every document.
 
     Null and empty texts have no ids.  Repeated rows are encoded each, an empty table
     gives an empty result, and only the id and text columns are read.  Every worker
     machine needs the rank file at the given path.  ``documents`` must give the same
     partitions when computed again, as file scans do.
+
+    ``finish`` may turn each table of ``id`` and ``ids`` into one of ``id`` and other
+    ``columns`` where it is put together, so that long lists of ids need not leave the task.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -115,13 +127,16 @@ def encode_texts(documents: DataFrame, id_column: str, text_column: str, rank_fi
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
             answers = []
             for asked in batch["words"]:
                 words = unpacked(asked.as_py())["word"].to_pylist()
-                known.update((w, coder.encode_ordinary(w)) for w in words if w not in known)
-                answers.append(packed({"ids": pa.array([known[w] for w in words], pa.list_(pa.int32()))}))
+                known.update((w, array("i", coder.encode_ordinary(w)).tobytes()) for w in words if w not in known)
+                coded = [known[w] for w in words]
+                borders = np.cumsum([0, *map(len, coded)]) // 4
+                ids = np.frombuffer(b"".join(coded), np.int32)
+                answers.append(packed({"ids": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids))}))
             yield pa.RecordBatch.from_arrays([batch["block"], batch["bucket"], pa.array(answers, pa.binary())], names=["block", "bucket", "ids"])
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -132,14 +147,15 @@ def encode_texts(documents: DataFrame, id_column: str, text_column: str, rank_fi
             held = unpacked(data)
             texts = [coded.take(words.values).flatten() for words in held["words"]]
             borders = pa.array(np.cumsum([0, *map(len, texts)]), pa.int32())
-            tables.append(pa.table([held["id"], pa.ListArray.from_arrays(borders, pa.concat_arrays(texts))], names=["id", "ids"]))
+            table = pa.table([held["id"], pa.ListArray.from_arrays(borders, pa.concat_arrays(texts))], names=["id", "ids"])
+            tables.append(finish(table) if finish else table)
         return pa.concat_tables(tables)
 
     blocks = rows.mapInArrow(split, "block long, documents binary, words array<binary>").repartition(buckets, "block")
     asked = blocks.mapInArrow(ask, "block long, bucket int, words binary").repartition(buckets, "bucket")
     answers = asked.mapInArrow(encode, "block long, bucket int, ids binary")
     kind = rows.schema["id"].dataType.simpleString()
-    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {kind}, ids array<int>")
+    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {kind}, {columns}")
     return found.withColumnRenamed("id", id_column)
 
 
@@ -156,6 +172,7 @@ def joined(pieces: pa.Array) -> bytes:
     return pieces.buffers()[2][int(borders[pieces.offset]) : int(borders[pieces.offset + len(pieces)])].to_pybytes()
 
 
+@cache
 def token_table(rank_file: str) -> pa.Array:
     """The bytes of every token, at the position of its id."""
     ranks = read_ranks(rank_file)
@@ -165,22 +182,25 @@ def token_table(rank_file: str) -> pa.Array:
     return pa.array(table, pa.large_binary())
 
 
+@cache
+def decimals(size: int) -> pa.Array:
+    """Every id below ``size`` as decimal digits and a comma."""
+    return pa.array([f"{i},".encode() for i in range(size)], pa.large_binary())
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, per document."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(encoded: pa.Table) -> pa.Table:
         tokens = token_table(rank_file)
-        decimals = pa.array([f"{i},".encode() for i in range(len(tokens))], pa.large_binary())
-        for batch in batches:
-            texts = [ids.values for ids in batch["ids"]]
-            columns = [
-                batch["doc_id"],
-                pa.array([len(ids) for ids in texts], pa.int64()),
-                pa.array([hashlib.sha256(joined(decimals.take(ids))[:-1]).hexdigest() for ids in texts]),
-                pa.array([hashlib.sha256(decode_ids(ids, tokens)).hexdigest() for ids in texts]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), "doc_id", "text", rank_file)
-    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        rows = {"id": encoded["id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
+        for listed in encoded["ids"]:
+            ids = listed.values
+            rows["n_tokens"].append(len(ids))
+            rows["ids_sha256"].append(hashlib.sha256(joined(decimals(len(tokens)).take(ids))[:-1]).hexdigest())
+            rows["decoded_sha256"].append(hashlib.sha256(decode_ids(ids, tokens)).hexdigest())
+        return pa.table(rows)
+
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode_texts(read_table(spark, data_dir, "documents"), "doc_id", "text", rank_file, digests, columns)
