@@ -1,9 +1,10 @@
-"""Remove passages that documents share, found by content-defined chunks.
+"""Remove passages that documents share, found by content-defined windows.
 
-A gear rolling hash over the bytes decides where a chunk ends, so chunk borders depend on
-the text nearby and not on its position: an insertion changes the chunks around it and
-leaves the others as they were.  Equal chunks of different documents are found by digest.
-Where chunks in a row were seen in an earlier document, the whole run is cut out.
+A gear rolling hash over the bytes decides where a window starts, so the starts depend on
+the text nearby and not on its position: an insertion changes the windows around it and
+leaves the others as they were.  Every window holds the same number of words.  Equal windows
+of different documents are found by digest, so what is cut stands word for word in one
+earlier document; common phrases from several documents do not add up to a passage.
 """
 
 from __future__ import annotations
@@ -19,15 +20,11 @@ from pyspark.sql import functions as F
 
 from rostercraft.session import read_table
 
-#: Chunks end after one word in so many, on average.
-WORDS_PER_CHUNK = 4
+#: A window starts at one word in so many, on average.
+WORDS_PER_START = 4
 
-#: A chunk has at most so many bytes, also in text whose hash never ends one.
-MAX_CHUNK_BYTES = 512
-
-#: A run of repeated chunks is cut if it has so many words.  The border chunks of a
-#: repeated passage differ, so a passage of 50 words shows as a run of about 42.
-MIN_RUN_WORDS = 20
+#: So many words in a row must be those of an earlier document to be cut.
+WINDOW_WORDS = 20
 
 #: The gear table: a fixed random number for each byte value.
 GEAR = np.random.default_rng(2016).integers(0, 2**64, 256, np.uint64)
@@ -45,38 +42,50 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return total
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Byte positions after which a chunk ends; chunks end with white space if they can."""
-    blank = np.flatnonzero((data == 32) | (data == 10))
-    rolled = gear_hash(data)[blank] >> np.uint64(32)
-    ends = np.append(blank[rolled % np.uint64(WORDS_PER_CHUNK) == 0] + 1, len(data))
-    sizes = np.diff(ends, prepend=0)
-    if sizes.max(initial=0) > MAX_CHUNK_BYTES:
-        starts = ends - sizes
-        more = [np.arange(a + MAX_CHUNK_BYTES, b, MAX_CHUNK_BYTES) for a, b in zip(starts, ends) if b - a > MAX_CHUNK_BYTES]
-        ends = np.concatenate([ends, *more])
-    return np.unique(ends[ends > 0])
-
+def windows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows of a text start and end, as byte positions in order.
 
-def chunk_digests(text: str | None) -> list[int]:
-    """The signed 64-bit digest of each chunk, in order."""
+    The first and the last words of a text always make a window, so copies match throughout.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    blank = np.concatenate([[True], (codes == 32) | (codes - np.uint8(9) < 5), [True]])
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:])
+    ends = np.flatnonzero(~blank[:-1] & blank[1:])
+    last = len(starts) - WINDOW_WORDS
+    if last < 0:
+        return starts[:0], ends[:0]
+    rolled = gear_hash(codes)[starts[: last + 1] - 1] >> np.uint64(32)
+    chosen = rolled % np.uint64(WORDS_PER_START) == 0
+    chosen[[0, last]] = True
+    first = np.flatnonzero(chosen)
+    return starts[first], ends[first + WINDOW_WORDS - 1]
+
+
+def window_digests(text: str | None) -> list[int]:
+    """The signed 64-bit digest of each window, in order."""
     data = (text or "").encode()
-    ends = chunk_ends(np.frombuffer(data, np.uint8)).tolist()
-    return [xxhash.xxh64_intdigest(data[a:b]) - 2**63 for a, b in zip([0, *ends], ends)]
+    starts, ends = windows(data)
+    return [xxhash.xxh64_intdigest(data[a:b]) - 2**63 for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def repeated_runs(text: str, repeated: list[int]) -> list[tuple[int, int]]:
-    """Byte spans of runs of repeated chunks that have enough words.
+def repeated_spans(text: str, repeated: list[int]) -> list[tuple[int, int]]:
+    """Byte spans covered by repeated windows, with the blanks at either end of the text.
 
-    ``repeated`` numbers the chunks that an earlier document has.
+    ``repeated`` numbers the windows that an earlier document has.
     """
     data = text.encode()
-    ends = chunk_ends(np.frombuffer(data, np.uint8))
-    starts = np.append(0, ends[:-1])
-    numbers = np.unique(repeated)
-    runs = np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1)
-    spans = [(int(starts[r[0]]), int(ends[r[-1]])) for r in runs if len(r)]
-    return [(a, b) for a, b in spans if len(data[a:b].split()) >= MIN_RUN_WORDS]
+    starts, ends = windows(data)
+    numbers = np.unique(repeated).astype(np.int64)
+    if not len(numbers):
+        return []
+    starts, ends = starts[numbers], ends[numbers]
+    apart = np.flatnonzero([data[a:b].strip() != b"" for a, b in zip(ends[:-1].tolist(), starts[1:].tolist())])
+    spans = list(zip(starts[np.append(0, apart + 1)].tolist(), ends[np.append(apart, -1)].tolist()))
+    if not data[: spans[0][0]].strip():
+        spans[0] = 0, spans[0][1]
+    if not data[spans[-1][1] :].strip():
+        spans[-1] = spans[-1][0], len(data)
+    return spans
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -98,25 +107,25 @@ def deduplicated_passages(documents: DataFrame, id_column: str, text_column: str
     treated as one document.  An input column named ``removed_spans`` is replaced.
     """
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [chunk_digests(t.as_py()) for t in batch["text"]]
+            found = [window_digests(t.as_py()) for t in batch["text"]]
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             numbers = np.concatenate([np.arange(len(f), dtype=np.int32) for f in found] or [np.empty(0, np.int32)])
-            digests = np.array([d for f in found for d in f], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(digests), batch["id"].take(pa.array(owner)), pa.array(numbers)], names=["digest", "id", "number"])
+            values = np.array([d for f in found for d in f], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(values), batch["id"].take(pa.array(owner)), pa.array(numbers)], names=["digest", "id", "number"])
 
     @F.pandas_udf("text string, spans array<struct<start:int,end:int>>")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         out = []
         for text, numbers in zip(texts, repeated, strict=True):
-            spans = repeated_runs(text, numbers) if text and numbers is not None else []
+            spans = repeated_spans(text, numbers) if text and numbers is not None else []
             out.append((without_spans(text, spans) if spans else text, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "spans"])
 
     documents = documents.drop("removed_spans")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    occurrences = rows.mapInArrow(chunks, f"digest long, id {rows.schema['id'].dataType.simpleString()}, number int")
+    occurrences = rows.mapInArrow(digests, f"digest long, id {rows.schema['id'].dataType.simpleString()}, number int")
     seen = occurrences.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     repeated = occurrences.join(seen.hint("shuffle_hash"), "digest").filter("id > first").groupBy("id").agg(F.collect_list("number").alias("repeated"))
     marked = documents.join(repeated.withColumnRenamed("id", "_id"), F.col(f"`{id_column}`") == F.col("_id"), "left")

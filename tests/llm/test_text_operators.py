@@ -83,9 +83,16 @@ def test_shared_passages_are_cut_once(spark):
     assert passages.deduplicated_passages(frame(spark, []), "doc_id", "text").count() == 0
 
 
-def test_insertions_move_no_other_chunk():
+def test_phrases_of_several_documents_are_no_passage(spark):
+    phrases = [prose(i, 12) for i in range(300, 340)]
+    texts = [f"{prose(i, 30)} {p} {prose(i + 500, 30)}" for i, p in enumerate(phrases)] + [" ".join(phrases)]
+    found = {r["doc_id"]: r["text"] for r in passages.deduplicated_passages(frame(spark, texts), "doc_id", "text").collect()}
+    assert found == dict(enumerate(texts))
+
+
+def test_insertions_move_no_other_window():
     text = prose(3, 4000)
-    before, after = passages.chunk_digests(text), passages.chunk_digests("a few new words " + text)
+    before, after = passages.window_digests(text), passages.window_digests("a few new words " + text)
     assert len(set(before) - set(after)) <= 2
 
 
