@@ -5,6 +5,7 @@ the text nearby and not on its position: an insertion changes the windows around
 leaves the others as they were.  Every window holds the same number of words.  Equal windows
 of different documents are found by digest, so what is cut stands word for word in one
 earlier document; common phrases from several documents do not add up to a passage.
+Text written without blanks is measured by its characters instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,18 @@ WORDS_PER_START = 4
 #: So many words in a row must be those of an earlier document to be cut.
 WINDOW_WORDS = 20
 
+#: What a word, a character that is a syllable or more, and a letter of unspaced text weigh.
+WORD, SYLLABLE, LETTER = 6, 3, 1
+
+#: Characters written without blanks between words, by weight.
+UNSPACED = {
+    LETTER: [(0x0E00, 0x0FFF), (0x1000, 0x107F), (0x1780, 0x17FF)],  # Thai, Lao, Tibetan; Burmese; Khmer
+    SYLLABLE: [(0x3000, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFBF), (0x20000, 0x3FFFF)],  # Chinese and Japanese
+}
+
+#: What follows so many bytes of a word, as in encoded data, counts by letters.
+LONG_WORD = 64
+
 #: The gear table: a fixed random number for each byte value.
 GEAR = np.random.default_rng(2016).integers(0, 2**64, 256, np.uint64)
 
@@ -42,23 +55,60 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return total
 
 
+def unspaced_weights() -> np.ndarray:
+    """The weight of unspaced characters by their first two UTF-8 bytes, 0 for all others."""
+    table = np.zeros(1 << 16, np.uint8)
+    for weight, ranges in UNSPACED.items():
+        for first, last in ranges:
+            for code in range(first, last + 1, 64):
+                lead, second = chr(code).encode()[:2]
+                table[lead << 8 | second] = weight
+    return table
+
+
+UNSPACED_WEIGHTS = unspaced_weights()
+
+
+def units(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and weight of what a text is measured in: words, or characters where blanks are rare."""
+    blank = np.concatenate([[True], (codes == 32) | (codes - np.uint8(9) < 5), [True]])
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:])
+    ends = np.flatnonzero(~blank[:-1] & blank[1:])
+    if (ends - starts).max(initial=0) <= LONG_WORD and codes.max(initial=0) < 0xE0:
+        return starts, ends, np.full(len(starts), WORD)
+    places = np.flatnonzero((codes & 0xC0 != 0x80) & ~blank[1:-1])
+    weights = UNSPACED_WEIGHTS[codes[places].astype(np.int64) << 8 | np.append(codes, 0)[places + 1]].astype(np.int64)
+    after_unspaced = np.append(False, weights[:-1] > 0)
+    words = (weights == 0) & (blank[places] | after_unspaced)
+    word_starts = np.maximum.accumulate(np.where(words | (weights > 0), places, 0))
+    weights[(weights == 0) & (places - word_starts > LONG_WORD)] = LETTER
+    weights[words] = WORD
+    places, weights = places[weights > 0], weights[weights > 0]
+    border = blank[1:].copy()
+    border[places] = True
+    return places, np.flatnonzero(~blank[:-1] & border), weights
+
+
 def windows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the windows of a text start and end, as byte positions in order.
 
     The first and the last words of a text always make a window, so copies match throughout.
     """
     codes = np.frombuffer(data, np.uint8)
-    blank = np.concatenate([[True], (codes == 32) | (codes - np.uint8(9) < 5), [True]])
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:])
-    ends = np.flatnonzero(~blank[:-1] & blank[1:])
-    last = len(starts) - WINDOW_WORDS
-    if last < 0:
+    starts, ends, weights = units(codes)
+    through = np.cumsum(weights)
+    before = through - weights
+    full = WORD * WINDOW_WORDS
+    count = int(np.searchsorted(before, through[-1] - full, "right")) if len(through) else 0
+    if not count:
         return starts[:0], ends[:0]
-    rolled = gear_hash(codes)[starts[: last + 1] - 1] >> np.uint64(32)
-    chosen = rolled % np.uint64(WORDS_PER_START) == 0
-    chosen[[0, last]] = True
+    rolled = gear_hash(codes)[starts[:count] - 1] >> np.uint64(32)
+    chosen = rolled % (WORDS_PER_START * WORD // weights[:count]).astype(np.uint64) == 0
+    chosen[[0, -1]] = True
     first = np.flatnonzero(chosen)
-    return starts[first], ends[first + WINDOW_WORDS - 1]
+    last = np.searchsorted(through, before[first] + full)
+    last[-1] = len(ends) - 1
+    return starts[first], ends[last]
 
 
 def window_digests(text: str | None) -> list[int]:

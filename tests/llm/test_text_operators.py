@@ -90,6 +90,21 @@ def test_phrases_of_several_documents_are_no_passage(spark):
     assert found == dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("first, count", [(0x4E00, 3000), (0x0E01, 46), (0x3041, 80)])
+def test_shared_passages_without_blanks(spark, first, count):
+    """Random Chinese, Thai and Japanese characters."""
+
+    def signs(seed: int, size: int) -> str:
+        chosen = random.Random(seed)
+        return "".join(chr(first + chosen.randrange(count)) for _ in range(size))
+
+    shared, alone = signs(1, 500), [signs(i, 300) for i in range(2, 6)]
+    texts = [alone[0] + shared + alone[1], alone[2] + shared + alone[3], alone[0]]
+    found = [r["text"] for r in passages.deduplicated_passages(frame(spark, texts), "doc_id", "text").orderBy("doc_id").collect()]
+    assert found[0] == texts[0] and len(found[2]) < 100
+    assert found[1].startswith(alone[2]) and found[1].endswith(alone[3]) and len(found[1]) < 750
+
+
 def test_insertions_move_no_other_window():
     text = prose(3, 4000)
     before, after = passages.window_digests(text), passages.window_digests("a few new words " + text)
