@@ -13,6 +13,8 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -42,21 +44,30 @@ LEET = {
 READ_AS_LETTER, DROP_LETTER_SIGN, DROP_SIGN = 0.5, 12.0, 1.0
 DROP_REPEAT, DROP_GAP, KEEP_GAP = 0.1, 0.1, 2.0
 
-#: Where a disguised word may be: letters one by one, a sign between letters or before
-#: them, or a letter three times.
+#: Dropping one of just two equal letters costs more, since many words are written with two.
+DROP_DOUBLE = 3.0
+
 LETTER = r"[^\W\d_]"
-DISGUISED = re.compile(
-    rf"(?P<spaced>(?<!\w){LETTER}(?:[ .*_-]{LETTER}){{2,}}(?!\w))"
-    rf"|{LETTER}[0-9@$!|+(€£*_.-]{{1,3}}{LETTER}|(?<!\S)[0-9@$!|+(€£]{{1,3}}{LETTER}|({LETTER})\2\2"
-)
-TOKEN_END = re.compile(r"\s|$")
+
+#: Letters one by one, with any blanks and signs between them.
+SPACED = re.compile(rf"(?<!\w){LETTER}(?:[\s.*_-]+{LETTER}){{2,}}(?!\w)")
+
+#: A word may be disguised if it has a letter twice in a row, or letters and a digit or sign.
+DOUBLED = re.compile(rf"({LETTER})\1", re.I)
+SIGN = re.compile(r"[0-9@$!|+(€£*_.-]")
 WORD = re.compile(rf"{LETTER}+")
 
+#: Marks around a word that are no part of it.
+EDGES = ".,;:?\"'“”‘’«»)[]{}<>…"
+
 #: Symbols of the character model: 0 for a gap, 1 to 26 for a to z (accents dropped), 27
 #: for any other letter.
 SYMBOLS = 28
 REMEMBERED = 300_000
 
+#: Words with ``*`` are read in pieces of so many characters, which bounds the memory.
+MASKED_PIECE = 1_000
+
 
 def symbol_table() -> np.ndarray:
     table = np.full(0x110000, 27, np.uint8)
@@ -93,28 +104,39 @@ class Restorer:
         pairs = counts.sum(axis=0) + 1.0
         short = pairs / pairs.sum(axis=1, keepdims=True)
         smoothed = (counts + 5 * short[None]) / (counts.sum(axis=2, keepdims=True) + 5)
-        self.cost = (-np.log(smoothed)).tolist()
+        self.costs = -np.log(smoothed)
+        self.cost = self.costs.tolist()
         self.symbols = symbol_table()
         self.known: dict[str, str] = {}
+        self.plain: dict[str, tuple[str, ...]] = {}
 
-    def readings(self, char: str, before: str) -> list[tuple[str, float]]:
-        """What one character may stand for, with costs; the empty text drops it."""
+    def readings(self, char: str, run: int, first: bool) -> list[tuple[str, float]]:
+        """What one character of a run of equal ones may stand for, with costs; the empty text drops it."""
         if char.isalpha():
-            return [(char, 0.0), ("", DROP_REPEAT)] if char == before else [(char, 0.0)]
-        if char in " .*_-":
+            return [(char, 0.0)] if first else [(char, 0.0), ("", DROP_DOUBLE if run == 2 else DROP_REPEAT)]
+        if char == "*":
+            return [("", DROP_GAP), (" ", KEEP_GAP), *((c, READ_AS_LETTER) for c in ascii_lowercase)]
+        if char.isspace() or char in "._-":
             return [("", DROP_GAP), (" ", KEEP_GAP)]
         letters = LEET.get(char, "")
         drop = DROP_LETTER_SIGN if letters else DROP_SIGN
         return [(c, READ_AS_LETTER) for c in letters] + [("", drop), (" ", drop)]
 
+    def steps(self, token: str) -> list[list[tuple[str, float]]]:
+        """The readings of each character of a word."""
+        runs = [(char, len(list(run))) for char, run in groupby(token.lower())]
+        return [self.readings(char, size, i == 0) for char, size in runs for i in range(size)]
+
     def read(self, token: str) -> str:
         """The likeliest reading of a disguised word, in lower case."""
         if token in self.known:
             return self.known[token]
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
-        before = ""
-        for char in token.lower() + "\n":
-            options = [(" ", 0.0)] if char == "\n" else self.readings(char, before)
+        if "*" in token:
+            plain = "".join(self.read_masked(token[i : i + MASKED_PIECE]) for i in range(0, len(token), MASKED_PIECE))
+            return self.remember(token, plain)
+        steps = self.steps(token)
+        for options in [*steps, [(" ", 0.0)]]:
             after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, text) in paths.items():
                 for letter, extra in options:
@@ -125,34 +147,68 @@ class Restorer:
                         state, total, way = (a, b), cost + extra, text
                     if state not in after or total < after[state][0]:
                         after[state] = total, way
-            paths, before = after, char
+            paths = after
         way, letters = min(paths.values(), key=lambda p: p[0])[1], []
         while way:
             way, letter = way
             letters.append(letter)
         plain = "".join(reversed(letters)).strip()
+        return self.remember(token, plain)
+
+    def read_masked(self, token: str) -> str:
+        """The same search over all pairs of symbols at once, since ``*`` may be any letter."""
+        costs = np.full((SYMBOLS, SYMBOLS), np.inf)
+        costs[0, 0] = 0
+        ways = []
+        for options in [*self.steps(token), [(" ", 0.0)]]:
+            letters, extra, drop = {}, np.full(SYMBOLS, np.inf), np.inf
+            for letter, cost in options:
+                if letter:
+                    symbol = int(self.symbols[ord(letter)])
+                    letters[symbol], extra[symbol] = letter, cost
+                else:
+                    drop = cost
+            longer = costs[:, :, None] + self.costs
+            before = longer.argmin(axis=0).astype(np.int8)
+            added, dropped = longer.min(axis=0) + extra, costs + drop
+            ways.append((before, dropped < added, letters))
+            costs = np.minimum(added, dropped)
+        a, b = divmod(int(costs.argmin()), SYMBOLS)
+        found = []
+        for before, dropped, letters in reversed(ways):
+            if not dropped[a, b]:
+                found.append(letters[b])
+                a, b = int(before[a, b]), a
+        return "".join(reversed(found)).strip()
+
+    def remember(self, token: str, plain: str) -> str:
         if len(token) < 40:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             self.known[token] = plain
         return plain
 
-    def restore(self, text: str) -> str:
-        """The text with every disguised word replaced by its likeliest reading."""
-        pieces, done = [], 0
-        for match in DISGUISED.finditer(text):
-            start, end = match.span()
-            if start < done:
-                continue
-            if not match["spaced"]:
-                while start > done and not text[start - 1].isspace():
-                    start -= 1
-                end = TOKEN_END.search(text, end).start()
-                while text[end - 1] in ".,!?;:":
-                    end -= 1
-            pieces += text[done:start], self.read(text[start:end])
-            done = end
-        return "".join([*pieces, text[done:]]) if pieces else text
+    def words(self, text: str) -> set[str]:
+        """The distinct words of a text in lower case, as written and by their likeliest reading."""
+        found: set[str] = set()
+        for token in set(SPACED.sub(lambda m: f" {self.read(m[0].replace('*', ' '))} ", text).split()):
+            plain = self.plain.get(token)
+            if plain is None:
+                plain = self.token_words(token)
+                if len(self.plain) > REMEMBERED:
+                    self.plain.clear()
+                self.plain[token] = plain
+            found.update(plain)
+        return found
+
+    def token_words(self, token: str) -> tuple[str, ...]:
+        written = WORD.findall(token.lower())
+        bare = token.strip(EDGES).rstrip(EDGES + "!?")
+        if bare[:1] == bare[-1:] == "*":  # emphasis around a word
+            bare = bare.strip("*")
+        if written and (DOUBLED.search(bare) or SIGN.search(bare)):
+            written += WORD.findall(self.read(bare).lower())
+        return tuple(written)
 
 
 def word_features(word: str) -> list[str]:
@@ -198,7 +254,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str,
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(shared.value)
         for batch in batches:
-            found = [list(set(WORD.findall(restorer.restore(t.as_py()).lower()))) for t in batch["text"]]
+            found = [list(restorer.words(t.as_py())) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch["toxic"]], names=["words", "toxic"])
 
     folder = fresh_dir(spark, "toxicity-training")
@@ -256,7 +312,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, kept: tuple[str, ..
             scores = []
             for text in batch["text"]:
                 hits: set[int] = set()
-                for word in set(WORD.findall(restorer.restore(text.as_py() or "").lower())):
+                for word in restorer.words(text.as_py() or ""):
                     if word not in known:
                         if len(known) > REMEMBERED:
                             known.clear()

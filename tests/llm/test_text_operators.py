@@ -151,9 +151,10 @@ def test_toxic_words_are_learned_and_restored(spark):
     texts = [prose(i, 40) + (" you grumblef" if i % 4 == 0 else "") for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     asked = [*texts, "you GRUMBLEF", "you gr*mbl3f", "g r u m b l e f", "grumbleeeeef", None, "", prose(999, 30)]
+    asked += ["you grumbl3f", "ggrumblef", "g  r  u  m  b  l  e  f", "you gr*mblef"]
     scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(frame(spark, asked), labels).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(200))
-    assert min(scores[200], scores[202], scores[203]) >= 0.5 > max(scores[204], scores[205], scores[206])
+    assert min(scores[i] for i in (200, 201, 202, 203, 207, 208, 209, 210)) >= 0.5 > max(scores[204], scores[205], scores[206])
     assert toxicity.toxicity_scores(frame(spark, []), labels.limit(0)).count() == 0
 
 
