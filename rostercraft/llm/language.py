@@ -29,8 +29,11 @@ PRIOR_PAGES = 20.0
 #: Trigrams of one text are not independent, so their evidence counts at this share.
 TEXT_WEIGHT = 0.3
 
-#: Languages declared by less than this share of the table are not modelled.
-MIN_SHARE = 0.001
+#: A language is modelled if the texts that declare it have so many trigrams, about 300 words.
+MIN_TRIGRAMS = 2_000
+
+#: Trigrams of so many languages are counted at once; this bounds the memory of a task.
+COUNTED_AT_ONCE = 64
 
 #: A row whose best language is less probable than this is rejected.
 MIN_PROBABILITY = 0.5
@@ -55,26 +58,41 @@ def trigram_buckets(text: str) -> np.ndarray:
     return (mixed >> np.uint32(16)).astype(np.int64)
 
 
-def trigram_model(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log probability of each trigram bucket (line) in each language (column).
+def trigram_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages with enough text, and the log probability of each trigram bucket (line) in each (column).
 
-    Counted over all rows that declare one of the languages.
+    Counted over all rows that declare a language.
     """
 
+    def lines(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for declared, counts in totals.items():
+            (bucket,) = counts.nonzero()
+            yield pa.RecordBatch.from_arrays([pa.array([declared] * len(bucket), pa.string()), pa.array(bucket), pa.array(counts[bucket])], names=["declared", "bucket", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), BUCKETS), np.int64)
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, declared in zip(batch["text"], batch["declared"].to_pylist(), strict=True):
-                totals[languages.index(declared)] += np.bincount(trigram_buckets(text.as_py()), minlength=BUCKETS)
-        language, bucket = totals.nonzero()
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(totals[language, bucket])], names=["language", "bucket", "n"])
+                if declared not in totals:
+                    if len(totals) == COUNTED_AT_ONCE:
+                        yield from lines(totals)
+                        totals = {}
+                    totals[declared] = np.zeros(BUCKETS, np.int64)
+                totals[declared] += np.bincount(trigram_buckets(text.as_py()), minlength=BUCKETS)
+        yield from lines(totals)
 
-    told = rows.filter(F.col("declared").isin(languages) & F.col("text").isNotNull()).select("text", "declared")
+    spark = rows.sparkSession
+    told = rows.filter("declared is not null and text is not null").select("text", "declared")
+    folder = fresh_dir(spark, "language-trigrams")
+    told.mapInArrow(count, "declared string, bucket long, n long").groupBy("declared", "bucket").agg(F.sum("n").alias("n")).write.parquet(folder)
+    summed = spark.read.parquet(folder)
+    languages = sorted(r["declared"] for r in summed.groupBy("declared").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_TRIGRAMS).collect())
     counts = np.full((BUCKETS, len(languages)), 0.5)
-    summed = told.mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    frame = summed.toPandas()  # at most BUCKETS lines a language
-    counts[frame["bucket"], frame["language"]] += frame["n"]
-    return np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    if languages:
+        place = F.array_position(F.array(*[F.lit(x) for x in languages]), F.col("declared")) - 1
+        frame = summed.select(place.alias("language"), "bucket", "n").filter("language >= 0").toPandas()  # at most BUCKETS lines a language
+        counts[frame["bucket"], frame["language"]] += frame["n"]
+    return languages, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
 def text_evidence(rows: DataFrame, model: np.ndarray) -> DataFrame:
@@ -115,10 +133,12 @@ def smoothed(counts: Column, wider: Column) -> Column:
 
 
 def fused(weighed: DataFrame, languages: list[str]) -> DataFrame:
-    """``id``, ``language``, ``probability`` and ``text_language`` of every row of evidence."""
+    """``id``, ``language``, ``probability``, ``text_language`` and ``accepted`` of every row of evidence."""
     size = len(languages)
     even = F.array(*[F.lit(1.0 / size)] * size)
-    seen = weighed.withColumn("p", F.when(F.col("evidence").isNotNull(), probabilities(F.col("evidence"))))
+    # texts in a language without a model are none of the others, so they have no vote
+    modelled = F.col("declared").isNull() | F.col("declared").isin(languages)
+    seen = weighed.withColumn("p", F.when(F.col("evidence").isNotNull() & modelled, probabilities(F.col("evidence"))))
     known = seen.filter("p is not null")
     whole = known.agg(sums("p", size).alias("table_counts"))
     table = F.lit(whole.first()[0]) if known.limit(1).count() else even
@@ -150,13 +170,14 @@ def fused(weighed: DataFrame, languages: list[str]) -> DataFrame:
     for part in ("evidence", "declared_evidence", "suffix_evidence"):
         total = F.zip_with(total, F.coalesce(part, nothing), lambda a, b: a + b)
     names = F.array(*[F.lit(x) for x in languages])
-    scored = rows.select("id", "p", probabilities(total).alias("q"))
+    scored = rows.select("id", "p", F.when(~modelled, F.col("declared")).alias("own"), F.col("evidence").isNotNull().alias("has_letters"), probabilities(total).alias("q"))
     best = F.array_max("q")
     return scored.select(
         "id",
-        F.get(names, (F.array_position("q", best) - 1).cast("int")).alias("language"),
-        best.alias("probability"),
+        F.coalesce("own", F.get(names, (F.array_position("q", best) - 1).cast("int"))).alias("language"),
+        F.when(F.col("own").isNull(), best).alias("probability"),
         F.get(names, (F.array_position("p", F.array_max("p")) - 1).cast("int")).alias("text_language"),
+        (F.col("has_letters") & (F.col("own").isNotNull() | (best >= MIN_PROBABILITY))).alias("accepted"),
     )
 
 
@@ -165,23 +186,23 @@ def identify_languages(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``id``, ``text``, ``declared``, ``suffix``, ``domain`` and ``host``; any may
     be null, which counts as no evidence.  The languages are those that the table itself
-    declares.  Returns ``id``, ``language``, its ``probability``, ``text_language`` (by the
-    text alone) and ``accepted``: false where the text has no letters or the best language
-    is less probable than a half.  Repeated rows are judged each.  A table that declares no
-    language, as an empty one, gives null languages and accepts nothing.
+    declares with enough text for a model.  Returns ``id``, ``language``, its ``probability``,
+    ``text_language`` (by the text alone) and ``accepted``: false where the text has no
+    letters or the best language is less probable than a half.  A row that declares a language
+    without a model keeps it, with null for ``probability`` and ``text_language``.  Repeated
+    rows are judged each.  Where no language has a model, rows that declare none get null and
+    aren't accepted.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("declared", F.lower("declared"))
-    declared = rows.filter("declared is not null").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(200).collect()
-    enough = MIN_SHARE * sum(r["count"] for r in declared)
-    languages = sorted(r["declared"] for r in declared if r["count"] >= enough)
+    languages, model = trigram_model(rows)
     if not languages:
-        return rows.selectExpr("id", "string(null) language", "double(null) probability", "string(null) text_language", "false accepted")
+        has_letters = F.coalesce(F.col("text").rlike(r"[a-zA-Z\x{80}-\x{10FFFF}]"), F.lit(False))
+        accepted = F.col("declared").isNotNull() & has_letters
+        return rows.select("id", F.col("declared").alias("language"), F.expr("double(null) probability"), F.expr("string(null) text_language"), accepted.alias("accepted"))
     folder = fresh_dir(spark, "language-evidence")
-    text_evidence(rows, trigram_model(rows, languages)).write.parquet(folder)
-    found = fused(spark.read.parquet(folder), languages)
-    accepted = F.col("text_language").isNotNull() & (F.col("probability") >= MIN_PROBABILITY)
-    return found.withColumn("accepted", accepted)
+    text_evidence(rows, model).write.parquet(folder)
+    return fused(spark.read.parquet(folder), languages)
 
 
 def visible_text(html: pd.Series) -> pd.Series:

@@ -177,6 +177,20 @@ def test_languages_by_fused_evidence(spark):
     assert language.identify_languages(evidence.limit(0)).count() == 0
 
 
+def test_rare_languages_are_kept(spark):
+    """Invented languages: one in 2,000 rows declares ``cc`` or ``dd``, and ``dd`` has too little text for a model."""
+    chosen = random.Random(4)
+
+    def text(syllables: str, words: int) -> str:
+        return " ".join("".join(chosen.choice(syllables.split()) for _ in range(3)) for _ in range(words))
+
+    rows = [(i, text("ka to mi", 9), "aa") for i in range(6000)]
+    rows += [(6000 + i, text("schu ver ung", 300), "cc") for i in range(3)] + [(6003, text("pel dro", 5), "dd"), (6004, text("schu ver ung", 50), None)]
+    evidence = spark.createDataFrame(rows, "id long, text string, declared string").selectExpr("*", "string(null) suffix", "string(null) domain", "string(null) host")
+    found = {r["id"]: (r["language"], r["accepted"]) for r in language.identify_languages(evidence).filter("id >= 5999").collect()}
+    assert found == {5999: ("aa", True), 6000: ("cc", True), 6001: ("cc", True), 6002: ("cc", True), 6003: ("dd", True), 6004: ("cc", True)}
+
+
 def test_sharding_is_exact_and_repeatable(spark):
     rows = frame(spark, ODD * 5).withColumn("shard", near_duplicates.F.lit("x"))
     found = sharding.shard_rows(rows, 7).toPandas()
