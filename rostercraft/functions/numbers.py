@@ -10,6 +10,8 @@ turned into a double, so long identifiers keep every digit.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,34 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Sign, digits before and after the point, exponent.
 NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 
-# An integer text longer than this does not fit into a cell.
-MAX_DIGITS = 100_000_000
+#: An exponent may add this many digits to an integer text.  Nobody writes longer ids that way,
+#: and a few characters could ask for a text of any size.
+MAX_ADDED_DIGITS = 10_000
+
+#: Stands for an exponent of more digits than can be read.
+FAR = 1 << 40
 
 
 def is_decimal_number(c: Column) -> Column:
     return ws_trim(c).rlike(DECIMAL_NUMBER)
 
 
+def adds_too_many_digits(text: str) -> bool:
+    """Whether a decimal number's exponent asks for more than MAX_ADDED_DIGITS further digits."""
+    sign, whole, fraction, exponent = re.match(NUMBER_PARTS, text).groups()
+    if not exponent or not (whole + fraction).strip("0"):
+        return False
+    digits = exponent.lstrip("+0")  # with at most that many characters, the number is small enough to read
+    added = MAX_ADDED_DIGITS + len(fraction) + 1 if len(digits) > 18 else int(digits or 0)
+    return not exponent.startswith("-") and added - len(fraction) > MAX_ADDED_DIGITS
+
+
 def integer_text(c: Column) -> Column:
     """Canonical integer text of a whole decimal number, else null.
 
     Works on the digits alone: those of the number without its point, of which the
-    exponent says how many stand before it.  A number with more digits than a cell can
-    hold stops the job with a message.
+    exponent says how many stand before it.  A number whose exponent adds more than
+    MAX_ADDED_DIGITS digits gives null.
     """
     text = ws_trim(c)
 
@@ -43,17 +59,15 @@ def integer_text(c: Column) -> Column:
     digits = F.concat(part(2), part(3))
     exponent = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).try_cast("decimal(38,0)")
     negative = part(4).startswith("-")
-    before = F.length(part(2)) + F.coalesce(exponent, F.when(negative, -MAX_DIGITS).otherwise(MAX_DIGITS + 1))
+    before = F.length(part(2)) + F.coalesce(exponent, F.when(negative, -FAR).otherwise(FAR))
     significant = F.length(F.rtrim(digits, F.lit("0")))
-    too_long = F.raise_error(F.concat(F.lit("number has too many digits for a cell: "), F.left(text, F.lit(100))))
     places = F.greatest(before, F.lit(0)).cast("int")
     whole = F.ltrim(F.left(F.rpad(digits, places, "0"), places), F.lit("0"))
     signed = F.concat(F.when(part(1) == "-", "-").otherwise(""), whole)
     return (
         F.when(~is_decimal_number(c), F.lit(None))
         .when(significant == 0, F.lit("0"))
-        .when(significant > before, F.lit(None))
-        .when(before > MAX_DIGITS, too_long)
+        .when((significant > before) | (before - F.length(digits) > MAX_ADDED_DIGITS), F.lit(None))
         .otherwise(signed)
     )
 

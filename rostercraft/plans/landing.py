@@ -33,6 +33,7 @@ from rostercraft.operators.records import flat_output, mapping_error, typed_colu
 from rostercraft.operators.validation import COPIES, ERRORS, annotate, summary_frame
 from rostercraft.session import fresh_dir, read_table
 from rostercraft.sources.detect import UNDETECTED
+from rostercraft.sources.folder import KEY, scan_folder
 from rostercraft.sources.payloads import (
     ID_FIELD,
     file_rows,
@@ -191,7 +192,7 @@ def named_cells(scanned: DataFrame, key: str = "file_id") -> DataFrame:
 
     ``scanned`` was scanned under a contract.  A file's own row (``record`` 0) has no cells.
     """
-    complete = (F.size("missing") == 0) & (F.col("fields") <= F.size("names"))
+    complete = F.col("error").isNull() & (F.size("missing") == 0) & (F.col("fields") <= F.size("names"))
     rows = scanned.where(complete).withColumn("cells", padded_cells(F.col("names"), F.col("cells")))
     id_pos = (F.array_position("names", ID_FIELD) - 1).cast("int")
     rows = rows.withColumn("id_value", canonical_id(F.get(F.col("cells"), id_pos), F.col("numeric_ids")))
@@ -274,17 +275,20 @@ class IngestResult:
         return summary_frame(self.annotated, F.when(F.size(ERRORS) == 0, mapping_error()))
 
 
-def ingest(payloads: DataFrame, out_dir: str, key: str = "file_id", fail_fast: bool = False) -> IngestResult:
+def ingest_scanned(
+    scanned: DataFrame, out_dir: str, key: str = "file_id", fail_fast: bool = False, csv_dir: str | None = None
+) -> IngestResult:
     """Clean, validate and type the rows of every accepted file together.
 
-    Writes to ``out_dir``, which must not hold earlier results: ``groups`` (distinct rows
-    with their messages), ``file_errors``, ``quarantine`` and ``summary`` as Parquet, and
-    ``clean`` as CSV.  With ``fail_fast`` the first rejected file raises
-    :class:`BadFileError` before any row is written.
+    ``scanned`` are files scanned under the employee contract.  Writes to ``out_dir``, which must
+    not hold earlier results: ``groups`` (distinct rows with their messages), ``file_errors``,
+    ``quarantine`` and ``summary`` as Parquet, and the cleaned rows as CSV to ``csv_dir``
+    (``clean`` by default), replacing earlier ones.  With ``fail_fast`` the first rejected file
+    raises :class:`BadFileError` before any row is written.
     """
-    spark = payloads.sparkSession
+    spark = scanned.sparkSession
     groups_dir, errors_dir = os.path.join(out_dir, "groups"), os.path.join(out_dir, "file_errors")
-    scanned = scan(payloads, key, EMPLOYEE).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected_files(scanned, key).write.parquet(errors_dir)
         errors = spark.read.parquet(errors_dir)
@@ -294,12 +298,17 @@ def ingest(payloads: DataFrame, out_dir: str, key: str = "file_id", fail_fast: b
     finally:
         scanned.unpersist()
     result = IngestResult(spark.read.parquet(groups_dir), errors, key)
-    write_csv(result.clean.drop(key, "record"), os.path.join(out_dir, "clean"))
+    write_csv(result.clean.drop(key, "record"), csv_dir or os.path.join(out_dir, "clean"))
     result.quarantine.write.parquet(os.path.join(out_dir, "quarantine"))
     result.summary.write.parquet(os.path.join(out_dir, "summary"))
     return result
 
 
+def ingest(payloads: DataFrame, out_dir: str, key: str = "file_id", fail_fast: bool = False) -> IngestResult:
+    """:func:`ingest_scanned` for a table of payloads."""
+    return ingest_scanned(scan(payloads, key, EMPLOYEE), out_dir, key, fail_fast)
+
+
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole landing-area job; writes all outputs and returns the cleaned rows."""
     payloads = payload_table(read_table(spark, data_dir, "landed_files"))
@@ -351,3 +360,19 @@ def recover_latin1_files(
         fail_on_rejected(errors)
     errors.write.parquet(os.path.join(out, "file_errors"))
     return fitting_records(scanned).select("file_id", "record", "header", "cells")
+
+
+# ------------------------------------------------------------------ folders of files
+
+
+def ingest_folder(spark: SparkSession, folder: str, csv_dir: str | None = None, fail_fast: bool = False, **sizes: int) -> IngestResult:
+    """Clean all files of a folder into one employee dataset, as :func:`ingest` cleans payloads.
+
+    ``folder`` is any folder of CSV and Excel files, large ones included; a file's name there is
+    its key and its name hint.  Of equal rows the first by file name and record is kept.  The
+    cleaned rows are written as CSV to ``csv_dir``, replacing earlier output; the other tables, and
+    without ``csv_dir`` the cleaned rows too, go to a fresh run folder.  ``sizes`` are those of
+    :func:`rostercraft.sources.folder.scan_folder`.
+    """
+    scanned = scan_folder(spark, folder, EMPLOYEE, **sizes)
+    return ingest_scanned(scanned, fresh_dir(spark, "folder"), KEY, fail_fast, csv_dir)

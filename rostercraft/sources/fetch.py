@@ -11,11 +11,17 @@
 
 from __future__ import annotations
 
+import http.client
+import re
 import time
 import urllib.error
 import urllib.request
+from collections import Counter, deque
 from collections.abc import Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +34,19 @@ RETRIES = 3
 DELAY_SECONDS = 2.0
 TIMEOUT_SECONDS = 15.0
 
+#: The host and port of an accepted URL.
+HOST_PATTERN = r"https?://([^/?#]*)"
+
+#: Requests that a task has under way at once, in all and to one host.
+CONNECTIONS = 16
+PER_HOST = 2
+
+#: Tasks that send requests to the same host.
+TASKS_PER_HOST = 8
+
+#: Requests that a task reads ahead.
+BACKLOG = 10_000
+
 
 def url_accepted(url: Column) -> Column:
     return F.coalesce(url.startswith("http://") | url.startswith("https://"), F.lit(False))
@@ -73,30 +92,91 @@ class HttpTransport:
         self.timeout = timeout
 
     def attempt(self, url: str, number: int) -> Answer:
+        """The answer, or what went wrong: a malformed URL or a body cut short is a failure too."""
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                 return Answer(resp.status, None, resp.headers.get("Content-Disposition"), resp.read())
         except urllib.error.HTTPError as exc:
             return Answer(exc.code, f"{exc.code} {exc.reason}")
-        except (urllib.error.URLError, OSError, ValueError) as exc:
-            return Answer(None, str(getattr(exc, "reason", exc)))
+        except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
+            return Answer(None, str(getattr(exc, "reason", exc)) or type(exc).__name__)
+
+    def now(self) -> float:
+        return time.monotonic()
 
     def wait(self, seconds: float) -> None:
         time.sleep(seconds)
 
 
-def run_attempts(url: str, transport, retries: int, delay: float) -> tuple[int, Answer]:
-    """(attempts made, last answer) of the retry loop for one URL."""
-    last = Answer(None, "not attempted")
-    made = 0
-    for number in range(1, retries + 2):
-        if number > 1:
-            transport.wait(delay)
-        last = transport.attempt(url, number)
-        made = number
-        if succeeded(last):
-            break
-    return made, last
+@dataclass
+class Download:
+    """A request on its way: attempts made so far and the last answer."""
+
+    request: int
+    url: str
+    made: int = 0
+    last: Answer | None = None
+
+    @property
+    def host(self) -> str:
+        return re.match(HOST_PATTERN, self.url)[1].lower()
+
+
+def download_all(
+    requests: Iterator[tuple[int, str]],
+    transport,
+    retries: int = RETRIES,
+    delay: float = DELAY_SECONDS,
+    connections: int = CONNECTIONS,
+    per_host: int = PER_HOST,
+) -> Iterator[Download]:
+    """Every request (id, URL) after its first success or last attempt, in the order in which they end.
+
+    A failed request waits for its next attempt while others proceed.  At most ``connections``
+    requests are under way at once, at most ``per_host`` of them to one host, and BACKLOG more are
+    read ahead.
+    """
+    ready: dict[str, deque[Download]] = {}  # by host, those that may be sent now
+    later: list[tuple[float, int, Download]] = []
+    sent: dict[Future, Download] = {}
+    busy: Counter[str] = Counter()
+    known, order, more = 0, count(), True
+    with ThreadPoolExecutor(connections) as pool:
+        while True:
+            while more and known < BACKLOG:
+                request = next(requests, None)
+                more = request is not None
+                if more:
+                    known += 1
+                    new = Download(*request)
+                    ready.setdefault(new.host, deque()).append(new)
+            while later and later[0][0] <= transport.now():
+                again = heappop(later)[2]
+                ready.setdefault(again.host, deque()).append(again)
+            for host in list(ready):
+                while ready[host] and busy[host] < per_host and len(sent) < connections:
+                    job = ready[host].popleft()
+                    busy[host] += 1
+                    sent[pool.submit(transport.attempt, job.url, job.made + 1)] = job
+                if not ready[host]:
+                    del ready[host]
+                if len(sent) == connections:
+                    break
+            if not sent and not later:
+                return
+            pause = max(0.0, later[0][0] - transport.now()) if later else None
+            if not sent:
+                transport.wait(pause)
+                continue
+            for done in wait(sent, pause, FIRST_COMPLETED).done:
+                job = sent.pop(done)
+                busy[job.host] -= 1
+                job.made, job.last = job.made + 1, done.result()
+                if succeeded(job.last) or job.made > retries:
+                    known -= 1
+                    yield job
+                else:
+                    heappush(later, (transport.now() + delay, next(order), job))
 
 
 FETCH_SCHEMA = T.StructType(
@@ -169,25 +249,28 @@ def fetched_live(
 ) -> DataFrame:
     """Results of requests made through ``transport``, such as :class:`HttpTransport`.
 
-    Requests are spread over ``partitions`` tasks, by default as many as a shuffle has, and
-    every answer leaves its task as it arrives, so a task holds one body at a time.
+    Requests are spread over ``partitions`` tasks, by default as many as a shuffle has; those to one
+    host over at most TASKS_PER_HOST, so that no host gets more than that times PER_HOST at
+    once.  Every answer leaves its task as it arrives, so a task holds few bodies at a time.
     """
     tasks = partitions or int(todo.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.binary()]
     names = ["request_id", "url", "attempts", "status", "detail", "content_disposition", "file_id", "content"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request, url in zip(batch["request_id"].to_pylist(), batch["url"].to_pylist(), strict=True):
-                made, last = run_attempts(url, transport, retries, delay)
-                row = (request, url, made, last.status, last.error, last.content_disposition, None, last.body)
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
+        requests = (pair for b in batches for pair in zip(b["request_id"].to_pylist(), b["url"].to_pylist(), strict=True))
+        for job in download_all(requests, transport, retries, delay):
+            last = job.last
+            row = (job.request, job.url, job.made, last.status, last.error, last.content_disposition, None, last.body)
+            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
 
     schema = (
         "request_id long, url string, attempts int, status int, detail string, content_disposition string, "
         "file_id long, content binary"
     )
-    return outcome(todo.repartition(tasks, "request_id").mapInArrow(run, schema))
+    host = F.lower(F.regexp_extract("url", HOST_PATTERN, 1))
+    spread = todo.repartition(tasks, host, F.xxhash64("request_id") % TASKS_PER_HOST)
+    return outcome(spread.select("request_id", "url").mapInArrow(run, schema))
 
 
 def fetch(

@@ -23,7 +23,7 @@ import io
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostercraft.contract import NULL_TOKENS, WHITESPACE, Contract
-from rostercraft.functions.numbers import DECIMAL_NUMBER
+from rostercraft.functions.numbers import DECIMAL_NUMBER, adds_too_many_digits
 from rostercraft.functions.text import null_token_to_null
 from rostercraft.operators.headers import map_names, missing_fields
 from rostercraft.sources.detect import detect
@@ -61,8 +61,8 @@ LONE_CR = re.compile(r"\r(?!\n)")
 BATCH_ROWS = 4096
 
 
-def scan_schema(key: str) -> T.StructType:
-    return T.StructType([T.StructField(key, T.LongType()), *SCAN_FIELDS])
+def scan_schema(key: str, kind: T.DataType = T.LongType()) -> T.StructType:
+    return T.StructType([T.StructField(key, kind), *SCAN_FIELDS])
 
 
 # ------------------------------------------------------------------ per-file decoding
@@ -188,28 +188,42 @@ def parse_error_message(fmt: str, exc: Exception) -> str:
 # ------------------------------------------------------------------ the scan
 
 
-def reads_as_numbers(cells: list[str | None]) -> bool:
-    """True when some cell is present and every present one is a plain decimal number."""
-    present = [c.strip(WHITESPACE) for c in cells if c is not None and c not in NULL_TOKENS]
-    return bool(present) and all(re.fullmatch(DECIMAL_NUMBER, c) for c in present)
+def present_values(cells: Iterable[str | None]) -> list[str]:
+    """Trimmed texts of the cells that don't read as missing."""
+    return [c.strip(WHITESPACE) for c in cells if c is not None and c not in NULL_TOKENS]
+
+
+def are_numbers(values: list[str]) -> bool:
+    return all(re.fullmatch(DECIMAL_NUMBER, v) for v in values)
+
+
+def too_long_id(values: list[str]) -> str | None:
+    """The message for the first of a file's numeric ids that no cell could hold in full."""
+    for value in values:
+        if adds_too_many_digits(value):
+            return f"'{ID_FIELD}' has too many digits: '{value[:100]}'"
+    return None
 
 
 def file_facts(
     fmt: str, header: list[str], records: list[list[str | None]], contract: Contract
-) -> tuple[list[str], list[str], bool]:
-    """What a file's columns map to, the fields they lack, and whether its ids are numbers.
+) -> tuple[list[str], list[str], bool, str | None]:
+    """What a file's columns map to, the fields they lack, whether its ids are numbers, and
+    why the file can't be taken if one of these is too long.
 
     Only CSV files are inferred; workbooks say themselves which cells are numbers.
     """
     names = map_names(header, contract)
-    numeric = False
+    numeric, error = False, None
     if fmt == "csv" and ID_FIELD in names:
         at = names.index(ID_FIELD)
-        numeric = reads_as_numbers([r[at] for r in records if at < len(r) <= len(header)])
-    return names, missing_fields(names, contract), numeric
+        ids = present_values(r[at] for r in records if at < len(r) <= len(header))
+        numeric = bool(ids) and are_numbers(ids)
+        error = too_long_id(ids) if numeric else None
+    return names, missing_fields(names, contract), numeric, error
 
 
-class _Out:
+class ScanRows:
     def __init__(self, schema: pa.Schema):
         self.schema = schema
         self.cols: list[list] = [[] for _ in schema.names]
@@ -229,11 +243,11 @@ class _Out:
         return batch
 
 
-def _arrow_schema(key: str) -> pa.Schema:
+def arrow_schema(key: str, kind: pa.DataType = pa.int64()) -> pa.Schema:
     lst = pa.list_(pa.string())
     return pa.schema(
         [
-            (key, pa.int64()),
+            (key, kind),
             ("arrived", pa.int64()),
             ("record", pa.int64()),
             ("format", pa.string()),
@@ -251,11 +265,10 @@ def _arrow_schema(key: str) -> pa.Schema:
 
 
 def _scan_batches(key: str, contract: Contract | None, encoding: str):
-    schema = _arrow_schema(key)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _Out(schema)
+        out = None
         for batch in batches:
+            out = out or ScanRows(arrow_schema(key, batch[key].type))
             keys = batch.column(key).to_pylist()
             arrivals = batch.column("arrived").to_pylist()
             formats = batch.column("format").to_pylist()
@@ -276,8 +289,10 @@ def _scan_batches(key: str, contract: Contract | None, encoding: str):
                     continue
                 width = len(header)
                 fitting = sum(1 for r in records if len(r) <= width)
-                facts = file_facts(fmt, header, records, contract) if contract else (None, None, None)
-                out.add(k, at, 0, fmt, header, None, width, fitting, size, None, *facts)
+                *facts, refused = file_facts(fmt, header, records, contract) if contract else (None, None, None, None)
+                out.add(k, at, 0, fmt, header, None, width, fitting, size, refused, *facts)
+                if refused:
+                    continue
                 shown = None if contract else header  # the mapped names stand in for the header
                 for n, cells in enumerate(records, start=1):
                     out.add(k, at, n, fmt, shown, cells, len(cells), None, None, None, *facts)
@@ -285,7 +300,7 @@ def _scan_batches(key: str, contract: Contract | None, encoding: str):
                         yield out.flush()
                 if len(out) >= BATCH_ROWS:
                     yield out.flush()
-        if len(out):
+        if out:
             yield out.flush()
 
     return run
@@ -318,8 +333,9 @@ def scan(
     With a ``contract``, rows carry ``names``, ``missing`` and ``numeric_ids`` of their file,
     and record rows have no ``header``.  ``encoding`` is that of CSV files.
     """
+    schema = scan_schema(key, payloads.schema[key].dataType)
     return payloads.select(key, "arrived", "format", "error", "content").mapInArrow(
-        _scan_batches(key, contract, encoding), scan_schema(key)
+        _scan_batches(key, contract, encoding), schema
     )
 
 

@@ -36,14 +36,23 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parque
     df.write.mode("overwrite").format(fmt).save(batch_path(table_dir, batch_id))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def batch_written(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    """Whether an earlier attempt at a micro-batch wrote its rows of an output table in full."""
+    return exists(spark, os.path.join(batch_path(table_dir, batch_id), "_SUCCESS"))
+
+
 def _with_batch(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("batch_id", LongType())])
 
 
 def read_all(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """Every batch's rows of an output table, with ``batch_id`` (empty before any batch)."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if exists(spark, table_dir):
         return spark.read.schema(_with_batch(schema)).parquet(table_dir)
     return spark.createDataFrame([], _with_batch(schema))
 

@@ -4,8 +4,8 @@ Queued requests arrive as Parquet files in a queue folder in request order.  Eac
 micro-batch drops requests that an earlier batch already handled (the ``done``
 state table), fetches the rest with the retry rules of
 :func:`rostercraft.sources.fetch.fetch`, and writes under its batch id the
-``results`` (with bodies), the ``errors`` and the ``done`` request ids.  A replayed
-batch rewrites its own outputs, and recorded requests are never fetched again.
+``results`` (with bodies), the ``errors`` and the ``done`` request ids.  Requests whose
+results are recorded are never fetched again, also not when their batch is replayed.
 """
 
 from __future__ import annotations
@@ -18,23 +18,40 @@ from pyspark.sql import types as T
 
 from rostercraft.session import fresh_dir, read_table
 from rostercraft.sources import fetch as fetching
-from rostercraft.streaming.batches import earlier_batches, read_all, table_stream, write_batch
+from rostercraft.streaming.batches import batch_path, batch_written, earlier_batches, read_all, table_stream, write_batch
 
 DONE_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 RESULT_SCHEMA = T.StructType([f for f in fetching.FETCH_SCHEMA.fields])
 
 
 def process_batch(
-    requests: DataFrame, batch_id: int, out_dir: str, recording: DataFrame, bodies: DataFrame
+    requests: DataFrame, batch_id: int, out_dir: str, recording: DataFrame | None, bodies: DataFrame | None
 ) -> None:
+    """Record the results of a batch's requests.
+
+    A batch that is replayed after its results were written in full takes them as they are.
+    Without a ``recording`` of answers the URLs are fetched over the network.
+    """
+    spark = requests.sparkSession
+    results = os.path.join(out_dir, "results")
+    if not batch_written(spark, results, batch_id):
+        fetch_batch(requests, batch_id, out_dir, recording, bodies)
+    written = spark.read.parquet(batch_path(results, batch_id))
+    write_batch(written.where(F.col("error").isNotNull()).drop("content"), os.path.join(out_dir, "errors"), batch_id)
+    write_batch(written.select("request_id"), os.path.join(out_dir, "done"), batch_id)
+
+
+def fetch_batch(
+    requests: DataFrame, batch_id: int, out_dir: str, recording: DataFrame | None, bodies: DataFrame | None
+) -> None:
+    """Fetch what no earlier batch has, and write the results."""
     spark = requests.sparkSession
     done = earlier_batches(spark, os.path.join(out_dir, "done"), batch_id, DONE_SCHEMA)
     todo = requests.join(done, "request_id", "left_anti")
     fetched = fetching.fetch(todo, recording)
-    write_batch(fetching.with_bodies(fetched, bodies), os.path.join(out_dir, "results"), batch_id)
-    written = spark.read.parquet(os.path.join(out_dir, "results", f"batch_id={batch_id}"))
-    write_batch(written.where(F.col("error").isNotNull()).drop("content"), os.path.join(out_dir, "errors"), batch_id)
-    write_batch(written.select("request_id"), os.path.join(out_dir, "done"), batch_id)
+    if bodies is not None:
+        fetched = fetching.with_bodies(fetched, bodies)
+    write_batch(fetched, os.path.join(out_dir, "results"), batch_id)
 
 
 def start(

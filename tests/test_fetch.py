@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from rostercraft.sources.fetch import Answer, fetch, fetched_live, run_attempts, screen_urls
+from rostercraft.sources.fetch import Answer, HttpTransport, download_all, fetch, fetched_live, screen_urls
 
 REQ = "request_id long, url string"
 ATT = "request_id long, attempt int, status int, error string, content_disposition string, file_id long"
@@ -24,6 +27,9 @@ def stub_transport(failures: int):
                 return Answer(None, "refused")
             return Answer(200, None, 'attachment; filename="a.csv"', url.encode())
 
+        def now(self) -> float:
+            return self.waited
+
         def wait(self, seconds: float) -> None:
             self.waited += seconds
 
@@ -43,8 +49,37 @@ def test_screening_needs_no_request(spark):
 
 def test_retry_loop_waits_between_attempts():
     t = stub_transport(failures=2)
-    made, last = run_attempts("https://h.test/x", t, retries=2, delay=2.0)
-    assert made == 3 and last.status == 200 and t.waited == 4.0
+    (job,) = download_all(iter([(1, "https://h.test/x")]), t, retries=2, delay=2.0)
+    assert job.made == 3 and job.last.status == 200 and t.waited == 4.0
+
+
+def test_failing_requests_wait_together():
+    """Made-up URLs of three hosts, none of which ever answers."""
+    t, under_way, most = stub_transport(failures=9), Counter(), Counter()
+    lock, attempt = threading.Lock(), t.attempt
+
+    def watched(url: str, number: int) -> Answer:
+        host = url.split("/")[2]
+        with lock:
+            under_way[host] += 1
+            most[host] = max(most[host], under_way[host])
+        answer = attempt(url, number)
+        with lock:
+            under_way[host] -= 1
+        return answer
+
+    t.attempt = watched
+    jobs = list(download_all(((n, f"http://h{n % 3}.test/{n}") for n in range(1000)), t, per_host=2))
+    assert sorted(j.request for j in jobs) == list(range(1000)) and {j.made for j in jobs} == {4}
+    assert t.waited <= 6.1 and max(most.values()) <= 2
+
+
+def test_every_malformed_url_is_a_failure():
+    """No request leaves the machine: these URLs can't be sent at all."""
+    urls = ["http://", "http://host/a b", "http://host:99x/", "http://[::1", "https://\x7f/", "http://a\nb/"]
+    jobs = list(download_all(iter(enumerate(urls)), HttpTransport(timeout=1), delay=0.0))
+    assert {j.url for j in jobs} == set(urls)
+    assert all(j.made == 4 and j.last.status is None and j.last.error for j in jobs)
 
 
 def test_live_fetch_spreads_requests_and_returns_bodies(spark):
@@ -102,3 +137,23 @@ def test_disposition_filename(spark):
     df = spark.createDataFrame([(h,) for h in headers], "h string")
     got = [r[0] for r in df.select(disposition_filename(F.col("h"))).collect()]
     assert got == ["employees.csv", "roster.xlsx", "r.xls", "my", None, None]
+
+
+def test_replayed_batch_fetches_nothing_again(spark, tmp_path, monkeypatch):
+    """A made-up batch that stops after its results are written, before it is done."""
+    from rostercraft.streaming import fetch_stream
+
+    fetches = []
+
+    def counted(requests, recording):
+        fetches.append(requests.count())
+        return fetch(requests, recording)
+
+    monkeypatch.setattr(fetch_stream.fetching, "fetch", counted)
+    requests = spark.createDataFrame([(1, "http://h.test/a"), (2, "ftp://h.test/b")], REQ)
+    answers = spark.createDataFrame([(1, 1, 200, None, None, None)], ATT)
+    fetch_stream.fetch_batch(requests, 0, str(tmp_path), answers, None)
+    fetch_stream.process_batch(requests, 0, str(tmp_path), answers, None)
+    fetch_stream.process_batch(requests, 1, str(tmp_path), answers, None)
+    assert fetches == [2, 0]
+    assert fetch_stream.results(spark, str(tmp_path)).count() == 2
