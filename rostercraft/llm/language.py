@@ -39,7 +39,10 @@ COUNTED_AT_ONCE = 64
 MIN_PROBABILITY = 0.5
 
 DECLARED = r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-zA-Z]+)"
-MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+
+#: Elements without visible text, and what ends them.
+HIDDEN = re.compile(r"(?i)<(script|style)\b")
+HIDDEN_ENDS = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style")}
 
 
 def letters(text: str) -> np.ndarray:
@@ -205,9 +208,44 @@ def identify_languages(rows: DataFrame) -> DataFrame:
     return fused(spark.read.parquet(folder), languages)
 
 
+def without_markup(page: str) -> str:
+    """A page's text without tags, scripts, styles and comments.
+
+    What is never closed counts as a tag, or as text if nothing ends that either.  Each end is
+    searched for once at most where there is none, so the time is in proportion to the page.
+    """
+    kept, at, unclosed = [], 0, set()
+
+    def end_of(kind: str, start: int) -> int:
+        if kind in unclosed:
+            return -1
+        if kind in HIDDEN_ENDS:
+            found = HIDDEN_ENDS[kind].search(page, start)
+            end = found.end() if found else -1
+        else:
+            end = page.find(kind, start)
+            end += len(kind) if end >= 0 else 0
+        if end < 0:
+            unclosed.add(kind)
+        return end
+
+    while (start := page.find("<", at)) >= 0:
+        end = -1
+        if page.startswith("<!--", start):
+            end = end_of("-->", start + 4)
+        elif hidden := HIDDEN.match(page, start):
+            end = end_of(hidden[1].lower(), hidden.end())
+        if end < 0:
+            end = end_of(">", start + 1)
+        if end < 0:
+            break
+        kept += [page[at:start], " "]
+        at = end
+    return "".join([*kept, page[at:]])
+
+
 def visible_text(html: pd.Series) -> pd.Series:
-    """A page's text without markup, scripts, styles and comments."""
-    return html.map(lambda page: None if page is None else MARKUP.sub(" ", page))
+    return html.map(lambda page: None if page is None else without_markup(page))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +270,7 @@ def document_languages(documents: DataFrame) -> DataFrame:
         "text",
         F.col("lang").alias("declared"),
         F.lit(None).cast("string").alias("suffix"),
-        F.lit(None).cast("string").alias("domain"),
+        F.col("source").alias("domain"),
         F.col("source").alias("host"),
     )
     return identify_languages(evidence).withColumnRenamed("id", "doc_id")

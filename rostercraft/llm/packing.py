@@ -150,11 +150,11 @@ def pack(documents: DataFrame, id_column: str, text_column: str, tokenizer_file:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of the ``documents`` table packed into sequences of 2048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The pieces of a documents table with a checksum of their ids in place of the ids."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of a documents table with their ``ids`` (little-endian 32-bit numbers) and these' checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = pack(documents, "doc_id", "text", tokenizer, END_ID, SEQUENCE_LENGTH)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")

@@ -1,11 +1,12 @@
-"""Remove passages that documents share, found by content-defined windows.
-
-A gear rolling hash over the bytes decides where a window starts, so the starts depend on
-the text nearby and not on its position: an insertion changes the windows around it and
-leaves the others as they were.  Every window holds the same number of words.  Equal windows
-of different documents are found by digest, so what is cut stands word for word in one
-earlier document; common phrases from several documents do not add up to a passage.
-Text written without blanks is measured by its characters instead.
+"""Remove passages that documents share, found by content-defined chunks.
+
+A gear rolling hash over the bytes decides where a chunk ends and the next one starts, so the
+borders depend on the text nearby and not on its position: an insertion changes the chunks
+around it and leaves the others as they were.  Chunks are known by their digests.  A few words
+are no passage, so neighbouring chunks are taken together until they make a run of some length.
+Runs of equal digests in different documents stand word for word in one earlier document;
+common phrases from several documents do not add up to a passage.  Text written without
+blanks is measured by its characters instead.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 
 from rostercraft.session import read_table
 
-#: A window starts at one word in so many, on average.
-WORDS_PER_START = 4
+#: Words in a chunk, on average and at most.
+CHUNK_WORDS, MOST_WORDS = 4, 64
 
-#: So many words in a row must be those of an earlier document to be cut.
-WINDOW_WORDS = 20
+#: Neighbouring chunks with so many words at least must be those of an earlier document to be cut.
+RUN_WORDS = 20
 
 #: What a word, a character that is a syllable or more, and a letter of unspaced text weigh.
 WORD, SYLLABLE, LETTER = 6, 3, 1
@@ -89,46 +90,55 @@ def units(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, np.flatnonzero(~blank[:-1] & border), weights
 
 
-def windows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where the windows of a text start and end, as byte positions in order.
+def chunk_borders(codes: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The numbers of the units with which chunks start, and the number of units as the last border."""
+    rolled = gear_hash(codes)[starts - 1] >> np.uint64(32)
+    chosen = rolled % (CHUNK_WORDS * WORD // weights).astype(np.uint64) == 0
+    chosen[0] = True
+    borders = np.append(np.flatnonzero(chosen), len(starts))
+    # where the hash finds no border for long, as in repeated signs, chunks are cut by size
+    wide = np.flatnonzero(np.diff(borders) > MOST_WORDS)
+    between = [np.arange(borders[i] + MOST_WORDS, borders[i + 1], MOST_WORDS) for i in wide]
+    return np.sort(np.concatenate([borders, *between])) if len(wide) else borders
 
-    The first and the last words of a text always make a window, so copies match throughout.
+
+def chunk_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each chunk, as byte positions, and the first chunk of each run and the one after it.
+
+    A run starts with every chunk from which there are enough words to the end of the text.
     """
     codes = np.frombuffer(data, np.uint8)
     starts, ends, weights = units(codes)
-    through = np.cumsum(weights)
-    before = through - weights
-    full = WORD * WINDOW_WORDS
-    count = int(np.searchsorted(before, through[-1] - full, "right")) if len(through) else 0
-    if not count:
-        return starts[:0], ends[:0]
-    rolled = gear_hash(codes)[starts[:count] - 1] >> np.uint64(32)
-    chosen = rolled % (WORDS_PER_START * WORD // weights[:count]).astype(np.uint64) == 0
-    chosen[[0, -1]] = True
-    first = np.flatnonzero(chosen)
-    last = np.searchsorted(through, before[first] + full)
-    last[-1] = len(ends) - 1
-    return starts[first], ends[last]
-
-
-def window_digests(text: str | None) -> list[int]:
-    """The signed 64-bit digest of each window, in order."""
+    if not len(starts):
+        return starts, ends, starts, starts
+    borders = chunk_borders(codes, starts, weights)
+    before = np.append(0, np.cumsum(weights))[borders]
+    after = np.searchsorted(before, before + WORD * RUN_WORDS)
+    first = np.flatnonzero(after < len(borders))
+    return starts[borders[:-1]], ends[borders[1:] - 1], first, after[first]
+
+
+def run_digests(text: str | None) -> list[int]:
+    """The signed 64-bit digest of each run, made from those of its chunks, in order."""
     data = (text or "").encode()
-    starts, ends = windows(data)
-    return [xxhash.xxh64_intdigest(data[a:b]) - 2**63 for a, b in zip(starts.tolist(), ends.tolist())]
+    starts, ends, first, after = chunk_runs(data)
+    if not len(first):
+        return []
+    chunks = b"".join([xxhash.xxh64_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
+    return [xxhash.xxh64_intdigest(chunks[8 * a : 8 * b]) - 2**63 for a, b in zip(first.tolist(), after.tolist())]
 
 
 def repeated_spans(text: str, repeated: list[int]) -> list[tuple[int, int]]:
-    """Byte spans covered by repeated windows, with the blanks at either end of the text.
+    """Byte spans covered by repeated runs, with the blanks at either end of the text.
 
-    ``repeated`` numbers the windows that an earlier document has.
+    ``repeated`` numbers the runs that an earlier document has.
     """
     data = text.encode()
-    starts, ends = windows(data)
     numbers = np.unique(repeated).astype(np.int64)
     if not len(numbers):
         return []
-    starts, ends = starts[numbers], ends[numbers]
+    starts, ends, first, after = chunk_runs(data)
+    starts, ends = starts[first[numbers]], ends[after[numbers] - 1]
     apart = np.flatnonzero([data[a:b].strip() != b"" for a, b in zip(ends[:-1].tolist(), starts[1:].tolist())])
     spans = list(zip(starts[np.append(0, apart + 1)].tolist(), ends[np.append(apart, -1)].tolist()))
     if not data[: spans[0][0]].strip():
@@ -159,7 +169,7 @@ def deduplicated_passages(documents: DataFrame, id_column: str, text_column: str
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [window_digests(t.as_py()) for t in batch["text"]]
+            found = [run_digests(t.as_py()) for t in batch["text"]]
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             numbers = np.concatenate([np.arange(len(f), dtype=np.int32) for f in found] or [np.empty(0, np.int32)])
             values = np.array([d for f in found for d in f], np.int64)
@@ -174,13 +184,14 @@ def deduplicated_passages(documents: DataFrame, id_column: str, text_column: str
         return pd.DataFrame(out, columns=["text", "spans"])
 
     documents = documents.drop("removed_spans")
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     occurrences = rows.mapInArrow(digests, f"digest long, id {rows.schema['id'].dataType.simpleString()}, number int")
     seen = occurrences.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     repeated = occurrences.join(seen.hint("shuffle_hash"), "digest").filter("id > first").groupBy("id").agg(F.collect_list("number").alias("repeated"))
-    marked = documents.join(repeated.withColumnRenamed("id", "_id"), F.col(f"`{id_column}`") == F.col("_id"), "left")
-    columns = [F.col("_cut.text").alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns]
-    return marked.withColumn("_cut", cut(F.col(f"`{text_column}`"), "repeated")).select(*columns, F.col("_cut.spans").alias("removed_spans"))
+    whole = documents.select(F.col(f"`{id_column}`").alias("id"), F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"))
+    done = whole.join(repeated, "id", "left").select("row", cut(F.col(f"row.`{text_column}`"), "repeated").alias("cut"))
+    columns = [(F.col("cut.text") if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in documents.columns]
+    return done.select(*columns, F.col("cut.spans").alias("removed_spans"))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

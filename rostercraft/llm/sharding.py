@@ -95,29 +95,36 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 7) -> DataFrame:
         for batch in batches:
             for p in batch["id"].to_pylist():
                 cell, n = np.unique(dealt_cells(matrix.value[p], cells, seed, p), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["_cell", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
 
-    names = [*rows.columns, "_cell", "_lot"]
+    cell_column, lot_column = unused_names(rows.columns, "cell", "lot")
+    names = [*rows.columns, cell_column, lot_column]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    dealt_rows = rows.mapInArrow(deal, f"{fields}, _cell int, _lot long")
-    shard = (F.col("_cell") / cells).cast("int")
-    before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    dealt_rows = rows.mapInArrow(deal, f"{fields}, `{cell_column}` int, `{lot_column}` long")
+    before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         spark.range(len(sizes))
-        .mapInArrow(cell_sizes, "_cell int, n long")
-        .groupBy("_cell")
+        .mapInArrow(cell_sizes, "cell int, n long")
+        .groupBy("cell")
         .agg(F.sum("n").alias("n"))
-        .select("_cell", shard.alias("shard"), "n")
-        .select("_cell", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+        .select("cell", (F.col("cell") / cells).cast("int").alias("shard"), "n")
+        .select("cell", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
-    place = F.row_number().over(Window.partitionBy("_cell").orderBy("_lot", *order_columns(rows)))
-    return (
-        dealt_rows.withColumn("place", place)
-        .join(F.broadcast(starts), "_cell")  # a line per cell: one for every CELL_ROWS rows
-        .select(*[f"`{c}`" for c in rows.columns], "shard", (F.col("start") + F.col("place") - 1).alias("slot"))
+    place = F.row_number().over(Window.partitionBy(cell_column).orderBy(lot_column, *order_columns(rows)))
+    placed = dealt_rows.select(F.struct(*[f"`{c}`" for c in rows.columns]).alias("row"), F.col(cell_column).alias("cell"), place.alias("place"))
+    return placed.join(F.broadcast(starts), "cell").select(  # a line per cell: one for every CELL_ROWS rows
+        *[F.col(f"row.`{c}`").alias(c) for c in rows.columns], "shard", (F.col("start") + F.col("place") - 1).alias("slot")
     )
 
 
+def unused_names(columns: list[str], *names: str) -> list[str]:
+    """The names, with as many ``_`` before them as none of the columns has."""
+    taken = {c.lower() for c in columns}
+    while taken & set(names):
+        names = tuple(f"_{n}" for n in names)
+    return list(names)
+
+
 def order_columns(rows: DataFrame) -> list[str]:
     """The first orderable column, which settles the rare equal lots."""
     simple = [f.name for f in rows.schema if f.dataType.typeName() not in ("map", "variant", "array", "struct")]

@@ -50,7 +50,8 @@ DROP_DOUBLE = 3.0
 LETTER = r"[^\W\d_]"
 
 #: Letters one by one, with any blanks and signs between them.
-SPACED = re.compile(rf"(?<!\w){LETTER}(?:[\s.*_-]+{LETTER}){{2,}}(?!\w)")
+SPACED = re.compile(rf"(?<!\w){LETTER}(?:[\s.*_-]+(?:{LETTER}|[0-9@$!|]))*[\s.*_-]+{LETTER}(?!\w)")
+MASKED_BETWEEN = re.compile(r"(?<=\s)\*(?=\s)")
 
 #: A word may be disguised if it has a letter twice in a row, or letters and a digit or sign.
 DOUBLED = re.compile(rf"({LETTER})\1", re.I)
@@ -65,9 +66,12 @@ EDGES = ".,;:?\"'“”‘’«»)[]{}<>…"
 SYMBOLS = 28
 REMEMBERED = 300_000
 
-#: Words with ``*`` are read in pieces of so many characters, which bounds the memory.
+#: While words with ``*`` are read, the ways back are kept for so many characters at a time.
 MASKED_PIECE = 1_000
 
+#: Stands for a ``*`` that takes the place of a letter for certain.
+MASKED_LETTER = "\N{REPLACEMENT CHARACTER}"
+
 
 def symbol_table() -> np.ndarray:
     table = np.full(0x110000, 27, np.uint8)
@@ -114,6 +118,8 @@ class Restorer:
         """What one character of a run of equal ones may stand for, with costs; the empty text drops it."""
         if char.isalpha():
             return [(char, 0.0)] if first else [(char, 0.0), ("", DROP_DOUBLE if run == 2 else DROP_REPEAT)]
+        if char == MASKED_LETTER:
+            return [(c, READ_AS_LETTER) for c in ascii_lowercase]
         if char == "*":
             return [("", DROP_GAP), (" ", KEEP_GAP), *((c, READ_AS_LETTER) for c in ascii_lowercase)]
         if char.isspace() or char in "._-":
@@ -132,9 +138,8 @@ class Restorer:
         if token in self.known:
             return self.known[token]
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
-        if "*" in token:
-            plain = "".join(self.read_masked(token[i : i + MASKED_PIECE]) for i in range(0, len(token), MASKED_PIECE))
-            return self.remember(token, plain)
+        if "*" in token or MASKED_LETTER in token:
+            return self.remember(token, self.read_masked(token))
         steps = self.steps(token)
         for options in [*steps, [(" ", 0.0)]]:
             after: dict[tuple[int, int], tuple[float, tuple]] = {}
@@ -155,30 +160,48 @@ class Restorer:
         plain = "".join(reversed(letters)).strip()
         return self.remember(token, plain)
 
+    def extended(self, costs: np.ndarray, options: list[tuple[str, float]]) -> tuple[np.ndarray, tuple]:
+        """The costs of all pairs of symbols after one more character, and the ways back."""
+        letters, extra, drop = {}, np.full(SYMBOLS, np.inf), np.inf
+        for letter, cost in options:
+            if letter:
+                symbol = int(self.symbols[ord(letter)])
+                letters[symbol], extra[symbol] = letter, cost
+            else:
+                drop = cost
+        longer = costs[:, :, None] + self.costs
+        before = longer.argmin(axis=0).astype(np.int8)
+        added, dropped = longer.min(axis=0) + extra, costs + drop
+        return np.minimum(added, dropped), (before, dropped < added, letters)
+
     def read_masked(self, token: str) -> str:
-        """The same search over all pairs of symbols at once, since ``*`` may be any letter."""
+        """The same search over all pairs of symbols at once, since ``*`` may be any letter.
+
+        The costs are kept for every MASKED_PIECE characters, from where the ways back are found
+        again when they are needed, so a token of any length is read as a whole in little memory.
+        """
+        steps = [*self.steps(token), [(" ", 0.0)]]
         costs = np.full((SYMBOLS, SYMBOLS), np.inf)
         costs[0, 0] = 0
-        ways = []
-        for options in [*self.steps(token), [(" ", 0.0)]]:
-            letters, extra, drop = {}, np.full(SYMBOLS, np.inf), np.inf
-            for letter, cost in options:
-                if letter:
-                    symbol = int(self.symbols[ord(letter)])
-                    letters[symbol], extra[symbol] = letter, cost
-                else:
-                    drop = cost
-            longer = costs[:, :, None] + self.costs
-            before = longer.argmin(axis=0).astype(np.int8)
-            added, dropped = longer.min(axis=0) + extra, costs + drop
-            ways.append((before, dropped < added, letters))
-            costs = np.minimum(added, dropped)
+        pieces = []
+        for start in range(0, len(steps), MASKED_PIECE):
+            pieces.append((start, costs))
+            ways = []
+            for options in steps[start : start + MASKED_PIECE]:
+                costs, way = self.extended(costs, options)
+                ways.append(way)
         a, b = divmod(int(costs.argmin()), SYMBOLS)
         found = []
-        for before, dropped, letters in reversed(ways):
-            if not dropped[a, b]:
-                found.append(letters[b])
-                a, b = int(before[a, b]), a
+        for start, costs in reversed(pieces):
+            if start != pieces[-1][0]:
+                ways = []
+                for options in steps[start : start + MASKED_PIECE]:
+                    costs, way = self.extended(costs, options)
+                    ways.append(way)
+            for before, dropped, letters in reversed(ways):
+                if not dropped[a, b]:
+                    found.append(letters[b])
+                    a, b = int(before[a, b]), a
         return "".join(reversed(found)).strip()
 
     def remember(self, token: str, plain: str) -> str:
@@ -191,7 +214,7 @@ class Restorer:
     def words(self, text: str) -> set[str]:
         """The distinct words of a text in lower case, as written and by their likeliest reading."""
         found: set[str] = set()
-        for token in set(SPACED.sub(lambda m: f" {self.read(m[0].replace('*', ' '))} ", text).split()):
+        for token in set(SPACED.sub(lambda m: f" {self.read(MASKED_BETWEEN.sub(MASKED_LETTER, m[0]).replace('*', ' '))} ", text).split()):
             plain = self.plain.get(token)
             if plain is None:
                 plain = self.token_words(token)

@@ -9,6 +9,7 @@ text is compared, so that two texts with one digest are never confused.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -48,15 +49,19 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.translate(ASCII_LOWER), slash + path
 
 
-def host_suffixes(host: str) -> list[str]:
-    """The host itself, then each parent domain, longest first."""
-    labels = host.split(".")
-    return [".".join(labels[i:]) for i in range(len(labels))] if host else []
+def host_suffixes(host: str, longest: int) -> list[str]:
+    """The host itself and each parent domain of at most ``longest`` characters, longest first."""
+    first = len(host) - longest
+    starts = [m.end() for m in re.compile(r"\.").finditer(host, max(0, first - 1))]
+    return [host[at:] for at in ([0, *starts] if first <= 0 else starts) if at < len(host)]
 
 
 def pack_rules(rules: list[tuple[str, str, str]]) -> bytes:
-    """The rules as an Arrow file sorted by digest: digest, rule text, verdict, path length."""
-    texts = {host + path: (verdict, len(path)) for verdict, host, path in rules}
+    """The rules as an Arrow file sorted by digest: digest, rule text, verdict, path length.
+
+    Of equal rules the verdict last in the alphabet holds, so that *block* beats *allow*.
+    """
+    texts = {host + path: (verdict, len(path)) for verdict, host, path in sorted(rules)}
     order = sorted(texts, key=xxhash.xxh64_intdigest)
     table = pa.table(
         {
@@ -79,12 +84,13 @@ class RuleIndex:
         table = pa.ipc.open_file(pa.memory_map(path)).read_all()
         self.digests = table["digest"].to_numpy() if len(table) else np.empty(0, np.uint64)
         self.rules, self.verdicts = table["rule"], table["verdict"]
+        self.longest = max(map(len, self.rules.to_pylist()), default=0)
         self.path_lengths = np.unique(table["path_length"].to_numpy()).tolist() if len(table) else []
 
     def candidates(self, host: str, path: str) -> list[str]:
         """Every rule text that would fit this URL, longest first."""
         paths = [path[:n] for n in self.path_lengths if n <= len(path)]
-        return sorted((h + p for h in host_suffixes(host) for p in paths), key=len, reverse=True)
+        return sorted((h + p for h in host_suffixes(host, self.longest) for p in paths), key=len, reverse=True)
 
     def judge(self, urls: list[tuple[str, str]]) -> list[int]:
         """The position of the longest fitting rule of each (host, path), or -1."""
@@ -119,7 +125,7 @@ def judge_urls(pages: DataFrame, id_column: str, url_column: str, rules: DataFra
     """Host, path, deciding rule and verdict of every row of ``pages``.
 
     ``rules`` has the text columns verdict, host and path.  The longest fitting rule
-    wins; of two equally long ones, the one with the longer host.  Where none fits, or
+    wins; of two equally long ones, the one with the longer host, and of equal ones *block*.  Where none fits, or
     the URL is null or has no ``://``, the rule is null and the verdict ``otherwise``.
     Only the id and URL columns are read; repeated rows are judged each.  An empty rule
     table leaves every URL to ``otherwise``.
@@ -160,7 +166,9 @@ def judge_by_join(rows: DataFrame, rules: DataFrame, otherwise: str) -> DataFram
     """
     split = F.udf(split_url, "host string, path string")
     urls = rows.select("id", F.monotonically_increasing_id().alias("row"), split("url").alias("u")).select("id", "row", "u.*")
-    labels = F.split("host", r"\.")
+    longest = rules.agg(F.max(F.length("host"))).first()[0] or 0
+    end = F.right("host", F.lit(longest + 1))  # no rule fits a longer suffix
+    labels = F.split(F.when(F.length("host") <= longest, F.col("host")).otherwise(F.regexp_replace(end, r"^[^.]*\.?", "")), r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     fitting = (
         urls.select("row", "path", F.explode(suffixes).alias("suffix"))
@@ -169,7 +177,7 @@ def judge_by_join(rows: DataFrame, rules: DataFrame, otherwise: str) -> DataFram
         .filter(F.col("path").startswith(F.col("rule_path")))
         .select("row", "verdict", F.concat("suffix", "rule_path").alias("rule"), F.length("suffix").alias("host_length"))
         .groupBy("row")
-        .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "host_length")).alias("best"))
+        .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "host_length", "verdict")).alias("best"))
     )
     return urls.join(fitting, "row", "left").select("id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
 

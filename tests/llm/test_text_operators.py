@@ -105,9 +105,9 @@ def test_shared_passages_without_blanks(spark, first, count):
     assert found[1].startswith(alone[2]) and found[1].endswith(alone[3]) and len(found[1]) < 750
 
 
-def test_insertions_move_no_other_window():
+def test_insertions_move_no_other_run():
     text = prose(3, 4000)
-    before, after = passages.window_digests(text), passages.window_digests("a few new words " + text)
+    before, after = passages.run_digests(text), passages.run_digests("a few new words " + text)
     assert len(set(before) - set(after)) <= 2
 
 
@@ -115,7 +115,7 @@ def test_packing_places_every_token_once(spark, tokenizers):
     from tokenizers import Tokenizer
 
     coder = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
-    pieces = packing.packing_plan(frame(spark, ODD)).toPandas()
+    pieces = packing.packed_pieces(frame(spark, ODD)).toPandas()
     for doc, text in enumerate(ODD):
         ids, at = coder.encode(text or "", add_special_tokens=False).ids + [1], 0
         for piece in pieces[pieces.doc_id == doc].sort_values("start").itertuples():
@@ -129,7 +129,7 @@ def test_packing_places_every_token_once(spark, tokenizers):
         assert sequence.offset.tolist() == [0, *ends[:-1]]
         sizes.append(ends[-1])
     assert set(sizes[:-1]) == {packing.SEQUENCE_LENGTH}
-    assert packing.packing_plan(frame(spark, [])).count() == 0
+    assert packing.packed_pieces(frame(spark, [])).count() == 0
 
 
 def test_byte_pairs_equal_the_tokenizer_and_decode_back(spark, tokenizers):
@@ -158,6 +158,22 @@ def test_toxic_words_are_learned_and_restored(spark):
     assert toxicity.toxicity_scores(frame(spark, []), labels.limit(0)).count() == 0
 
 
+def test_disguises_are_read_together(monkeypatch):
+    """A made-up language of few words, written with spaces, digits and masks at once."""
+    words = "grumbler sneezed wobbly" * 3
+    codes = toxicity.symbol_table()[np.frombuffer(" ".join(words.split() * 50).encode("utf-32-le"), "<u4")]
+    counts = np.zeros((toxicity.SYMBOLS,) * 3, np.int64)
+    np.add.at(counts, (codes[:-2], codes[1:-1], codes[2:]), 1)
+    restorer = toxicity.Restorer(counts)
+    for text in ("g r u m b l e r", "g r u m b l 3 r", "w 0 b b l y", "g r * m b l e r", "w*bbly", "g.r.u.m.b.l.3.r"):
+        assert {"grumbler", "wobbly"} & restorer.words(text), text
+    assert restorer.words("1 2 3 4") == set() and "a" in restorer.words("a 1 2")
+    long = "gr*mbler-sne*zed-w0bbl*-" * 9
+    whole = restorer.read_masked(long)
+    monkeypatch.setattr(toxicity, "MASKED_PIECE", 7)
+    assert restorer.read_masked(long) == whole
+
+
 def test_languages_by_fused_evidence(spark):
     """Two invented languages that differ in their syllables."""
     chosen = random.Random(2)
@@ -228,3 +244,67 @@ def test_url_rules(spark, monkeypatch, bound):
     found = {r[0]: tuple(r)[1:] for r in url_filter.judge_urls(pages, "page_id", "url", rules).collect()}
     assert found == {i: u[1:] for i, u in enumerate(URLS)}
     assert url_filter.judge_urls(pages, "page_id", "url", rules.limit(0)).filter("verdict = 'allow'").count() == len(URLS)
+
+
+def test_markup_goes_in_linear_time():
+    """Made-up pages, some with marks that nothing closes."""
+    page = "a<b>c</b> <!-- x > y -->d<SCRIPT a>if (1 < 2) {}</script >e<style>p{}</style>f < g"
+    assert language.without_markup(page).split() == ["a", "c", "d", "e", "f", "<", "g"]
+    assert language.without_markup("a<!-- b>c<script>d").split() == ["a", "c", "d"]
+    assert language.without_markup("<!--" * 300_000 + "x") == "<!--" * 300_000 + "x"
+    assert language.without_markup("<!-->" * 200_000).strip() == ""
+
+
+def test_sources_tell_apart_texts_alike(spark):
+    """Two made-up languages with the same words; only the source tells them apart."""
+    rows = [(i, prose(i, 60), ("aa", "bb")[i % 2] if i < 60 else None, f"s{i % 2}", 1) for i in range(62)]
+    rows[61] = (61, rows[60][1], None, "s1", 1)
+    found = {r["doc_id"]: r["language"] for r in language.document_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert (found[60], found[61]) == ("aa", "bb")
+
+
+def test_long_hosts_and_equal_rules(spark):
+    rules = [("allow", "x.test", "/a"), ("block", "x.test", "/a"), ("allow", "x.test", "/a")]
+    host = "a." * 300_000
+    for bound in (url_filter.host_suffixes(host + "x.test", 6), url_filter.host_suffixes("x.test", 6)):
+        assert bound == ["x.test", "test"]
+    pages = spark.createDataFrame([(1, f"http://{host}x.test/a"), (2, "http://x.test/b")], "id long, url string")
+    table = spark.createDataFrame(rules, "verdict string, host string, path string")
+    rows = pages.select("id", "url")
+    for found in (url_filter.judge_urls(pages, "id", "url", table), url_filter.judge_by_join(rows, table, "allow")):
+        assert {r["id"]: (r["rule"], r["verdict"]) for r in found.collect()} == {1: ("x.test/a", "block"), 2: (None, "allow")}
+
+
+def test_columns_with_any_name_stay(spark):
+    names = ["place", "start", "cell", "_cell", "lot", "_id", "id", "row", "repeated", "cut", "digest"]
+    rows = [(i, prose(3, 50), *range(i, i + len(names))) for i in range(9)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = [f"`{n}`" for n in ["doc_id", *names]]
+    expected = {(r[0], *r[2:]) for r in rows}
+    assert {tuple(r) for r in sharding.shard_rows(table, 3).select(*kept).collect()} == expected
+    assert {tuple(r) for r in passages.deduplicated_passages(table, "doc_id", "text").select(*kept).collect()} == expected
+
+
+def slow_passages(texts: list[str], words: int) -> list[set[int]]:
+    """The words of each text that lie in a row of so many that an earlier text has too."""
+    seen, found = set(), []
+    for text in texts:
+        own = text.split()
+        runs = [" ".join(own[i : i + words]) for i in range(len(own) - words + 1)]
+        found.append({w for i, r in enumerate(runs) if r in seen for w in range(i, i + words)})
+        seen |= set(runs)
+    return found
+
+
+def test_shared_passages_against_all_runs_of_words(spark):
+    """Made-up texts that share passages of 10 to 90 words: nothing new is cut, little that is shared stays."""
+    chosen, shared = random.Random(8), [prose(1000 + i, 10 + 10 * i) for i in range(9)]
+    texts = [" ".join(x for n in range(3) for x in (prose(chosen.randrange(10**6), 30), chosen.choice(shared))) for _ in range(40)]
+    found = {r["doc_id"]: r["removed_spans"] for r in passages.deduplicated_passages(frame(spark, texts), "doc_id", "text").collect()}
+    due = caught = 0
+    for i, (text, least, most) in enumerate(zip(texts, slow_passages(texts, 50), slow_passages(texts, passages.RUN_WORDS), strict=True)):
+        places = [m.span() for m in re.finditer(r"\S+", text)]
+        cut = {w for w, (a, b) in enumerate(places) if any(s["start"] <= a and b <= s["end"] for s in found[i])}
+        assert cut <= most
+        due, caught = due + len(least), caught + len(least & cut)
+    assert due > 500 and caught > 0.8 * due  # a few words at either end of a passage may stay
