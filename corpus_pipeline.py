@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rostercraft.llm.language import document_languages
 from rostercraft.llm.near_duplicates import near_duplicate_groups
-from rostercraft.llm.packing import packing_plan
+from rostercraft.llm.packing import packed_pieces
 from rostercraft.llm.passages import deduplicated_passages
 from rostercraft.llm.toxicity import learnable_labels, toxicity_scores
 from rostercraft.session import fresh_dir, read_table
@@ -53,8 +53,8 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of fixed length."""
-    return packing_plan(docs)
+    """The pieces of all documents in sequences of fixed length, with their token ids."""
+    return packed_pieces(docs)
 
 
 STAGES = [
