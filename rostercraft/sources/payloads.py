@@ -35,7 +35,7 @@ from rostercraft.functions.numbers import DECIMAL_NUMBER, adds_too_many_digits
 from rostercraft.functions.text import null_token_to_null
 from rostercraft.operators.headers import map_names, missing_fields
 from rostercraft.sources.detect import detect
-from rostercraft.sources.workbook import WorkbookError, read_first_sheet
+from rostercraft.sources.workbook import FirstSheet, WorkbookError
 
 SCAN_FIELDS = [
     T.StructField("arrived", T.LongType()),
@@ -129,22 +129,34 @@ def _blank_row(cells: list[str | None]) -> bool:
     return all(c is None or c == "" for c in cells)
 
 
-def decode_xlsx(content: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Header (sheet row 1) and every later row of the first sheet that holds a cell."""
+class SheetRecords:
+    """The data rows of a workbook's first sheet: every later row that holds a cell."""
+
+    def __init__(self, sheet: FirstSheet):
+        self.sheet, self.head, self.width, self.size = sheet, [], 0, 0
+        for number, cells in sheet:
+            self.width = max(self.width, len(cells))
+            if number == 1:
+                self.head = cells
+            self.size += number > 1 and bool(cells)
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __iter__(self) -> Iterator[list[str | None]]:
+        return (cells for number, cells in self.sheet if number > 1 and cells)
+
+
+def decode_xlsx(content: bytes) -> tuple[list[str], SheetRecords]:
+    """Header (sheet row 1) and every later row of the first sheet that holds a cell.
+
+    The rows are read from the bytes as they are needed, once here for their width.
+    """
     try:
-        rows = read_first_sheet(content)
+        records = SheetRecords(FirstSheet(content))
     except WorkbookError as exc:
         raise ParseError(str(exc)) from exc
-    head: list[str | None] = []
-    body: list[list[str | None]] = []
-    for rnum, cells in rows:
-        if rnum == 1:
-            head = cells
-        elif rnum > 1 and cells:
-            body.append(cells)
-    width = max([len(head), *[len(r) for r in body]]) if (head or body) else 0
-    head = head + [None] * (width - len(head))
-    return header_names(head), body
+    return header_names(records.head + [None] * (records.width - len(records.head))), records
 
 
 def decode_xls(content: bytes) -> tuple[list[str], list[list[str | None]]]:
@@ -288,7 +300,7 @@ def _scan_batches(key: str, contract: Contract | None, encoding: str):
                     out.add(k, at, 0, fmt, None, None, None, 0, size, msg, None, None, None)
                     continue
                 width = len(header)
-                fitting = sum(1 for r in records if len(r) <= width)
+                fitting = sum(len(r) <= width for r in records) if fmt == "csv" else len(records)
                 *facts, refused = file_facts(fmt, header, records, contract) if contract else (None, None, None, None)
                 out.add(k, at, 0, fmt, header, None, width, fitting, size, refused, *facts)
                 if refused:

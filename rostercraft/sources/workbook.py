@@ -15,7 +15,10 @@ import posixpath
 import re
 import zipfile
 import zlib
+from array import array
+from collections.abc import Iterator
 from decimal import Decimal
+from typing import IO
 from xml.etree import ElementTree as ET
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -86,15 +89,43 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    strings = []
-    with zf.open("xl/sharedStrings.xml") as part:
-        for _event, el in ET.iterparse(part):
-            if el.tag == f"{MAIN}si":
+class SharedStrings:
+    """The workbook's table of strings, as one run of bytes and where each string ends."""
+
+    def __init__(self):
+        self.data = bytearray()
+        self.ends = array("Q", [0])
+
+    def append(self, text: str) -> None:
+        self.data += text.encode("utf-8", "surrogatepass")
+        self.ends.append(len(self.data))
+
+    def __getitem__(self, number: int) -> str:
+        if not 0 <= number < len(self.ends) - 1:
+            raise IndexError(f"no shared string {number}")
+        return self.data[self.ends[number] : self.ends[number + 1]].decode("utf-8", "surrogatepass")
+
+
+def elements(part: IO[bytes], tag: str) -> Iterator[ET.Element]:
+    """Every element of one kind as it is read; what was read before is dropped."""
+    open_elements: list[ET.Element] = []
+    for event, el in ET.iterparse(part, events=("start", "end")):
+        if event == "start":
+            open_elements.append(el)
+            continue
+        open_elements.pop()
+        if el.tag == tag:
+            yield el
+            if open_elements:
+                open_elements[-1].clear()
+
+
+def _shared_strings(zf: zipfile.ZipFile) -> SharedStrings:
+    strings = SharedStrings()
+    if "xl/sharedStrings.xml" in zf.namelist():
+        with zf.open("xl/sharedStrings.xml") as part:
+            for el in elements(part, f"{MAIN}si"):
                 strings.append("".join(t.text or "" for t in el.iter(f"{MAIN}t")))
-                el.clear()
     return strings
 
 
@@ -124,43 +155,46 @@ def number_text(value: float | str) -> str:
     return repr(float(value))
 
 
-def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
-    """(sheet row number, cell texts by column) for every row of the first sheet.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, ArithmeticError, IndexError, OSError, EOFError)
+
+
+class FirstSheet:
+    """The rows of a workbook's first sheet, read anew each time they are gone through.
 
-    Missing and error cells are None; strings are verbatim.
+    At any time there is one row in memory, beside the workbook's bytes and its shared strings.
     """
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        path = _first_sheet_path(zf)
-        date1904 = _date1904(zf)
-        date_styles = _date_styles(zf)
-        strings = _shared_strings(zf)
-        sheet = zf.open(path)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError) as exc:
-        raise WorkbookError(str(exc) or type(exc).__name__) from exc
-
-    rows: list[tuple[int, list[str | None]]] = []
-    next_row = 1
-    try:
-        for _event, el in ET.iterparse(sheet, events=("end",)):
-            if el.tag != f"{MAIN}row":
-                continue
-            rnum = int(el.get("r", next_row))
-            next_row = rnum + 1
-            cells: dict[int, str | None] = {}
-            next_col = 0
-            for c in el.iter(f"{MAIN}c"):
-                ref = c.get("r")
-                m = _CELL_REF.match(ref or "")
-                col = _column_index(m.group(1)) if m else next_col
-                next_col = col + 1
-                cells[col] = _cell_text(c, strings, date_styles, date1904)
-            width = max(cells) + 1 if cells else 0
-            rows.append((rnum, [cells.get(i) for i in range(width)]))
-            el.clear()
-    except (zipfile.BadZipFile, zlib.error, ET.ParseError, ValueError, ArithmeticError, IndexError, EOFError) as exc:
-        raise WorkbookError(str(exc) or type(exc).__name__) from exc
-    return rows
+
+    def __init__(self, content: bytes):
+        try:
+            self.book = zipfile.ZipFile(io.BytesIO(content))
+            self.path = _first_sheet_path(self.book)
+            self.date1904 = _date1904(self.book)
+            self.date_styles = _date_styles(self.book)
+            self.strings = _shared_strings(self.book)
+        except READ_ERRORS as exc:
+            raise WorkbookError(str(exc) or type(exc).__name__) from exc
+
+    def __iter__(self) -> Iterator[tuple[int, list[str | None]]]:
+        """Sheet row number and cell texts by column; missing and error cells are None."""
+        next_row = 1
+        try:
+            with self.book.open(self.path) as sheet:
+                for row in elements(sheet, f"{MAIN}row"):
+                    number = int(row.get("r", next_row))
+                    next_row = number + 1
+                    yield number, self.cells(row)
+        except READ_ERRORS as exc:
+            raise WorkbookError(str(exc) or type(exc).__name__) from exc
+
+    def cells(self, row: ET.Element) -> list[str | None]:
+        cells: dict[int, str | None] = {}
+        next_col = 0
+        for c in row.iter(f"{MAIN}c"):
+            m = _CELL_REF.match(c.get("r") or "")
+            col = _column_index(m.group(1)) if m else next_col
+            next_col = col + 1
+            cells[col] = _cell_text(c, self.strings, self.date_styles, self.date1904)
+        return [cells.get(i) for i in range(max(cells) + 1)] if cells else []
 
 
 def _cell_text(c, strings, date_styles, date1904) -> str | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ def test_xlsx_first_sheet_cells():
     content = build_xlsx(rows, date_style_cells={"D2", "D5"})
     header, body = decode_xlsx(content)
     assert header == ["emp_id", "First Name", "Unnamed: 2", "Hired", "Unnamed: 4"]
-    assert body == [
+    assert len(body) == 5 and list(body) == [
         ["10001610", "Be", "N/A", "1976-04-18"],
         ["7", None, None, None],
         ["1.5", "True", None, None],
@@ -135,6 +136,19 @@ def test_xlsx_first_sheet_cells():
     ]
 
 
+def test_xlsx_memory_does_not_grow_with_rows():
+    def peak(rows: int) -> int:
+        content = build_xlsx({1: {"A": "id", "B": "name"}, **{n: {"A": n, "B": ("shared", f"N{n % 50}")} for n in range(2, rows + 2)}})
+        tracemalloc.start()
+        header, body = decode_xlsx(content)
+        assert len(body) == rows and sum(1 for _ in body) == rows
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(20_000) < peak(1_000) + 300_000
+
+
 def test_xlsx_date_systems():
     assert serial_to_date(27868, False) == dt.date(1976, 4, 18)
     assert serial_to_date(61, False) == dt.date(1900, 3, 1)
