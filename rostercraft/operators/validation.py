@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE, Contract
@@ -23,9 +23,11 @@ from rostercraft.functions.dates import parse_date_cell
 from rostercraft.functions.rules import error_messages
 from rostercraft.functions.text import canonical_cell, ws_trim
 from rostercraft.operators.headers import align_columns
+from rostercraft.operators.positions import with_positions
 
 ERRORS = "errors"
 COPIES = "copies"
+FIRST_POSITION = "first_position"
 
 
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,7 +82,7 @@ def annotate(
     return df.withColumn(ERRORS, messages)
 
 
-def validate_table(df: DataFrame, contract: Contract = EMPLOYEE) -> DataFrame:
+def validate_table(df: DataFrame, contract: Contract = EMPLOYEE, positions: bool = False) -> DataFrame:
     """The distinct rows of any table with ``copies`` and ``errors`` under a contract.
 
     Columns are renamed onto the contract; others are kept, and one named ``copies`` or
@@ -90,9 +92,13 @@ def validate_table(df: DataFrame, contract: Contract = EMPLOYEE) -> DataFrame:
     are valid dates, numbers never are.  Rows are copies if they are equal in every column,
     so all columns must be of types that Spark can group by.  Fails before reading rows if
     a field of the contract has no column.  An empty table gives an empty result.
+
+    With ``positions`` the table must be read from files, and ``first_position`` tells where
+    in them (from 0) the first of each row's copies is; see :func:`with_positions`.
     """
     aligned = align_columns(df, contract)
-    aligned = aligned.withColumnsRenamed({c: f"input_{c}" for c in (COPIES, ERRORS)})
+    added = (COPIES, ERRORS, FIRST_POSITION) if positions else (COPIES, ERRORS)
+    aligned = aligned.withColumnsRenamed({c: f"input_{c}" for c in added})
     types = dict(aligned.dtypes)
 
     def tidy(name: str) -> Column:
@@ -103,7 +109,11 @@ def validate_table(df: DataFrame, contract: Contract = EMPLOYEE) -> DataFrame:
         return F.when(~F.isnan(col), col) if types[name] in ("double", "float") else col
 
     rows = aligned.select(*[tidy(c).alias(c) for c in aligned.columns])
-    groups = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count("*").alias(COPIES))
+    found = [F.count("*").alias(COPIES)]
+    if positions:
+        rows = with_positions(rows, FIRST_POSITION)
+        found.append(F.min(FIRST_POSITION).alias(FIRST_POSITION))
+    groups = rows.groupBy(*[F.col(f"`{c}`") for c in aligned.columns]).agg(*found)
     values = {f: canonical_cell(F.col(f), types[f]) for f in contract.names}
     dates = {f.name: parse_date_cell(F.col(f.name), types[f.name], contract.date_formats) for f in contract.fields if f.rule == "date_format"}
     return annotate(groups, contract, values, dates)
@@ -120,18 +130,34 @@ def quarantine_rows(annotated: DataFrame, joined_as: str | None = None) -> DataF
     return bad
 
 
-def summary_frame(annotated: DataFrame, mapping_error: Column | None = None) -> DataFrame:
-    """One-row run summary from annotated groups carrying ``copies`` and ``errors``.
+def summary_counts(mapping_error: Column | None = None) -> list[Column]:
+    """The four counts of a run, as aggregates over groups carrying ``copies`` and ``errors``.
 
     total = input rows = valid + invalid + duplicates removed.  A clean group that
     cannot be typed (``mapping_error`` not null) counts as invalid.
     """
     maps = F.lit(True) if mapping_error is None else mapping_error.isNull()
     valid = (F.size(ERRORS) == 0) & maps
-    agg = annotated.agg(
+    return [
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("total_records"),
         F.count_if(valid).cast("long").alias("valid_records"),
         F.count_if(~valid).cast("long").alias("invalid_records"),
         F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).cast("long").alias("duplicates_removed"),
-    )
-    return agg
+    ]
+
+
+def summary_frame(annotated: DataFrame, mapping_error: Column | None = None) -> DataFrame:
+    """One-row run summary (:func:`summary_counts`) of annotated groups."""
+    return annotated.agg(*summary_counts(mapping_error))
+
+
+def write_counted(annotated: DataFrame, folder: str, mapping_error: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write annotated groups as Parquet; returns them as written, and their run summary.
+
+    The job that writes the groups also counts them, so nothing is read again for the summary.
+    """
+    spark, seen = annotated.sparkSession, Observation()
+    annotated.observe(seen, *summary_counts(mapping_error)).write.parquet(folder)
+    counts = seen.get
+    summary = spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts))
+    return spark.read.parquet(folder), summary

@@ -30,7 +30,7 @@ from rostercraft.operators.headers import (
     normalize_header,
 )
 from rostercraft.operators.records import flat_output, mapping_error, typed_columns
-from rostercraft.operators.validation import COPIES, ERRORS, annotate, summary_frame
+from rostercraft.operators.validation import COPIES, ERRORS, annotate, write_counted
 from rostercraft.session import fresh_dir, read_table
 from rostercraft.sources.detect import UNDETECTED
 from rostercraft.sources.folder import KEY, scan_folder
@@ -255,8 +255,9 @@ def fail_on_rejected(errors: DataFrame, key: str = "file_id") -> None:
 class IngestResult:
     """The outputs of one ingest run, read from the tables that it wrote."""
 
-    def __init__(self, annotated: DataFrame, errors: DataFrame, key: str):
+    def __init__(self, annotated: DataFrame, summary: DataFrame, errors: DataFrame, key: str):
         self.annotated = annotated
+        self.summary = summary
         self.errors = errors
         self.key = key
 
@@ -270,10 +271,6 @@ class IngestResult:
         bad = self.annotated.where(F.size(ERRORS) > 0)
         return bad.select(self.key, "record", F.array_join(ERRORS, "; ").alias("validation_errors"))
 
-    @property
-    def summary(self) -> DataFrame:
-        return summary_frame(self.annotated, F.when(F.size(ERRORS) == 0, mapping_error()))
-
 
 def ingest_scanned(
     scanned: DataFrame, out_dir: str, key: str = "file_id", fail_fast: bool = False, csv_dir: str | None = None
@@ -294,10 +291,11 @@ def ingest_scanned(
         errors = spark.read.parquet(errors_dir)
         if fail_fast:
             fail_on_rejected(errors, key)
-        annotate(first_copies(bound_rows(scanned, key), key)).write.parquet(groups_dir)
+        found = annotate(first_copies(bound_rows(scanned, key), key))
+        groups, summary = write_counted(found, groups_dir, F.when(F.size(ERRORS) == 0, mapping_error()))
     finally:
         scanned.unpersist()
-    result = IngestResult(spark.read.parquet(groups_dir), errors, key)
+    result = IngestResult(groups, summary, errors, key)
     write_csv(result.clean.drop(key, "record"), csv_dir or os.path.join(out_dir, "clean"))
     result.quarantine.write.parquet(os.path.join(out_dir, "quarantine"))
     result.summary.write.parquet(os.path.join(out_dir, "summary"))

@@ -27,6 +27,7 @@ from rostercraft.operators.validation import (
     annotate,
     dedup_first,
     summary_frame,
+    write_counted,
     trim_columns,
 )
 from rostercraft.session import read_table
@@ -537,10 +538,11 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class CleanRun:
-    """Outputs of one cleaning run over a raw roster table, lazy over one persisted frame."""
+    """Outputs of one cleaning run over a raw roster table, read from its written groups."""
 
-    def __init__(self, annotated: DataFrame):
+    def __init__(self, annotated: DataFrame, summary: DataFrame):
         self.annotated = annotated
+        self.summary = summary
 
     @property
     def clean(self) -> DataFrame:
@@ -552,28 +554,25 @@ class CleanRun:
         bad = self.annotated.where(F.size(ERRORS) > 0)
         return bad.select(*_group_columns(bad), F.array_join(ERRORS, "; ").alias("validation_errors"))
 
-    @property
-    def summary(self) -> DataFrame:
-        return summary_frame(self.annotated, F.when(F.size(ERRORS) == 0, mapping_error()))
-
 
 def clean_roster(raw: DataFrame, out_dir: str | None = None, contract: Contract = EMPLOYEE) -> CleanRun:
     """Map, check, trim, dedup, validate, split and type a raw roster table.
 
-    Fails before reading rows when a required column is absent.  The annotated groups
-    are persisted once so the clean, quarantine and summary outputs share one scan and
-    one exchange.  With ``out_dir`` the outputs are written there: ``clean`` as CSV,
-    ``quarantine`` as CSV with joined messages, ``summary`` as a one-row CSV.
+    Fails before reading rows when a required column is absent.  The annotated groups are
+    written once, to a new folder under the session's shared one; the counts of the summary
+    are taken while they are written, and the other outputs read them.  With ``out_dir`` the
+    outputs are written there: ``clean`` as CSV, ``quarantine`` as CSV with joined messages,
+    ``summary`` as a one-row CSV.
     """
-    from pyspark import StorageLevel
+    import os
 
+    from rostercraft.session import fresh_dir
     from rostercraft.sources.sinks import write_csv
 
-    annotated = validated_groups(raw, contract).persist(StorageLevel.MEMORY_AND_DISK)
-    run = CleanRun(annotated)
+    groups = fresh_dir(raw.sparkSession, "roster-groups")
+    untyped = F.when(F.size(ERRORS) == 0, mapping_error())
+    run = CleanRun(*write_counted(validated_groups(raw, contract), groups, untyped))
     if out_dir is not None:
-        import os
-
         write_csv(run.clean, os.path.join(out_dir, "clean"))
         write_csv(run.quarantine, os.path.join(out_dir, "quarantine"))
         write_csv(run.summary, os.path.join(out_dir, "summary"))

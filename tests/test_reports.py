@@ -11,6 +11,7 @@ import duckdb
 from compare import assert_same, spark_rows
 from rostercraft.plans import master, roster
 from rostercraft.plans import roster_sql as S
+from rostercraft.session import read_table
 
 UTC = dt.timezone.utc
 ROSTER_COLUMNS = (
@@ -166,3 +167,13 @@ def test_master_drift(spark):
     )
     assert spark_rows(got) == spark_rows(expected)
     assert_same(got, _duck(folder), S.MASTER_DRIFT_SQL)
+
+
+def test_cleaning_run_counts_while_it_writes(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "roster_rows")
+    run = roster.clean_roster(raw, str(tmp_path / "run"))
+    assert run.summary.collect() == roster.run_summary(spark, small_dir).collect()
+    written = spark.read.option("header", True).csv(str(tmp_path / "run" / "summary")).first()
+    assert {k: int(v) for k, v in written.asDict().items()} == run.summary.first().asDict()
+    assert run.clean.count() + run.quarantine.count() == run.annotated.count()
+    assert tuple(roster.clean_roster(raw.limit(0)).summary.first()) == (0, 0, 0, 0)

@@ -57,3 +57,24 @@ def test_contract_sets_fields_tokens_and_dates(spark):
 def test_absent_column_fails_before_rows_are_read(spark):
     with pytest.raises(MissingColumnsError):
         validate_table(spark.createDataFrame([(1,)], "id int"))
+
+
+def test_positions_follow_the_files_however_they_are_split(spark, tmp_path):
+    path = str(tmp_path / "notes")
+    # made-up notes: each one occurs at the numbers n, n + 700 and so on
+    rows = spark.range(0, 5000, 1, 3).selectExpr("concat('note ', id % 700) AS text", "'x' AS first_position")
+    contract = Contract(fields=(Field("text"),))
+    expected = {(f"note {n}", n, len(range(n, 5000, 700))) for n in range(700)}
+    for kind in ("parquet", "csv"):
+        rows.write.format(kind).option("header", True).save(f"{path}-{kind}")
+        for size in ("2000", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            try:
+                table = spark.read.option("header", True).format(kind).load(f"{path}-{kind}")
+                found = validate_table(table, contract, positions=True)
+                assert found.columns == ["text", "input_first_position", "copies", "first_position", "errors"]
+                assert {(r.text, r.first_position, r.copies) for r in found.collect()} == expected
+            finally:
+                spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(ValueError, match="read from files"):
+        validate_table(spark.createDataFrame([("a",)], "text string"), contract, positions=True)
