@@ -109,6 +109,7 @@ class Restorer:
         short = pairs / pairs.sum(axis=1, keepdims=True)
         smoothed = (counts + 5 * short[None]) / (counts.sum(axis=2, keepdims=True) + 5)
         self.costs = -np.log(smoothed)
+        self.by_last = np.ascontiguousarray(self.costs.transpose(2, 0, 1))
         self.cost = self.costs.tolist()
         self.symbols = symbol_table()
         self.known: dict[str, str] = {}
@@ -133,15 +134,31 @@ class Restorer:
         runs = [(char, len(list(run))) for char, run in groupby(token.lower())]
         return [self.readings(char, size, i == 0) for char, size in runs for i in range(size)]
 
+    def undecided(self, token: str) -> tuple[str, list[list[tuple[str, float]]], str]:
+        """The steps from the first to the last with a choice, and the letters before and after.
+
+        Two more steps are kept at the end, since a choice changes the costs of the next two.
+        """
+        steps = [*self.steps(token), [(" ", 0.0)]]
+        choices = [i for i, options in enumerate(steps) if len(options) > 1] or [len(steps)]
+        start, stop = choices[0], choices[-1] + 3
+        before, after = ("".join(options[0][0] for options in part) for part in (steps[:start], steps[stop:]))
+        return before, steps[start:stop], after
+
+    def state(self, text: str) -> tuple[int, int]:
+        """The symbols of the last two characters."""
+        a, b = ([0, 0] + [int(self.symbols[ord(c)]) for c in text[-2:]])[-2:]
+        return a, b
+
     def read(self, token: str) -> str:
         """The likeliest reading of a disguised word, in lower case."""
         if token in self.known:
             return self.known[token]
-        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         if "*" in token or MASKED_LETTER in token:
             return self.remember(token, self.read_masked(token))
-        steps = self.steps(token)
-        for options in [*steps, [(" ", 0.0)]]:
+        before, steps, rest = self.undecided(token)
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {self.state(before): (0.0, ())}
+        for options in steps:
             after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, text) in paths.items():
                 for letter, extra in options:
@@ -157,21 +174,29 @@ class Restorer:
         while way:
             way, letter = way
             letters.append(letter)
-        plain = "".join(reversed(letters)).strip()
+        plain = "".join([before, *reversed(letters), rest]).strip()
         return self.remember(token, plain)
 
     def extended(self, costs: np.ndarray, options: list[tuple[str, float]]) -> tuple[np.ndarray, tuple]:
         """The costs of all pairs of symbols after one more character, and the ways back."""
-        letters, extra, drop = {}, np.full(SYMBOLS, np.inf), np.inf
+        letters, extra, drop = {}, {}, np.inf
         for letter, cost in options:
             if letter:
                 symbol = int(self.symbols[ord(letter)])
                 letters[symbol], extra[symbol] = letter, cost
             else:
                 drop = cost
-        longer = costs[:, :, None] + self.costs
-        before = longer.argmin(axis=0).astype(np.int8)
-        added, dropped = longer.min(axis=0) + extra, costs + drop
+        before, added = np.zeros((SYMBOLS, SYMBOLS), np.int8), np.full((SYMBOLS, SYMBOLS), np.inf)
+        if len(letters) == 1:  # most characters are letters that stand for themselves
+            (last,) = letters
+            longer = costs + self.by_last[last]
+            before[:, last], added[:, last] = longer.argmin(axis=0), longer.min(axis=0) + extra[last]
+        elif letters:
+            last = list(letters)
+            longer = costs + self.by_last[last]
+            before[:, last] = longer.argmin(axis=1).T
+            added[:, last] = longer.min(axis=1).T + list(extra.values())
+        dropped = costs + drop
         return np.minimum(added, dropped), (before, dropped < added, letters)
 
     def read_masked(self, token: str) -> str:
@@ -180,9 +205,9 @@ class Restorer:
         The costs are kept for every MASKED_PIECE characters, from where the ways back are found
         again when they are needed, so a token of any length is read as a whole in little memory.
         """
-        steps = [*self.steps(token), [(" ", 0.0)]]
+        first, steps, rest = self.undecided(token)
         costs = np.full((SYMBOLS, SYMBOLS), np.inf)
-        costs[0, 0] = 0
+        costs[self.state(first)] = 0
         pieces = []
         for start in range(0, len(steps), MASKED_PIECE):
             pieces.append((start, costs))
@@ -202,7 +227,7 @@ class Restorer:
                 if not dropped[a, b]:
                     found.append(letters[b])
                     a, b = int(before[a, b]), a
-        return "".join(reversed(found)).strip()
+        return "".join([first, *reversed(found), rest]).strip()
 
     def remember(self, token: str, plain: str) -> str:
         if len(token) < 40:
