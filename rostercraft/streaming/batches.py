@@ -3,14 +3,16 @@
 Every output of micro-batch ``b`` is written to ``<table>/batch_id=<b>`` with
 overwrite, so a batch that Structured Streaming replays after a failure or a stop
 replaces its own earlier attempt instead of adding to it.  State that later batches
-need (keys already seen, requests already done) is an ordinary output table; a batch
-reads only the partitions of *earlier* batches, so a replay sees exactly the state it
-saw the first time.
+need is either in Spark's state store (:func:`on_disk_state`) or an ordinary output table
+of which a batch reads only the partitions of *earlier* batches; both ways a replay sees
+exactly the state it saw the first time.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,26 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rostercraft.session import read_table
 
 
+#: Keep keyed state on the executors' disks, and save only what a batch changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def on_disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep state that may outgrow memory; the session's settings come back."""
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, StructType]:
     """Where a stream finds the files of the table ``name``, and their schema.
 

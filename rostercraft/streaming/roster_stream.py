@@ -1,21 +1,22 @@
 """Streaming form of the roster cleaning job: validate lines as they land.
 
-Raw roster lines arrive as Parquet files in a landing folder, in arrival order.
-Each micro-batch (``foreachBatch``) maps, trims and validates its lines, finds each
-group of copies' first line within the batch, and drops groups whose digest an
-earlier batch already recorded, so dedup spans the whole stream.  Per batch it
-writes, under its batch id, two tables:
+Raw roster lines arrive as Parquet files in a landing folder, in arrival order.  The
+stream maps and trims them and keeps, in Spark's keyed state store, the first line of
+every group of copies, so dedup spans the whole stream and a micro-batch looks up only
+its own lines, however long the stream has run.  Per batch it writes, under its batch id,
+two tables:
 
 * ``groups``  the groups it introduced: digest, first line id, landing hour, the
   trimmed values and the validation messages;
-* ``hourly``  landing-hour counts (rows, new valid / invalid groups, copies).
+* ``hourly``  for the landing hours it touched, all lines landed so far, and the new
+  valid and invalid groups.
 
-The clean rows (:func:`clean_rows`), the quarantine (:func:`quarantine_rows`) and
-the dedup state (the digests of earlier batches' groups) are all reads of
-``groups``, so a batch does its validation once and writes it once.
+The clean rows (:func:`clean_rows`) and the quarantine (:func:`quarantine_rows`) are
+reads of ``groups``, so a batch does its validation once and writes it once.
 
-The stream's checkpoint records which files were consumed; outputs are replaced
-per batch id, so a stop and restart neither loses nor repeats a row.
+The stream's checkpoint records which files were consumed and the state after each
+batch; outputs are replaced per batch id, so a stop and restart neither loses nor
+repeats a row.
 """
 
 from __future__ import annotations
@@ -28,12 +29,11 @@ from pyspark.sql import types as T
 
 from rostercraft.contract import EMPLOYEE
 from rostercraft.operators.records import flat_output, typed_columns
-from rostercraft.operators.validation import COPIES, ERRORS, annotate
+from rostercraft.operators.validation import ERRORS, annotate
 from rostercraft.plans.roster import ARRIVAL, data_columns, roster_lines
 from rostercraft.session import fresh_dir
-from rostercraft.streaming.batches import earlier_batches, read_all, row_digest, table_stream, write_batch
+from rostercraft.streaming.batches import batch_path, on_disk_state, read_all, row_digest, table_stream, write_batch
 
-SEEN_SCHEMA = T.StructType([T.StructField("digest", T.StringType())])
 # The columns of ``groups`` that the clean rows are built from.
 CLEAN_SOURCE_SCHEMA = T.StructType(
     [T.StructField("first_line_id", T.LongType())]
@@ -46,52 +46,58 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("total_records", T.LongType()),
         T.StructField("valid_records", T.LongType()),
         T.StructField("invalid_records", T.LongType()),
-        T.StructField("duplicates_removed", T.LongType()),
     ]
 )
 
 
-def process_batch(raw: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Handle one micro-batch of raw roster lines (see module docstring)."""
-    spark = raw.sparkSession
+def tracked_lines(raw: DataFrame) -> DataFrame:
+    """State of the stream: the first line of each digest, and the lines of each landing hour.
+
+    Every line counts under two keys, its digest and its hour.  A key is new in the batch in
+    which its earliest and latest batch times are equal.
+    """
     lines = roster_lines(raw)
     data = data_columns(lines)
-    keyed = lines.withColumn("digest", row_digest(*data))
-    first = F.min(F.struct(*[F.col(c) for c in (*ARRIVAL, *data)])).alias("_first")
-    groups = keyed.groupBy("digest").agg(first, F.count(F.lit(1)).alias(COPIES))
-    seen = earlier_batches(spark, os.path.join(out_dir, "groups"), batch_id, SEEN_SCHEMA)
-    new = groups.join(seen, "digest", "left_anti")
+    hour = F.date_trunc("hour", F.col("landed_at"))
+    line = F.struct(*[F.col(c) for c in (*ARRIVAL, *data)])
+    by_digest = F.struct(row_digest(*data).alias("digest"), F.lit(None).cast("timestamp").alias("hour"), line.alias("line"))
+    by_hour = F.struct(F.lit(None).cast("string").alias("digest"), hour.alias("hour"), F.when(F.lit(False), line).alias("line"))
+    return (
+        lines.select(F.explode(F.array(by_digest, by_hour)).alias("key"))
+        .select("key.*", F.current_timestamp().alias("batch_time"))
+        .groupBy("digest", "hour")
+        .agg(F.min("line").alias("first"), F.count("*").alias("lines"), (F.min("batch_time") == F.max("batch_time")).alias("new"))
+    )
+
+
+def process_batch(tracked: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write what one micro-batch changed in the state (see module docstring)."""
+    tracked = tracked.persist()
+    new = tracked.where(F.col("digest").isNotNull() & F.col("new"))
+    data = [c for c in new.schema["first"].dataType.names if c not in ARRIVAL]
     annotated = annotate(
         new.select(
             "digest",
-            F.col("_first.line_id").alias("first_line_id"),
-            F.date_trunc("hour", F.col("_first.landed_at")).alias("hour"),
-            *[F.col(f"_first.{c}").alias(c) for c in data],
+            F.col("first.line_id").alias("first_line_id"),
+            F.date_trunc("hour", F.col("first.landed_at")).alias("hour"),
+            *[F.col(f"first.{c}").alias(c) for c in data],
         )
-    ).cache()
-
-    write_batch(annotated, os.path.join(out_dir, "groups"), batch_id)
-
-    landed = lines.groupBy(F.date_trunc("hour", F.col("landed_at")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("total_records")
     )
-    firsts = annotated.groupBy("hour").agg(
+    groups = os.path.join(out_dir, "groups")
+    write_batch(annotated, groups, batch_id)
+    written = tracked.sparkSession.read.parquet(batch_path(groups, batch_id))
+    firsts = written.groupBy("hour").agg(
         F.count_if(F.size(ERRORS) == 0).alias("valid_records"),
         F.count_if(F.size(ERRORS) > 0).alias("invalid_records"),
     )
-    hourly = landed.join(firsts, "hour", "left").select(
-        "hour",
-        F.col("total_records").cast("long"),
-        F.coalesce("valid_records", F.lit(0)).cast("long").alias("valid_records"),
-        F.coalesce("invalid_records", F.lit(0)).cast("long").alias("invalid_records"),
-        (
-            F.col("total_records")
-            - F.coalesce("valid_records", F.lit(0))
-            - F.coalesce("invalid_records", F.lit(0))
-        ).cast("long").alias("duplicates_removed"),
+    landed = tracked.where(F.col("digest").isNull()).select("hour", F.col("lines").alias("total_records"))
+    hourly = landed.join(firsts, landed.hour.eqNullSafe(firsts.hour), "left").select(
+        landed.hour,
+        "total_records",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("valid_records", "invalid_records")],
     )
     write_batch(hourly, os.path.join(out_dir, "hourly"), batch_id)
-    annotated.unpersist()
+    tracked.unpersist()
 
 
 def start(
@@ -110,13 +116,12 @@ def start(
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = tracked_lines(reader.parquet(source)).writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with on_disk_state(spark):
+        return writer.start()
 
 
 def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -136,11 +141,15 @@ def quarantine_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per landing hour, the counts summed over every batch."""
+    """Per landing hour, the lines landed and the groups that began in it."""
     h = read_all(spark, os.path.join(out_dir, "hourly"), HOURLY_SCHEMA)
-    return h.groupBy("hour").agg(
-        *[F.sum(c).cast("long").alias(c) for c in HOURLY_SCHEMA.names if c != "hour"]
+    counts = h.groupBy("hour").agg(
+        F.max("total_records").alias("total_records"),
+        F.sum("valid_records").alias("valid_records"),
+        F.sum("invalid_records").alias("invalid_records"),
     )
+    copies = F.col("total_records") - F.col("valid_records") - F.col("invalid_records")
+    return counts.withColumn("duplicates_removed", copies)
 
 
 def catch_up(spark: SparkSession, data_dir: str, work: str | None = None) -> str:

@@ -110,3 +110,24 @@ def test_second_call_takes_only_what_is_new(spark, small_dir, tmp_path, job, bat
     _grow(spark, small_dir, folder, table, arrival, 1)
     assert spark_rows(job(spark, folder, work)) == spark_rows(batch(spark, small_dir))
     assert len(os.listdir(os.path.join(work, "checkpoint", "commits"))) >= 2
+
+
+def test_late_copy_is_found_in_the_state(spark, small_dir, tmp_path):
+    """Made-up landings: each batch looks up its own lines only, however many came before."""
+    schema = read_table(spark, small_dir, "roster_rows").schema
+    source, out, progress = (str(tmp_path / name) for name in ("landing", "out", "progress"))
+
+    def land(*lines):
+        rows = [{"line_id": i, "export_id": 1, "line_no": i, "landed_at": at, schema.names[-1]: text} for i, at, text in lines]
+        cells = [[F.lit(row.get(f.name)).cast(f.dataType).alias(f.name) for f in schema] for row in rows]
+        for line in cells:
+            spark.range(1).select(*line).write.mode("append").parquet(source)
+        query = roster_stream.start(spark, source, schema, out, progress)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert land(*[(i, "2024-05-01 10:30:00", f"note {i}") for i in range(4)]) == 5
+    assert land((9, "2024-05-01 09:15:00", " note 2 "), (10, None, "note 9")) == 4
+    assert {r.first_line_id for r in roster_stream.quarantine_rows(spark, out).collect()} == {0, 1, 2, 3, 10}
+    hours = {r.hour and r.hour.hour: tuple(r)[1:] for r in roster_stream.hourly_summary(spark, out).collect()}
+    assert hours == {10: (4, 0, 4, 0), 9: (1, 0, 0, 1), None: (1, 0, 1, 0)}
