@@ -73,6 +73,9 @@ def integer_text(c: Column) -> Column:
 
 
 def canonical_id(c: Column, numeric: Column) -> Column:
-    """The id as read from a numeric column: integer text when whole, else as is."""
-    whole = F.when(numeric, integer_text(c))
+    """The id as read from a numeric column: integer text when whole, else as is.
+
+    Most ids are such text already and are not taken apart.
+    """
+    whole = F.when(numeric & ~c.rlike("^[1-9][0-9]*$"), integer_text(c))
     return F.coalesce(whole, c)

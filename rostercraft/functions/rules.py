@@ -99,7 +99,8 @@ def error_messages(
         value = values[field.name]
         message = F.concat(F.lit(f"'{field.name}'{FAILURES[field.rule]}"), _quoted(value), F.lit("."))
         msgs.append(F.when(~is_empty(value) & ~ok, message))
-    return F.array_compact(F.array(*msgs))
+    # array_compact would have all rules interpreted, as it has no generated code
+    return F.array_except(F.array(*msgs), F.array(F.lit(None).cast("string")))
 
 
 def rules_pass(values: Mapping[str, Column], contract: Contract = EMPLOYEE) -> Column:

@@ -7,7 +7,7 @@ Files with differing layouts therefore share one plan, with no per-layout scans
 no header list collected to the driver.
 
 Rows of all accepted files are unioned by mapped name: a row is represented by its
-canonical fields plus a sorted ``array<struct<name, value>>`` of every present cell,
+canonical fields plus a sorted ``array<struct<name, value>>`` of every other present cell,
 so two rows are copies exactly when they agree on every column of the union
 (absent columns count as null).
 """
@@ -21,15 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostercraft.contract import EMPLOYEE, NULL_TOKENS, Contract
+from rostercraft.functions.dates import parse_date_text
 from rostercraft.functions.numbers import canonical_id
-from rostercraft.functions.text import ws_trim
 from rostercraft.operators.headers import (
     map_header,
     missing_header_fields,
     missing_header_message,
     normalize_header,
 )
-from rostercraft.operators.records import flat_output, mapping_error, typed_columns
+from rostercraft.operators.records import flat_output, typed_columns
 from rostercraft.operators.validation import COPIES, ERRORS, annotate, write_counted
 from rostercraft.session import fresh_dir, read_table
 from rostercraft.sources.detect import UNDETECTED
@@ -48,6 +48,9 @@ from rostercraft.sources.sinks import write_csv
 
 READABLE = ("csv", "xlsx", "xls")
 
+#: The parsed ``hire_date`` of a group of copies.
+HIRED = "hired_on"
+
 
 def _scan(spark: SparkSession, data_dir: str, contract: Contract | None = None) -> DataFrame:
     return scan(payload_table(read_table(spark, data_dir, "landed_files")), contract=contract)
@@ -186,52 +189,48 @@ def infer_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.where(F.array_contains("names", ID_FIELD)).select("file_id", F.col("numeric_ids").alias("numeric"))
 
 
-def named_cells(scanned: DataFrame, key: str = "file_id") -> DataFrame:
-    """Rows of structurally complete files with ``cells_by_name``, their present cells
-    sorted by mapped name, which is the copy key.
+def accepted_rows(scanned: DataFrame, key: str = "file_id", contract: Contract = EMPLOYEE) -> DataFrame:
+    """Data rows of structurally complete files, and each such file's own row (``record`` 0, no cells).
 
-    ``scanned`` was scanned under a contract.  A file's own row (``record`` 0) has no cells.
+    ``scanned`` was scanned under the contract.  Columns: key, arrived, record, the canonical
+    fields (trimmed text; numeric ids canonicalized per file) and ``others``, the present cells of
+    all further columns, sorted by name.  Rows are copies if they agree in the fields and ``others``.
     """
-    complete = F.col("error").isNull() & (F.size("missing") == 0) & (F.col("fields") <= F.size("names"))
-    rows = scanned.where(complete).withColumn("cells", padded_cells(F.col("names"), F.col("cells")))
-    id_pos = (F.array_position("names", ID_FIELD) - 1).cast("int")
-    rows = rows.withColumn("id_value", canonical_id(F.get(F.col("cells"), id_pos), F.col("numeric_ids")))
+    complete = F.col("error").isNull() & (F.size("missing") == 0)
+    fields = {f: F.col("values")[f] for f in contract.names}
+    if ID_FIELD in fields:
+        fields[ID_FIELD] = canonical_id(fields[ID_FIELD], F.col("numeric_ids"))
+    rows = scanned.where((F.col("record") > 0) | complete)
+    return rows.select(key, "arrived", "record", *[c.alias(f) for f, c in fields.items()], "others")
 
-    def cell(name: Column, i: Column) -> Column:
-        value = F.when(name == ID_FIELD, F.col("id_value")).otherwise(F.get(F.col("cells"), i))
-        return F.struct(name.alias("name"), ws_trim(value).alias("value"))
 
-    present = F.array_sort(F.filter(F.transform("names", cell), lambda x: x["value"].isNotNull()))
-    return rows.select(key, "arrived", "record", present.alias("cells_by_name"))
+def bound_rows(scanned: DataFrame, key: str = "file_id", contract: Contract = EMPLOYEE) -> DataFrame:
+    """The data rows of :func:`accepted_rows`.  A narrow step over the scan: no join and no exchange."""
+    return accepted_rows(scanned, key, contract).where(F.col("record") > 0)
 
 
-def _fields(contract: Contract) -> list[Column]:
-    """The contract's fields looked up in ``cells_by_name``."""
-    lookup = F.map_from_entries(F.col("cells_by_name"))
-    return [F.element_at(lookup, F.lit(f)).alias(f) for f in contract.names]
+def cells_by_name(contract: Contract = EMPLOYEE) -> Column:
+    """All present cells of a bound row, sorted by mapped name."""
+    fields = F.array(*[F.struct(F.lit(f).alias("name"), F.col(f).alias("value")) for f in contract.names])
+    return F.array_sort(F.concat(F.filter(fields, lambda x: x["value"].isNotNull()), F.col("others")))
 
 
-def bound_rows(scanned: DataFrame, key: str = "file_id", contract: Contract = EMPLOYEE) -> DataFrame:
-    """Data rows of complete files bound to the contract by name.
+def first_copies(rows: DataFrame, key: str = "file_id") -> DataFrame:
+    """Groups of copies over the union of columns, first copy by (arrived, key, record).
 
-    Columns: key, arrived, record, ``cells_by_name`` and the canonical fields (trimmed
-    text; numeric ids canonicalized per file).  A narrow step over the scan: no join and
-    no exchange.
+    Rows are grouped by their whole values; the hash before these only makes sorting them cheap.
     """
-    rows = named_cells(scanned, key).where(F.col("record") > 0)
-    return rows.select("*", *_fields(contract))
-
-
-def first_copies(rows: DataFrame, key: str = "file_id") -> DataFrame:
-    """Groups of copies over the union of columns, first copy by (arrived, key, record)."""
     first = F.min(F.struct("arrived", key, "record")).alias("_first")
-    g = rows.groupBy("cells_by_name").agg(first, F.count(F.lit(1)).alias(COPIES))
+    alike = [*EMPLOYEE.names, "others"]
+    date = parse_date_text(F.col("hire_date"), trimmed=True).alias(HIRED)
+    g = rows.groupBy(F.xxhash64(*alike).alias("_hash"), *alike).agg(first, F.count(F.lit(1)).alias(COPIES), date)
     return g.select(
         F.col(f"_first.{key}").alias(key),
         F.col("_first.record").alias("record"),
         F.col("_first.arrived").alias("arrived"),
         COPIES,
-        *_fields(EMPLOYEE),
+        *EMPLOYEE.names,
+        HIRED,
     )
 
 
@@ -264,7 +263,7 @@ class IngestResult:
     @property
     def clean(self) -> DataFrame:
         ok = self.annotated.where(F.size(ERRORS) == 0)
-        return flat_output(ok.select(self.key, "record", *typed_columns()), keep=(self.key, "record"))
+        return flat_output(ok.select(self.key, "record", *typed_columns(F.col(HIRED))), keep=(self.key, "record"))
 
     @property
     def quarantine(self) -> DataFrame:
@@ -291,8 +290,10 @@ def ingest_scanned(
         errors = spark.read.parquet(errors_dir)
         if fail_fast:
             fail_on_rejected(errors, key)
-        found = annotate(first_copies(bound_rows(scanned, key), key))
-        groups, summary = write_counted(found, groups_dir, F.when(F.size(ERRORS) == 0, mapping_error()))
+        date = F.col(HIRED)
+        found = annotate(first_copies(bound_rows(scanned, key), key), dates={"hire_date": date})
+        # a row without errors has all required values, so only its date can keep it from being typed
+        groups, summary = write_counted(found, groups_dir, F.when(date.isNull(), F.lit("hire_date")))
     finally:
         scanned.unpersist()
     result = IngestResult(groups, summary, errors, key)
@@ -319,9 +320,9 @@ def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies are looked for only among rows of the same file.  Accepted files without
     data rows report zeros, as each file's own row makes a group of no copies.
     """
-    cells = named_cells(_scan(spark, data_dir, EMPLOYEE))
-    groups = cells.groupBy("file_id", "cells_by_name").agg(F.count_if(F.col("record") > 0).alias(COPIES))
-    checked = annotate(groups.select("file_id", COPIES, *_fields(EMPLOYEE)))
+    rows = accepted_rows(_scan(spark, data_dir, EMPLOYEE))
+    groups = rows.groupBy("file_id", *EMPLOYEE.names, "others").agg(F.count_if(F.col("record") > 0).alias(COPIES))
+    checked = annotate(groups)
     held, valid = F.col(COPIES) > 0, F.size(ERRORS) == 0
     return checked.groupBy("file_id").agg(
         F.sum(COPIES).cast("long").alias("data_rows"),

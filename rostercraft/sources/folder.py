@@ -18,6 +18,7 @@ import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as stores
@@ -33,7 +34,6 @@ from rostercraft.sources.payloads import (
     LONE_CR,
     ScanRows,
     are_numbers,
-    arrow_schema,
     header_names,
     parse_error_message,
     payload_table,
@@ -240,7 +240,7 @@ def piece_scan(folder: Folder, piece_bytes: int, contract: Contract):
     """The scan rows of each piece: those of its records, and the file's own row with the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = ScanRows(arrow_schema(KEY, pa.string()))
+        out = ScanRows(KEY, pa.string(), contract)
         for piece in rows_of(batches):
             file, size, error = piece["file"], piece["bytes"], piece["error"]
             if not file.lower().endswith(".csv") and (piece["zeros"] or error):
@@ -254,12 +254,12 @@ def piece_scan(folder: Folder, piece_bytes: int, contract: Contract):
             facts, refused = (names, missing_fields(names, contract), numeric), piece["too_long"] if numeric else None
             if piece["start"] == 0:
                 out.add(file, 0, 0, "csv", piece["header"], None, len(names), piece["fitting"], size, refused, *facts)
-            if refused:
+            if refused or facts[1]:
                 continue
             with folder.open(file) as stream:
-                for number, row in piece_records(stream, piece, piece_bytes):
-                    if number:
-                        out.add(file, 0, number, "csv", None, row, len(row), None, None, None, *facts)
+                numbered = (record for record in piece_records(stream, piece, piece_bytes) if record[0])
+                for some in batched(numbered, BATCH_ROWS):
+                    out.bind(file, 0, "csv", names, numeric, some)
                     if len(out) >= BATCH_ROWS:
                         yield out.flush()
         if out:
@@ -287,7 +287,7 @@ def scan_in_pieces(files: DataFrame, folder: Folder, contract: Contract, piece_b
         F.collect_list(F.struct("start", "inside", "record", "zeros", "error", "header")).alias("pieces"),
     )
     known = facts.select("file", "bytes", "fitting", "ids", "numbers", "too_long", F.inline("pieces"))
-    return spread(known).mapInArrow(piece_scan(folder, piece_bytes, contract), scan_schema(KEY, known.schema[KEY].dataType))
+    return spread(known).mapInArrow(piece_scan(folder, piece_bytes, contract), scan_schema(KEY, known.schema[KEY].dataType, contract))
 
 
 def scan_folder(

@@ -10,10 +10,13 @@ Arrow batches back to the JVM.  For each file it emits
 * one *record row* per data record (``record >= 1``): the raw cell texts as found in
   the file, before null-token replacement and padding, and their field count.
 
-Under a contract the task, which holds the whole file, also says with every row what the
-file's columns map to, which fields they lack and whether its ids read as numbers, so
-records need no join with facts about their file.  Padding, null tokens and rejection are
-done by Spark expressions on these rows; see the helpers at the bottom.
+Padding and null tokens are then left to Spark expressions; see the helpers at the bottom.
+
+Under a contract the file row also says what the file's columns map to, which fields they lack
+and whether its ids read as numbers.  Record rows come only from files that lack none, and only if
+they fit the header.  They hold no raw cells but the contract's fields (``values``) and the present
+cells of all further columns (``others``), trimmed and with null tokens as null, so they need
+neither a join with facts about their file nor a copy of its header.
 """
 
 from __future__ import annotations
@@ -24,8 +27,11 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain, zip_longest
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,14 +61,20 @@ SCAN_FIELDS = [
 #: The field whose column is read as numbers if all of its values are.
 ID_FIELD = "employee_id"
 
+MISSING = frozenset(NULL_TOKENS)
+
 LONE_CR = re.compile(r"\r(?!\n)")
 
 # Records per Arrow batch handed back to the JVM.
 BATCH_ROWS = 4096
 
 
-def scan_schema(key: str, kind: T.DataType = T.LongType()) -> T.StructType:
-    return T.StructType([T.StructField(key, kind), *SCAN_FIELDS])
+def scan_schema(key: str, kind: T.DataType = T.LongType(), contract: Contract | None = None) -> T.StructType:
+    schema = T.StructType([T.StructField(key, kind), *SCAN_FIELDS])
+    if contract:
+        texts = lambda names: T.StructType([T.StructField(name, T.StringType()) for name in names])
+        schema.add("values", texts(contract.names)).add("others", T.ArrayType(texts(["name", "value"])))
+    return schema
 
 
 # ------------------------------------------------------------------ per-file decoding
@@ -202,17 +214,17 @@ def parse_error_message(fmt: str, exc: Exception) -> str:
 
 def present_values(cells: Iterable[str | None]) -> list[str]:
     """Trimmed texts of the cells that don't read as missing."""
-    return [c.strip(WHITESPACE) for c in cells if c is not None and c not in NULL_TOKENS]
+    return [c.strip(WHITESPACE) for c in cells if c is not None and c not in MISSING]
 
 
 def are_numbers(values: list[str]) -> bool:
-    return all(re.fullmatch(DECIMAL_NUMBER, v) for v in values)
+    return all((v.isascii() and v.isdigit()) or re.fullmatch(DECIMAL_NUMBER, v) for v in values)
 
 
 def too_long_id(values: list[str]) -> str | None:
     """The message for the first of a file's numeric ids that no cell could hold in full."""
     for value in values:
-        if adds_too_many_digits(value):
+        if not value.isdigit() and adds_too_many_digits(value):
             return f"'{ID_FIELD}' has too many digits: '{value[:100]}'"
     return None
 
@@ -235,28 +247,77 @@ def file_facts(
     return names, missing_fields(names, contract), numeric, error
 
 
+def tidy_cells(cells: list[str | None]) -> pa.Array:
+    """Trimmed texts, null where a cell reads as missing."""
+    texts = pa.array(cells, pa.string())
+    missing = pc.is_in(texts, value_set=pa.array(NULL_TOKENS))
+    return pc.utf8_trim(pc.if_else(missing, pa.scalar(None, pa.string()), texts), characters=WHITESPACE)
+
+
 class ScanRows:
-    def __init__(self, schema: pa.Schema):
-        self.schema = schema
-        self.cols: list[list] = [[] for _ in schema.names]
+    """Rows of a scan on their way into an Arrow batch; under a contract, records are bound to it."""
+
+    def __init__(self, key: str, kind: pa.DataType, contract: Contract | None = None):
+        self.schema, self.contract = arrow_schema(key, kind, contract), contract
+        self.clear()
+
+    def clear(self) -> None:
+        self.cols: list[list] = [[] for _ in arrow_schema("key")]
+        self.values: dict[str, list] = {f: [] for f in self.contract.names} if self.contract else {}
+        # the cells of further columns, row by row, and how many each row has
+        self.other_names, self.other_cells, self.other_counts = [], [], []
 
     def add(self, *values) -> None:
         for col, v in zip(self.cols, values):
             col.append(v)
+        for col in self.values.values():
+            col.append(None)
+        self.other_counts.append(0)
+
+    def bind(self, key, arrived: int, fmt: str, names: list[str], numeric: bool, records: Iterable[tuple[int, list]]) -> None:
+        """Add numbered records of a file whose columns map to ``names``, but none longer than these."""
+        fitting = [(n, cells) for n, cells in records if len(cells) <= len(names)]
+        if not fitting:
+            return
+        numbers, rows = zip(*fitting)
+        shared = {"arrived": arrived, "format": fmt, "numeric_ids": numeric, self.schema.names[0]: key}
+        for name, col in zip(self.schema.names, self.cols):
+            col.extend(numbers if name == "record" else [shared.get(name)] * len(rows))
+        columns = dict(zip(names, zip_longest(*rows)))
+        for field, col in self.values.items():
+            col.extend(columns.pop(field, None) or [None] * len(rows))
+        others = sorted(columns)
+        self.other_names.extend(others * len(rows))
+        self.other_cells.extend(chain.from_iterable(zip(*(columns[name] for name in others))))
+        self.other_counts.extend([len(others)] * len(rows))
 
     def __len__(self) -> int:
         return len(self.cols[0])
 
+    def others(self) -> pa.Array:
+        """The present cells of further columns with their names, a list for each row."""
+        cells = tidy_cells(self.other_cells)
+        present = cells.is_valid()
+        before = np.append(0, np.cumsum(present.to_numpy(zero_copy_only=False)))
+        starts = before[np.append(0, np.cumsum(np.array(self.other_counts, np.int64)))]
+        named = [pa.array(self.other_names, pa.string()).filter(present), cells.filter(present)]
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays(named, ["name", "value"]))
+
     def flush(self) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array(c, type=f.type) for c, f in zip(self.cols, self.schema)], schema=self.schema
-        )
-        self.cols = [[] for _ in self.schema.names]
-        return batch
+        arrays = [pa.array(c, type=f.type) for c, f in zip(self.cols, self.schema)]
+        if self.contract:
+            values = [tidy_cells(c) for c in self.values.values()]
+            arrays += [pa.StructArray.from_arrays(values, list(self.values)), self.others()]
+        self.clear()
+        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
 
 
-def arrow_schema(key: str, kind: pa.DataType = pa.int64()) -> pa.Schema:
+def arrow_schema(key: str, kind: pa.DataType = pa.int64(), contract: Contract | None = None) -> pa.Schema:
     lst = pa.list_(pa.string())
+    bound = [
+        ("values", pa.struct([(f, pa.string()) for f in contract.names])),
+        ("others", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))),
+    ] if contract else []
     return pa.schema(
         [
             (key, kind),
@@ -272,6 +333,7 @@ def arrow_schema(key: str, kind: pa.DataType = pa.int64()) -> pa.Schema:
             ("names", lst),
             ("missing", lst),
             ("numeric_ids", pa.bool_()),
+            *bound,
         ]
     )
 
@@ -280,7 +342,7 @@ def _scan_batches(key: str, contract: Contract | None, encoding: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = None
         for batch in batches:
-            out = out or ScanRows(arrow_schema(key, batch[key].type))
+            out = out or ScanRows(key, batch[key].type, contract)
             keys = batch.column(key).to_pylist()
             arrivals = batch.column("arrived").to_pylist()
             formats = batch.column("format").to_pylist()
@@ -303,11 +365,14 @@ def _scan_batches(key: str, contract: Contract | None, encoding: str):
                 fitting = sum(len(r) <= width for r in records) if fmt == "csv" else len(records)
                 *facts, refused = file_facts(fmt, header, records, contract) if contract else (None, None, None, None)
                 out.add(k, at, 0, fmt, header, None, width, fitting, size, refused, *facts)
-                if refused:
+                if refused or (contract and facts[1]):
                     continue
-                shown = None if contract else header  # the mapped names stand in for the header
-                for n, cells in enumerate(records, start=1):
-                    out.add(k, at, n, fmt, shown, cells, len(cells), None, None, None, *facts)
+                for some in batched(enumerate(records, start=1), BATCH_ROWS):
+                    if contract:
+                        out.bind(k, at, fmt, facts[0], facts[2], some)
+                    else:
+                        for n, cells in some:
+                            out.add(k, at, n, fmt, header, cells, len(cells), None, None, None, *facts)
                     if len(out) >= BATCH_ROWS:
                         yield out.flush()
                 if len(out) >= BATCH_ROWS:
@@ -342,10 +407,10 @@ def scan(
 ) -> DataFrame:
     """Decode every payload on the executors (file rows plus record rows).
 
-    With a ``contract``, rows carry ``names``, ``missing`` and ``numeric_ids`` of their file,
-    and record rows have no ``header``.  ``encoding`` is that of CSV files.
+    With a ``contract``, file rows carry ``names``, ``missing`` and ``numeric_ids``, and record
+    rows are bound to it (``values``, ``others``).  ``encoding`` is that of CSV files.
     """
-    schema = scan_schema(key, payloads.schema[key].dataType)
+    schema = scan_schema(key, payloads.schema[key].dataType, contract)
     return payloads.select(key, "arrived", "format", "error", "content").mapInArrow(
         _scan_batches(key, contract, encoding), schema
     )

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from rostercraft.contract import EMPLOYEE
 from rostercraft.operators.records import flat_output, typed_columns
 from rostercraft.operators.validation import COPIES, ERRORS, annotate
-from rostercraft.plans.landing import bound_rows, rejected_files
+from rostercraft.plans.landing import bound_rows, cells_by_name, rejected_files
 from rostercraft.session import fresh_dir
 from rostercraft.sources.payloads import payload_table, scan
 from rostercraft.streaming.batches import earlier_batches, read_all, table_stream, write_batch
@@ -37,7 +37,7 @@ GROUPS_SCHEMA = T.StructType(
 def process_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = files.sparkSession
     scanned = scan(payload_table(files), contract=EMPLOYEE).cache()
-    rows = bound_rows(scanned).withColumn("digest", F.sha2(F.to_json(F.col("cells_by_name")), 256))
+    rows = bound_rows(scanned).withColumn("digest", F.sha2(F.to_json(cells_by_name()), 256))
     first = F.min(F.struct("arrived", "file_id", "record", *EMPLOYEE.names)).alias("_first")
     groups = rows.groupBy("digest").agg(first, F.count(F.lit(1)).alias(COPIES))
     seen = earlier_batches(spark, os.path.join(out_dir, "groups"), batch_id, SEEN_SCHEMA)

@@ -51,6 +51,21 @@ def test_pieces_give_the_same_rows(spark, folder, read_whole):
     assert spark_rows(scan_folder(spark, folder, EMPLOYEE, whole_bytes=0, piece_bytes=300)) == read_whole
 
 
+def test_records_are_bound_without_a_copy_of_their_header(spark, folder):
+    for sizes in ({}, {"whole_bytes": 0, "piece_bytes": 40}):
+        scanned = scan_folder(spark, folder, EMPLOYEE, **sizes).where("record > 0")
+        assert scanned.where("names IS NOT NULL OR cells IS NOT NULL").count() == 0
+        found = {(r["file"], r["record"]): r for r in scanned.where("file IN ('a.csv', '_b.csv', 'short.csv')").collect()}
+        assert set(found) == {("a.csv", 1), ("a.csv", 2), ("_b.csv", 1)}
+        assert found["a.csv", 1]["values"].asDict() == {
+            "employee_id": "007", "first_name": "Ann", "last_name": "Lee", "email": "a@b.co",
+            "job_title": "Clerk", "phone_number": None, "hire_date": "2020-01-05",
+        }
+        assert found["a.csv", 1]["others"] == []
+        assert found["_b.csv", 1]["values"]["job_title"] == "T"
+        assert [tuple(cell) for cell in found["_b.csv", 1]["others"]] == [("note", "a\r\nb")]
+
+
 @pytest.mark.parametrize("name", ["a.csv", "_b.csv", ".c", "quote.csv", "deep/d.csv"])
 def test_every_size_of_piece_gives_the_same_records(folder, name):
     path, content = Folder(folder), FILES[name].encode()
